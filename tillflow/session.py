@@ -57,3 +57,11 @@ def new_schema_dir(spark: SparkSession, label: str) -> str:
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet") if not folder.endswith(".parquet") else folder
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run (work tables)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
