@@ -53,3 +53,12 @@ def number_rows(rows: DataFrame, offsets: DataFrame, *, key: str, local: str, id
     small = offsets.count() <= broadcast_files
     side = F.broadcast(offsets) if small else offsets
     return rows.join(side, key).withColumn(id_col, (F.col("_offset") + F.col(local)).cast("bigint")).drop("_offset")
+
+
+def sequential_ids(rows: DataFrame, *, key: str, order: list[Column | str], start: int = 0,
+                   id_col: str = "id") -> DataFrame:
+    """Ids start + 1, 2, ... over ``rows`` in ``order`` (``key`` unique per row)."""
+    ones = rows.select(key, *[c for c in order if isinstance(c, str) and c != key]).withColumn("_one", F.lit(1))
+    offsets = file_offsets(ones, key=key, order=order, count="_one", start=start)
+    return number_rows(rows.withColumn("_local", F.lit(1)), offsets, key=key, local="_local",
+                       id_col=id_col).drop("_local")

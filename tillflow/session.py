@@ -20,9 +20,10 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "tillflow",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings (for local runs and tests)."""
-    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+                  extra: dict[str, str] | None = None, driver_memory: str = "16g") -> SparkSession:
+    """A local session with the recommended settings (for local runs and tests)."""
+    builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.ui.enabled", "false").config("spark.driver.memory", driver_memory))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
