@@ -108,8 +108,8 @@ def publish(staging: DataFrame, target_dir: str, profile: str = "compat",
     return counts
 
 
-def write_target(df: DataFrame, path: str, load_id: str | None = None) -> int:
-    """Append ``df`` to the table at ``path`` and return the rows written.
+def write_target(df: DataFrame, path: str, load_id: str | None = None, overwrite: bool = False) -> int:
+    """Append ``df`` to the table at ``path`` (or replace it) and return the rows written.
 
     With ``load_id`` the table is partitioned by ``load_id`` and only that
     partition is overwritten (dynamic partition overwrite), making the write
@@ -120,7 +120,7 @@ def write_target(df: DataFrame, path: str, load_id: str | None = None) -> int:
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if load_id is None:
-        observed.write.mode("append").parquet(path)
+        observed.write.mode("overwrite" if overwrite else "append").parquet(path)
     else:
         (observed.withColumn("load_id", F.lit(load_id)).write
          .option("partitionOverwriteMode", "dynamic").mode("overwrite")

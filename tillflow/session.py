@@ -8,8 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: ANSI conversions, adaptive execution with skew
-# handling, and Arrow batches small enough to hold whole receipt files.
+# handling, Arrow batches small enough to hold whole receipt files, and no
+# constraint propagation (the staging projections carry dozens of aliased
+# array expressions, for which inferring constraints takes minutes and adds
+# no useful filter).
 RECOMMENDED_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,16 +33,34 @@ def build_session(master: str = "local[*]", app_name: str = "tillflow",
     return builder.getOrCreate()
 
 
+# Settings a job sets on the session it is given when they are not set already.
+JOB_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply :data:`JOB_CONF` to a session; returns it."""
+    for key, value in JOB_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
+    """The shared folder for checkpoints and work tables.
+
+    This is ``spark.checkpoint.dir`` as the cluster names it. Where it is unset,
+    a ``_checkpoints`` folder under the warehouse (``spark.sql.warehouse.dir``,
+    shared storage on a cluster) is used and set on the session.
+    """
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found.rstrip("/")
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return conf.rstrip("/")
-    raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
+    if not conf:
+        conf = f"{warehouse_root(spark)}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(conf)
+    return conf.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
