@@ -154,3 +154,23 @@ def receipt_number_collisions_df(staging: DataFrame) -> DataFrame:
 def receipt_number_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return receipt_number_collisions_df(_staging(spark, folder))
 
+
+
+# --- reference SQL --------------------------------------------------------------------------
+# Plain SQL (DuckDB dialect, tables as views under their names) for the tests.
+
+TENANT_PREFIX_SQL = """
+SELECT header_id, retail_store_id,
+       CASE WHEN retail_store_id IS NULL OR retail_store_id = '' THEN NULL
+            ELSE substr(retail_store_id, 1, 3) END AS tenant
+FROM receipt_staging
+"""
+
+RECEIPT_NUMBER_COLLISIONS_SQL = """
+WITH s AS (SELECT header_id, NULLIF(retail_store_id, '') AS r, NULLIF(workstation_id, '') AS w,
+                  NULLIF(receipt_date, '') AS d, NULLIF(bon_id, '') AS b
+           FROM receipt_staging),
+rc AS (SELECT r, w, d, b, MIN(header_id) AS first_id FROM s GROUP BY r, w, d, b)
+SELECT b AS bon_id, COUNT(*) AS receipts, COUNT(*) - 1 AS lost_receipts, MIN(first_id) AS kept_header_id
+FROM rc GROUP BY b HAVING COUNT(*) >= 2
+"""

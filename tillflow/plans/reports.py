@@ -287,3 +287,84 @@ def operator_directory_df(header: DataFrame) -> DataFrame:
 
 def operator_directory(spark: SparkSession, folder: str) -> DataFrame:
     return operator_directory_df(*_tables(spark, folder, "header"))
+
+
+# --- reference SQL --------------------------------------------------------------------------
+# The same reports in plain SQL (DuckDB dialect, tables as views under their
+# names), used by the tests as an independent statement of each result.
+
+_CANONICAL_HEADERS_SQL = """
+h AS (SELECT * FROM receipt_header
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY md5, xml_linenum ORDER BY header_id) = 1)"""
+
+DAILY_STORE_SALES_SQL = f"""
+WITH {_CANONICAL_HEADERS_SQL},
+p AS (SELECT DISTINCT p.* FROM receipt_positions p
+      JOIN h ON p.md5 = h.md5 AND p.xml_linenum = h.xml_linenum AND p.header_id = h.header_id),
+pr AS (SELECT md5, xml_linenum,
+              SUM(CASE WHEN lineitem_kind = 'Sale' THEN quantity END) AS units,
+              COUNT(*) FILTER (WHERE lineitem_kind = 'Return') AS returns
+       FROM p GROUP BY md5, xml_linenum)
+SELECT h.store_id, h.receipt_date, COUNT(h.grand_total) AS receipts,
+       CAST(SUM(h.grand_total) AS DECIMAL(31,2)) AS revenue, SUM(pr.units) AS units_sold,
+       CAST(COALESCE(SUM(pr.returns), 0) AS BIGINT) AS returned_lines
+FROM h LEFT JOIN pr ON h.md5 = pr.md5 AND h.xml_linenum = pr.xml_linenum
+GROUP BY h.store_id, h.receipt_date
+"""
+
+TENDER_MIX_BY_STORE_MONTH_SQL = """
+WITH m AS (SELECT *, MIN(header_id) OVER (PARTITION BY md5, xml_linenum) AS _min FROM receipt_tender),
+t AS (SELECT DISTINCT * EXCLUDE (_min) FROM m WHERE header_id = _min)
+SELECT mandant, store_id, CAST(date_trunc('month', receipt_date) AS DATE) AS month, tender_type,
+       COUNT(*) AS payments, SUM(tender_amount) AS amount
+FROM t GROUP BY mandant, store_id, month, tender_type
+"""
+
+TOP_ITEMS_PER_TENANT_SQL = """
+WITH m AS (SELECT *, MIN(header_id) OVER (PARTITION BY md5, xml_linenum) AS _min FROM receipt_positions),
+p AS (SELECT DISTINCT * EXCLUDE (_min) FROM m WHERE header_id = _min),
+p1 AS (SELECT * FROM p QUALIFY ROW_NUMBER() OVER (PARTITION BY md5, xml_linenum, lineitem_linenum) = 1),
+u AS (SELECT mandant, item_id,
+             SUM(CASE WHEN lineitem_kind = 'Return' THEN -quantity ELSE quantity END) AS net_units
+      FROM p1 WHERE item_id IS NOT NULL GROUP BY mandant, item_id),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY mandant ORDER BY net_units DESC NULLS LAST, item_id) AS rk FROM u)
+SELECT mandant, CAST(rk AS INTEGER) AS item_rank, item_id, net_units FROM r WHERE rk <= 10
+"""
+
+HOURLY_TRAFFIC_BY_STORE_SQL = f"""
+WITH {_CANONICAL_HEADERS_SQL}
+SELECT store_id, CAST(isodow(receipt_date_time) AS INTEGER) AS weekday,
+       CAST(hour(receipt_date_time) AS INTEGER) AS hour, COUNT(*) AS receipts
+FROM h WHERE receipt_date_time IS NOT NULL
+GROUP BY store_id, weekday, hour
+"""
+
+TILL_SEQUENCE_GAPS_SQL = f"""
+WITH {_CANONICAL_HEADERS_SQL}
+SELECT store_id, workstation_id, receipt_date, MIN(receipt_id) AS first_number,
+       MAX(receipt_id) AS last_number, COUNT(DISTINCT receipt_id) AS numbers,
+       CAST(MAX(receipt_id) - MIN(receipt_id) + 1 - COUNT(DISTINCT receipt_id) AS BIGINT) AS missing
+FROM h
+WHERE store_id IS NOT NULL AND workstation_id IS NOT NULL AND receipt_date IS NOT NULL AND receipt_id IS NOT NULL
+GROUP BY store_id, workstation_id, receipt_date
+HAVING MAX(receipt_id) - MIN(receipt_id) + 1 - COUNT(DISTINCT receipt_id) > 0
+"""
+
+DUPLICATE_RECEIPTS_ACROSS_FILES_SQL = """
+SELECT store_id, workstation_id, receipt_date, receipt_id, COUNT(DISTINCT md5) AS files,
+       COUNT(DISTINCT md5 || ':' || CAST(xml_linenum AS VARCHAR)) AS copies
+FROM receipt_header
+WHERE store_id IS NOT NULL AND workstation_id IS NOT NULL AND receipt_date IS NOT NULL AND receipt_id IS NOT NULL
+GROUP BY store_id, workstation_id, receipt_date, receipt_id
+HAVING COUNT(DISTINCT md5) >= 2
+"""
+
+SALES_ROLLUP_TENANT_STORE_DAY_SQL = f"""
+WITH {_CANONICAL_HEADERS_SQL}
+SELECT CASE GROUPING(mandant, store_id, receipt_date) WHEN 0 THEN 'day' WHEN 1 THEN 'store'
+            WHEN 3 THEN 'tenant' ELSE 'all' END AS level,
+       mandant, store_id, receipt_date, COUNT(*) AS receipts,
+       CAST(SUM(grand_total) AS DECIMAL(31,2)) AS revenue
+FROM h WHERE grand_total IS NOT NULL
+GROUP BY ROLLUP (mandant, store_id, receipt_date)
+"""
