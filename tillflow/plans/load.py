@@ -27,13 +27,12 @@ from tillflow.operators import shred, targets
 from tillflow.operators.ids import sequential_ids
 from tillflow.operators.receipts import RECEIPT_KEY, canonical_headers
 from tillflow.operators.staging import normalize, with_failures
-from tillflow.plans.publish import rows_written_frame, write_target
+from tillflow.plans.publish import TARGETS, rows_written_frame, write_target, write_targets
 from tillflow.plans.shredding import materialize, parse_files, staging_rows
 from tillflow.session import new_schema_dir, new_work_dir, remove_dir
 from tillflow.sources.files import files_table
 from tillflow.sources.tables import read_table
 
-TARGETS = ("header", "positions", "tender")
 
 
 @dataclass
@@ -86,20 +85,15 @@ def run_load(files: DataFrame, schema_dir: str, *, profile: str = "compat",
     staging = spark.read.parquet(staging_path)
     res.counts["staging"] = staging.count()
 
-    rejected = []
-    for target in TARGETS:
-        cands = targets.target_candidates(staging, target, profile)
-        good = cands.where(F.size("failures") == 0).select(*targets.TARGET_COLUMNS[target])
-        res.counts[target] = write_target(good, f"{schema_dir}/transaction_{target}", load_id)
-        rejected.append(cands.where(F.size("failures") > 0).select(
-            F.lit(target).alias("target"), "staging_id", "failures"))
-        if stop_after == target:
-            remove_dir(spark, work)
-            return res
-    bad = rejected[0].unionByName(rejected[1]).unionByName(rejected[2])
+    counts, bad = write_targets(staging, schema_dir, profile, work, load_id=load_id, stop_after=stop_after)
+    res.counts.update(counts)
+    if bad is None:
+        remove_dir(spark, work)
+        return res
     res.counts["quarantine_rows"] = write_target(bad, f"{schema_dir}/quarantine_rows", load_id)
 
-    _write_manifest(manifest_rows(files, loaded=load_time), manifest_path, work, "manifest_stamped", load_id)
+    stamped = spark.read.parquet(f"{work}/manifest").withColumn("loaded", F.lit(load_time).cast("timestamp_ntz"))
+    _write_manifest(stamped, manifest_path, work, "manifest_stamped", load_id)
     if not keep_work:
         remove_dir(spark, work)
     return res

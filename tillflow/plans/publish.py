@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators import staging as stg
 from tillflow.operators import targets
-from tillflow.session import new_schema_dir
+from tillflow.session import new_schema_dir, new_work_dir, remove_dir
 from tillflow.sources.tables import read_table
 
 STAGING_TABLE = "receipt_staging"
@@ -90,24 +90,50 @@ def publish(staging: DataFrame, target_dir: str, profile: str = "compat",
     Returns the rows written per table.
     """
     spark = staging.sparkSession
-    counts: dict[str, int] = {}
-    rejected = []
-    for target in ("header", "positions", "tender"):
-        cands = targets.target_candidates(staging, target, profile)
-        good = cands.where(F.size("failures") == 0).select(
-            *targets.TARGET_COLUMNS[target], *(["staging_id"] if profile == "corrected" else []))
-        counts[target] = write_target(good, f"{target_dir}/transaction_{target}", load_id)
-        rejected.append(cands.where(F.size("failures") > 0).select(
-            F.lit(target).alias("target"), "staging_id", "failures"))
-    bad = rejected[0].unionByName(rejected[1]).unionByName(rejected[2])
+    work = new_work_dir(spark, "publish")
+    counts, bad = write_targets(staging, target_dir, profile, work, load_id=load_id,
+                                keep_staging_id=profile == "corrected")
     if quarantine_grain == "staging_row":
         bad = bad.groupBy("staging_id").agg(
             F.sort_array(F.collect_set("target")).alias("targets"),
             F.flatten(F.collect_list("failures")).alias("failures"))
     counts["quarantine"] = write_target(bad, f"{target_dir}/quarantine_rows", load_id)
+    remove_dir(spark, work)
     return counts
 
 
+TARGETS = ("header", "positions", "tender")
+
+
+def write_targets(staging: DataFrame, target_dir: str, profile: str, work: str, *,
+                  load_id: str | None = None, keep_staging_id: bool = False,
+                  stop_after: str | None = None) -> tuple[dict[str, int], DataFrame | None]:
+    """Append the storable rows of header, positions and tender; return counts and rejected rows.
+
+    Each target's candidate rows, with their conversion and length checks, are
+    computed once and written to ``work``; the good rows and the rejected rows
+    are both read from there. The rejected rows are (target, staging_id,
+    failures) over ``work`` tables, so they stay readable until ``work`` is
+    removed. ``stop_after`` ends after that target's write (returning no
+    rejected rows), as a failure there would.
+    """
+    spark = staging.sparkSession
+    counts: dict[str, int] = {}
+    rejected = []
+    for target in TARGETS:
+        path = f"{work}/candidates_{target}"
+        targets.target_candidates(staging, target, profile).write.mode("overwrite").parquet(path)
+        cands = spark.read.parquet(path)
+        good = cands.where(F.size("failures") == 0).select(
+            *targets.TARGET_COLUMNS[target], *(["staging_id"] if keep_staging_id else []))
+        counts[target] = write_target(good, f"{target_dir}/transaction_{target}", load_id)
+        rejected.append(cands.where(F.size("failures") > 0).select(
+            F.lit(target).alias("target"), "staging_id", "failures"))
+        if stop_after == target:
+            return counts, None
+    return counts, rejected[0].unionByName(rejected[1]).unionByName(rejected[2])
+
+
 def write_target(df: DataFrame, path: str, load_id: str | None = None, overwrite: bool = False) -> int:
     """Append ``df`` to the table at ``path`` (or replace it) and return the rows written.
 

@@ -21,9 +21,24 @@ from tillflow.sources.files import files_table
 LABEL_NAMESPACES = (NRF_NS, "http://www.wincor-nixdorf.com")
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Files spread over at least the cluster's parallelism, hashed by path.
+
+    Parsing is CPU-bound per file. A table of files stored in a few large row
+    groups reads as a few partitions, which would parse everything in a few
+    tasks; such input is repartitioned. Input that already has enough
+    partitions (a folder read with ``binaryFile``) is left as it is, so its bytes
+    are not shuffled.
+    """
+    slots = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= slots:
+        return files
+    return files.repartition(slots, "path")
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """One parse of every file: file rows and receipt rows (see :mod:`tillflow.operators.xml_split`)."""
-    return shred.split_receipt_files(files.select("path", "modified", "content"))
+    return shred.split_receipt_files(spread_files(files.select("path", "modified", "content")))
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:

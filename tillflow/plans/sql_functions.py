@@ -23,6 +23,7 @@ from pyspark.sql.functions import udtf
 
 from tillflow.operators import shred
 from tillflow.operators.xml_split import scan_document
+from tillflow.plans.shredding import spread_files
 from tillflow.sources.files import files_table
 
 FUNCTION_NAME = "shred_receipts"
@@ -112,6 +113,11 @@ def register(spark: SparkSession, name: str = FUNCTION_NAME) -> str:
     """Register ``shred_receipts`` for SQL on this session; returns the name."""
     from pyspark import cloudpickle
 
+    from tillflow.operators import xml_split
+
+    # This module and the splitter need only the standard library and pyarrow,
+    # so they are shipped by value and the package need not be installed on workers.
+    cloudpickle.register_pickle_by_value(xml_split)
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.udtf.register(name, udtf(ShredReceipts, returnType=RETURN_TYPE))
     return name
@@ -120,7 +126,7 @@ def register(spark: SparkSession, name: str = FUNCTION_NAME) -> str:
 def shred_receipts_sql(spark: SparkSession, folder: str) -> DataFrame:
     """The table function applied laterally to every file of the folder's ``poslog_files``."""
     fn = register(spark)
-    files_table(spark, folder).createOrReplaceTempView("tillflow_poslog_files")
+    spread_files(files_table(spark, folder)).createOrReplaceTempView("tillflow_poslog_files")
     return spark.sql(f"""
         SELECT f.path, s.*
         FROM tillflow_poslog_files f,
