@@ -25,9 +25,14 @@ def canonical_headers(header: DataFrame) -> DataFrame:
 
 
 def lowest_id_rows(rows: DataFrame) -> DataFrame:
-    """Rows carrying the lowest header_id among the rows of their receipt, identical rows once."""
-    w = Window.partitionBy(*RECEIPT_KEY)
-    kept = rows.withColumn("_min", F.min("header_id").over(w)).where(F.col("header_id") == F.col("_min")).drop("_min")
+    """Rows carrying the lowest header_id among the rows of their receipt, identical rows once.
+
+    The lowest id is a grouped minimum (combined map-side) joined back, so a
+    receipt repeated many times is not gathered into one task; AQE splits a
+    skewed join partition.
+    """
+    lowest = rows.groupBy(*RECEIPT_KEY).agg(F.min("header_id").alias("_min"))
+    kept = rows.join(lowest, RECEIPT_KEY).where(F.col("header_id") == F.col("_min")).drop("_min")
     return kept.distinct()
 
 

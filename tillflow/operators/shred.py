@@ -74,8 +74,19 @@ def _check_profile(profile: str) -> None:
         raise ValueError(f"profile must be one of {PROFILES}, got {profile!r}")
 
 
-def first_node(nodes: Column, path: str | Column, where=None) -> Column:
-    """First node (document order) whose path equals ``path`` and that satisfies ``where``."""
+def node_paths(nodes: Column) -> Column:
+    """The paths of ``nodes`` as an array, for :func:`first_node` lookups by path alone."""
+    return F.transform(nodes, lambda n: n["path"])
+
+
+def first_node(nodes: Column, path: str | Column, where=None, paths: Column | None = None) -> Column:
+    """First node (document order) whose path equals ``path`` and that satisfies ``where``.
+
+    With ``paths`` (:func:`node_paths` of ``nodes``, computed once per row) a
+    plain path lookup is a scan of that array, without building a filtered copy.
+    """
+    if paths is not None and where is None and isinstance(path, str):
+        return F.get(nodes, (F.array_position(paths, F.lit(path)) - 1).cast("int"))
     path_col = path if isinstance(path, Column) else F.lit(path)
 
     def keep(n):
@@ -128,7 +139,8 @@ def receipt_rows(parsed: DataFrame) -> DataFrame:
 def transaction_fields(receipts: DataFrame, profile: str = "compat") -> DataFrame:
     """The eighteen receipt-level text fields, plus path, tx_index, tx_linenum and items."""
     _check_profile(profile)
-    nodes = F.col("nodes")
+    receipts = receipts.withColumn("_paths", node_paths(F.col("nodes")))
+    nodes, paths = F.col("nodes"), F.col("_paths")
     has_items = F.size("items") > 0
     cols = {
         "filename": file_name("path"),
@@ -136,13 +148,13 @@ def transaction_fields(receipts: DataFrame, profile: str = "compat") -> DataFram
         "satzart": F.lit("Transaction"),
     }
     for name, path in TRANSACTION_TEXT.items():
-        cols[name] = text(first_node(nodes, path))
+        cols[name] = text(first_node(nodes, path, paths=paths))
     for name, (path, att) in TRANSACTION_ATTRS.items():
-        cols[name] = attr(first_node(nodes, path), att)
+        cols[name] = attr(first_node(nodes, path, paths=paths), att)
     for name, kind in TOTAL_TYPES.items():
         cols[name] = text(first_node(nodes, TOTAL_PATH, lambda n, k=kind: n["attrs"]["TotalType"] == F.lit(k)))
     for name, path in COUNT_PATHS.items():
-        value = text(first_node(nodes, path))
+        value = text(first_node(nodes, path, paths=paths))
         cols[name] = F.when(has_items, value) if profile == "compat" else value
     out = receipts.select(
         "path", "tx_index", "tx_linenum", "items", "rows_before",
@@ -152,12 +164,12 @@ def transaction_fields(receipts: DataFrame, profile: str = "compat") -> DataFram
     return out.select("path", "tx_index", "tx_linenum", "items", "rows_before", *TRANSACTION_COLUMNS)
 
 
-def _line_parts(item: Column) -> dict[str, Column]:
+def _line_parts(item: Column, paths: Column) -> dict[str, Column]:
     nodes = item["nodes"]
     return {
-        "_sale": first_node(nodes, "x:Sale"),
-        "_ret": first_node(nodes, "x:Return"),
-        "_tender": first_node(nodes, "x:Tender"),
+        "_sale": first_node(nodes, "x:Sale", paths=paths),
+        "_ret": first_node(nodes, "x:Return", paths=paths),
+        "_tender": first_node(nodes, "x:Tender", paths=paths),
     }
 
 
@@ -169,7 +181,9 @@ def line_fields(lines: DataFrame, profile: str = "compat", item_col: str = "item
     _check_profile(profile)
     item = F.col(item_col)
     nodes = item["nodes"]
-    df = lines.withColumns(_line_parts(item))
+    df = lines.withColumn("_ipaths", node_paths(nodes))
+    paths = F.col("_ipaths")
+    df = df.withColumns(_line_parts(item, paths))
     sale, ret, tender = F.col("_sale"), F.col("_ret"), F.col("_tender")
     entry = attr(item, "EntryMethod")
     cols: dict[str, Column] = {}
@@ -179,7 +193,7 @@ def line_fields(lines: DataFrame, profile: str = "compat", item_col: str = "item
         cols["item_type"] = F.when(sale.isNotNull() & (sale["nchild"] > 0), attr(sale, "ItemType")) \
             .otherwise(attr(ret, "ItemType"))
         for name, step in ITEM_TEXT.items():
-            cols[name] = text(first_node(nodes, f"x:Sale/x:{step}"))
+            cols[name] = text(first_node(nodes, f"x:Sale/x:{step}", paths=paths))
     else:
         cols["lineitem_satzart"] = F.when(item.isNotNull(),
                                           F.when(sale.isNotNull(), F.lit("Sale"))
@@ -197,9 +211,9 @@ def line_fields(lines: DataFrame, profile: str = "compat", item_col: str = "item
     cols["entry_method"] = entry
     cols["tender_type_code"] = attr(tender, "TypeCode")
     cols["tender_type"] = attr(tender, "TenderType")
-    cols["tender_amount"] = text(first_node(nodes, "x:Tender/x:Amount"))
+    cols["tender_amount"] = text(first_node(nodes, "x:Tender/x:Amount", paths=paths))
     df = df.withColumns(cols)
-    return df.drop("_sale", "_ret", "_tender", "_base")
+    return df.drop("_sale", "_ret", "_tender", "_base", "_ipaths")
 
 
 def staging_text(receipts: DataFrame, profile: str = "compat") -> DataFrame:
