@@ -18,8 +18,18 @@ from pyspark.sql import functions as F
 RECEIPT_KEY = ["md5", "xml_linenum"]
 
 
-def canonical_headers(header: DataFrame) -> DataFrame:
-    """One header row per receipt: the one with the lowest header_id."""
+def canonical_headers(header: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One header row per receipt: the one with the lowest header_id.
+
+    With ``columns`` only the receipt key, header_id and those columns are kept,
+    so the scan reads just them. Ties on header_id are broken by the kept
+    columns. ``row_number() = 1`` lets Spark keep the first row per receipt in
+    each map task before the shuffle, so a receipt loaded many times costs one
+    row per task.
+    """
+    if columns is not None:
+        keep = [*RECEIPT_KEY, "header_id", *[c for c in columns if c not in (*RECEIPT_KEY, "header_id")]]
+        header = header.select(*keep)
     w = Window.partitionBy(*RECEIPT_KEY).orderBy(F.col("header_id"), *[F.col(c) for c in header.columns if c != "header_id"])
     return header.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 

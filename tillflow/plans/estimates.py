@@ -16,7 +16,7 @@ from tillflow.sources.tables import read_table
 
 def basket_value_quantiles_approx_df(header: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of receipt value per store (exact count)."""
-    heads = canonical_headers(header).where(F.col("grand_total").isNotNull())
+    heads = canonical_headers(header, ["store_id", "grand_total"]).where(F.col("grand_total").isNotNull())
     q = F.percentile_approx("grand_total", [0.5, 0.9, 0.99], accuracy)
     agg = heads.groupBy("store_id").agg(F.count("*").alias("receipts"), q.alias("_q"))
     return agg.select("store_id", "receipts",
@@ -69,7 +69,7 @@ def stratified_sample(rows: DataFrame, *, stratum: str, unit: list[str], fractio
 
 def receipt_audit_sample_df(header: DataFrame, seed: int = 20240101, fraction: float = 0.01) -> DataFrame:
     """A reproducible one-percent sample of receipts per store."""
-    heads = canonical_headers(header).select("store_id", "md5", "xml_linenum", "header_id")
+    heads = canonical_headers(header, ["store_id"]).select("store_id", "md5", "xml_linenum", "header_id")
     return stratified_sample(heads, stratum="store_id", unit=["md5", "xml_linenum"], fraction=fraction, seed=seed)
 
 

@@ -37,7 +37,7 @@ def line_amount() -> Column:
 
 def totals_reconciliation_df(header: DataFrame, positions: DataFrame, tender: DataFrame) -> DataFrame:
     """Receipts whose grand total differs from the sum of their lines or their payments."""
-    heads = canonical_headers(header)
+    heads = canonical_headers(header, ["grand_total"])
     zero = F.lit(0).cast("decimal(31,2)")
     lines = rows_of_headers(positions, heads).groupBy(*RECEIPT_KEY).agg(
         F.sum(line_amount()).cast("decimal(31,2)").alias("line_total"), F.count("*").alias("n_lines"))
@@ -67,7 +67,7 @@ def totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_store_sales_df(header: DataFrame, positions: DataFrame) -> DataFrame:
     """Per store and business day: receipts with a total, revenue, units sold, returned lines."""
-    heads = canonical_headers(header)
+    heads = canonical_headers(header, ["store_id", "receipt_date", "grand_total"])
     per_receipt = rows_of_headers(positions, heads).groupBy(*RECEIPT_KEY).agg(
         F.sum(F.when(F.col("lineitem_kind") == "Sale", F.col("quantity"))).alias("units"),
         F.count(F.when(F.col("lineitem_kind") == "Return", F.lit(1))).alias("returns"))
@@ -126,7 +126,7 @@ def returns_rate_by_item(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_rollup_tenant_store_day_df(header: DataFrame) -> DataFrame:
     """Receipts and revenue by tenant, store and day, with store, tenant and overall subtotals."""
-    heads = canonical_headers(header).where(F.col("grand_total").isNotNull())
+    heads = canonical_headers(header, ["mandant", "store_id", "receipt_date", "grand_total"]).where(F.col("grand_total").isNotNull())
     agg = heads.rollup("mandant", "store_id", "receipt_date").agg(
         F.count("*").alias("receipts"), F.sum("grand_total").cast("decimal(31,2)").alias("revenue"),
         F.grouping_id().alias("_gid"))
@@ -141,7 +141,7 @@ def sales_rollup_tenant_store_day(spark: SparkSession, folder: str) -> DataFrame
 
 def hourly_traffic_by_store_df(header: DataFrame) -> DataFrame:
     """Receipts per store by weekday (1 Monday to 7 Sunday) and hour of day."""
-    heads = canonical_headers(header).where(F.col("receipt_date_time").isNotNull())
+    heads = canonical_headers(header, ["store_id", "receipt_date_time"]).where(F.col("receipt_date_time").isNotNull())
     return heads.groupBy(
         "store_id",
         (F.weekday("receipt_date_time") + 1).cast("int").alias("weekday"),
@@ -208,7 +208,7 @@ def store_item_rolling_units(spark: SparkSession, folder: str) -> DataFrame:
 
 def basket_size_distribution_df(header: DataFrame, positions: DataFrame) -> DataFrame:
     """Receipts and lines per store in buckets of basket size (lines per receipt)."""
-    heads = canonical_headers(header).where(F.col("grand_total").isNotNull())
+    heads = canonical_headers(header, ["store_id", "grand_total"]).where(F.col("grand_total").isNotNull())
     lines = rows_of_headers(positions, heads).groupBy(*RECEIPT_KEY).agg(F.count("*").alias("lines"))
     df = heads.select(*RECEIPT_KEY, "store_id").join(lines, RECEIPT_KEY, "left").withColumn(
         "lines", F.coalesce("lines", F.lit(0)))
@@ -227,7 +227,7 @@ def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def till_sequence_gaps_df(header: DataFrame) -> DataFrame:
     """Per till and business day, how many receipt numbers between lowest and highest are missing."""
-    heads = canonical_headers(header).where(
+    heads = canonical_headers(header, ["store_id", "workstation_id", "receipt_date", "receipt_id"]).where(
         F.col("store_id").isNotNull() & F.col("workstation_id").isNotNull()
         & F.col("receipt_date").isNotNull() & F.col("receipt_id").isNotNull())
     agg = heads.groupBy("store_id", "workstation_id", "receipt_date").agg(
@@ -256,7 +256,7 @@ def duplicate_receipts_across_files(spark: SparkSession, folder: str) -> DataFra
 
 def operator_shift_sessions_df(header: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Operator sessions per till: consecutive receipts no more than ``gap_minutes`` apart."""
-    heads = canonical_headers(header).where(F.col("receipt_date_time").isNotNull())
+    heads = canonical_headers(header, ["store_id", "workstation_id", "operator_id", "receipt_date_time"]).where(F.col("receipt_date_time").isNotNull())
     key = ["store_id", "workstation_id", "operator_id"]
     w = Window.partitionBy(*key).orderBy("receipt_date_time", "md5", "xml_linenum")
     prev = F.lag("receipt_date_time").over(w)
@@ -275,7 +275,7 @@ def operator_shift_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def operator_directory_df(header: DataFrame) -> DataFrame:
     """Operators per tenant: their most used name, number of names and receipts."""
-    heads = canonical_headers(header).where(F.col("operator_id").isNotNull())
+    heads = canonical_headers(header, ["mandant", "operator_id", "operator_name"]).where(F.col("operator_id").isNotNull())
     key = ["mandant", "operator_id"]
     per_name = heads.groupBy(*key, "operator_name").agg(F.count("*").alias("n"))
     usual = F.min_by(F.col("operator_name"),
