@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from compare import spark_bag
-from tillflow.plans import load, streams
+from tillflow.plans import load
+from tillflow.streaming import jobs as streams
 from tillflow.session import new_schema_dir, new_work_dir
 from tillflow.sources.files import files_table
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tillflow.session import checkpoint_root
 
-DEFAULT_BROADCAST_FILES = 1_000_000
+# Files whose offsets are broadcast: (path, offset) rows of ~100 bytes, about 20 MB at most.
+DEFAULT_BROADCAST_FILES = 200_000
 
 
 def file_offsets(files: DataFrame, *, key: str, order: list[Column | str], count: str,

@@ -1 +1 @@
-
+"""Structured Streaming jobs: continuous receipt loads and running aggregates."""
