@@ -74,3 +74,17 @@ def test_incremental_skips_loaded_files(spark, small):
     assert "skipped" not in first.values()
     second = {r["path"]: r["action"] for r in load.run_incremental(files, ledger, base, T).collect()}
     assert {p for p, a in first.items() if a == "loaded"} == {p for p, a in second.items() if a == "skipped"}
+
+
+def test_create_tables_reports_rows_that_do_not_fit(spark, odd):
+    report = load.create_receipt_tables(spark, odd)
+    per_table = {r["table_name"]: r for r in report.select(
+        "table_name", "row_count", "source_rows", "source_rows_too_long").distinct().collect()}
+    assert set(per_table) == set(load.TABLE_DDL)
+    assert all(r["row_count"] == 0 for r in per_table.values())
+    header = spark.read.parquet(f"{odd}/receipt_header.parquet")
+    limits = load.text_limits(load.HEADER_DDL)
+    too_long = header.where(" OR ".join(
+        f"coalesce(char_length({c}) > {n}, false)" for c, n in limits.items())).count()
+    assert per_table["transaction_header"]["source_rows"] == header.count()
+    assert per_table["transaction_header"]["source_rows_too_long"] == too_long

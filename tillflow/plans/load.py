@@ -18,6 +18,7 @@ leaves exactly the rows of one clean run.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -266,11 +267,46 @@ def create_tables(spark: SparkSession, database: str, location: str) -> DataFram
     return declared.join(spark.createDataFrame(counts, "table_name string, row_count bigint"), "table_name")
 
 
+# Existing tables whose rows would go into each created table.
+TABLE_SOURCES = {
+    "xml_source": "load_ledger", "xml_staging": "receipt_staging", "transaction_header": "receipt_header",
+    "transaction_positions": "receipt_positions", "transaction_tender": "receipt_tender",
+}
+
+
+def text_limits(ddl: str) -> dict[str, int]:
+    """Declared ``VARCHAR(n)`` lengths of a column list."""
+    return {m.group(1): int(m.group(2)) for m in re.finditer(r"(\w+) VARCHAR\((\d+)\)", ddl)}
+
+
+def rows_too_long(rows: DataFrame, ddl: str) -> DataFrame:
+    """(rows, rows_too_long): how many rows have a text value longer than its declared length."""
+    checks = [F.char_length(F.col(c)) > n for c, n in text_limits(ddl).items() if c in rows.columns]
+    bad = F.lit(False)
+    for c in checks:
+        bad = bad | F.coalesce(c, F.lit(False))
+    return rows.agg(F.count(F.lit(1)).alias("source_rows"),
+                    F.count(F.when(bad, F.lit(1))).alias("source_rows_too_long"))
+
+
 def create_receipt_tables(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
-    """The five empty tables; the folder's files only name the run."""
+    """Create the five empty tables and check the folder's existing tables against them.
+
+    Returns the declared columns of each new table with its row count (0), and
+    per table how many rows of the matching existing table (ledger, staging,
+    header, positions, tender) exist and how many would not fit its declared
+    text lengths.
+    """
     base = location or new_schema_dir(spark, "tables")
     name = "tillflow_" + base.rstrip("/").rsplit("-", 1)[-1]
-    return create_tables(spark, name, base)
+    declared = create_tables(spark, name, base)
+    fits = None
+    for table, source in TABLE_SOURCES.items():
+        part = rows_too_long(read_table(spark, folder, source), TABLE_DDL[table]).select(
+            F.lit(table).alias("table_name"), F.lit(source).alias("source_table"), "source_rows",
+            "source_rows_too_long")
+        fits = part if fits is None else fits.unionByName(part)
+    return declared.join(fits, "table_name", "left")
 
 
 def reset_tables(spark: SparkSession, paths: list[str]) -> None:
