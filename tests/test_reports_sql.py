@@ -19,6 +19,12 @@ CASES = {
                                         reports.DUPLICATE_RECEIPTS_ACROSS_FILES_SQL),
     "sales_rollup_tenant_store_day": (reports.sales_rollup_tenant_store_day,
                                       reports.SALES_ROLLUP_TENANT_STORE_DAY_SQL),
+    "item_catalog_latest": (reports.item_catalog_latest, reports.ITEM_CATALOG_LATEST_SQL),
+    "returns_rate_by_item": (reports.returns_rate_by_item, reports.RETURNS_RATE_BY_ITEM_SQL),
+    "basket_size_distribution": (reports.basket_size_distribution, reports.BASKET_SIZE_DISTRIBUTION_SQL),
+    "store_item_rolling_units": (reports.store_item_rolling_units, reports.STORE_ITEM_ROLLING_UNITS_SQL),
+    "operator_directory": (reports.operator_directory, reports.OPERATOR_DIRECTORY_SQL),
+    "totals_reconciliation": (reports.totals_reconciliation, reports.TOTALS_RECONCILIATION_SQL),
     "tenant_prefix": (publish.tenant_prefix, publish.TENANT_PREFIX_SQL),
     "receipt_number_collisions": (publish.receipt_number_collisions, publish.RECEIPT_NUMBER_COLLISIONS_SQL),
 }

@@ -47,8 +47,15 @@ def lowest_id_rows(rows: DataFrame) -> DataFrame:
 
 
 def canonical_positions(positions: DataFrame) -> DataFrame:
-    """One position per (md5, xml_linenum, lineitem_linenum), from the receipt's lowest header_id."""
-    return lowest_id_rows(positions).dropDuplicates([*RECEIPT_KEY, "lineitem_linenum"])
+    """One position per (md5, xml_linenum, lineitem_linenum), from the receipt's lowest header_id.
+
+    Where differing rows share that key, the first by the other columns in
+    table order (ascending, NULL first) is kept, so the choice is repeatable.
+    """
+    rows = lowest_id_rows(positions)
+    key = [*RECEIPT_KEY, "lineitem_linenum"]
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in rows.columns if c not in key])
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def rows_of_headers(rows: DataFrame, headers: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.receipts import (
     RECEIPT_KEY, canonical_headers, canonical_positions, lowest_id_rows, rows_of_headers)
+from tillflow.operators.targets import POSITION_COLUMNS
 from tillflow.sources.tables import read_table
 
 
@@ -293,12 +294,23 @@ def operator_directory(spark: SparkSession, folder: str) -> DataFrame:
 # The same reports in plain SQL (DuckDB dialect, tables as views under their
 # names), used by the tests as an independent statement of each result.
 
-_CANONICAL_HEADERS_SQL = """
+def _canonical_headers_sql(columns: list[str]) -> str:
+    """CTE ``h``: the lowest-header_id row per receipt, ties broken by ``columns`` (NULL first)."""
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in ["md5", "xml_linenum", *columns])
+    return f"""
 h AS (SELECT * FROM receipt_header
-      QUALIFY ROW_NUMBER() OVER (PARTITION BY md5, xml_linenum ORDER BY header_id) = 1)"""
+      QUALIFY ROW_NUMBER() OVER (PARTITION BY md5, xml_linenum ORDER BY header_id, {order}) = 1)"""
+
+_POSITION_ORDER_SQL = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in POSITION_COLUMNS if c not in ("md5", "xml_linenum", "lineitem_linenum"))
+_CANONICAL_POSITIONS_SQL = f"""
+pm AS (SELECT *, MIN(header_id) OVER (PARTITION BY md5, xml_linenum) AS _min FROM receipt_positions),
+pd AS (SELECT DISTINCT * EXCLUDE (_min) FROM pm WHERE header_id = _min),
+p1 AS (SELECT * FROM pd
+       QUALIFY ROW_NUMBER() OVER (PARTITION BY md5, xml_linenum, lineitem_linenum ORDER BY {_POSITION_ORDER_SQL}) = 1)"""
 
 DAILY_STORE_SALES_SQL = f"""
-WITH {_CANONICAL_HEADERS_SQL},
+WITH {_canonical_headers_sql(["store_id", "receipt_date", "grand_total"])},
 p AS (SELECT DISTINCT p.* FROM receipt_positions p
       JOIN h ON p.md5 = h.md5 AND p.xml_linenum = h.xml_linenum AND p.header_id = h.header_id),
 pr AS (SELECT md5, xml_linenum,
@@ -320,10 +332,8 @@ SELECT mandant, store_id, CAST(date_trunc('month', receipt_date) AS DATE) AS mon
 FROM t GROUP BY mandant, store_id, month, tender_type
 """
 
-TOP_ITEMS_PER_TENANT_SQL = """
-WITH m AS (SELECT *, MIN(header_id) OVER (PARTITION BY md5, xml_linenum) AS _min FROM receipt_positions),
-p AS (SELECT DISTINCT * EXCLUDE (_min) FROM m WHERE header_id = _min),
-p1 AS (SELECT * FROM p QUALIFY ROW_NUMBER() OVER (PARTITION BY md5, xml_linenum, lineitem_linenum) = 1),
+TOP_ITEMS_PER_TENANT_SQL = f"""
+WITH {_CANONICAL_POSITIONS_SQL},
 u AS (SELECT mandant, item_id,
              SUM(CASE WHEN lineitem_kind = 'Return' THEN -quantity ELSE quantity END) AS net_units
       FROM p1 WHERE item_id IS NOT NULL GROUP BY mandant, item_id),
@@ -332,7 +342,7 @@ SELECT mandant, CAST(rk AS INTEGER) AS item_rank, item_id, net_units FROM r WHER
 """
 
 HOURLY_TRAFFIC_BY_STORE_SQL = f"""
-WITH {_CANONICAL_HEADERS_SQL}
+WITH {_canonical_headers_sql(["store_id", "receipt_date_time"])}
 SELECT store_id, CAST(isodow(receipt_date_time) AS INTEGER) AS weekday,
        CAST(hour(receipt_date_time) AS INTEGER) AS hour, COUNT(*) AS receipts
 FROM h WHERE receipt_date_time IS NOT NULL
@@ -340,7 +350,7 @@ GROUP BY store_id, weekday, hour
 """
 
 TILL_SEQUENCE_GAPS_SQL = f"""
-WITH {_CANONICAL_HEADERS_SQL}
+WITH {_canonical_headers_sql(["store_id", "workstation_id", "receipt_date", "receipt_id"])}
 SELECT store_id, workstation_id, receipt_date, MIN(receipt_id) AS first_number,
        MAX(receipt_id) AS last_number, COUNT(DISTINCT receipt_id) AS numbers,
        CAST(MAX(receipt_id) - MIN(receipt_id) + 1 - COUNT(DISTINCT receipt_id) AS BIGINT) AS missing
@@ -360,7 +370,7 @@ HAVING COUNT(DISTINCT md5) >= 2
 """
 
 SALES_ROLLUP_TENANT_STORE_DAY_SQL = f"""
-WITH {_CANONICAL_HEADERS_SQL}
+WITH {_canonical_headers_sql(["mandant", "store_id", "receipt_date", "grand_total"])}
 SELECT CASE GROUPING(mandant, store_id, receipt_date) WHEN 0 THEN 'day' WHEN 1 THEN 'store'
             WHEN 3 THEN 'tenant' ELSE 'all' END AS level,
        mandant, store_id, receipt_date, COUNT(*) AS receipts,
@@ -368,3 +378,93 @@ SELECT CASE GROUPING(mandant, store_id, receipt_date) WHEN 0 THEN 'day' WHEN 1 T
 FROM h WHERE grand_total IS NOT NULL
 GROUP BY ROLLUP (mandant, store_id, receipt_date)
 """
+
+
+
+ITEM_CATALOG_LATEST_SQL = f"""
+WITH {_CANONICAL_POSITIONS_SQL}
+SELECT item_id,
+       arg_max_null(item_description, (receipt_date_time IS NOT NULL, receipt_date_time, header_id, lineitem_linenum))
+         AS description,
+       arg_max_null(item_type, (receipt_date_time IS NOT NULL, receipt_date_time, header_id, lineitem_linenum))
+         AS item_type,
+       arg_max_null(regular_sales_unit_price, (receipt_date_time IS NOT NULL, receipt_date_time, header_id,
+                                          lineitem_linenum)) AS price,
+       MIN(receipt_date) AS first_seen, MAX(receipt_date) AS last_seen, COUNT(*) AS lines
+FROM p1 WHERE item_id IS NOT NULL GROUP BY item_id
+"""
+
+RETURNS_RATE_BY_ITEM_SQL = f"""
+WITH {_CANONICAL_POSITIONS_SQL}
+SELECT item_id, COUNT(*) FILTER (WHERE lineitem_kind = 'Sale') AS sold_lines,
+       COUNT(*) FILTER (WHERE lineitem_kind = 'Return') AS returned_lines,
+       CASE WHEN COUNT(*) FILTER (WHERE lineitem_kind IN ('Sale', 'Return')) > 0
+            THEN COUNT(*) FILTER (WHERE lineitem_kind = 'Return')
+                 / COUNT(*) FILTER (WHERE lineitem_kind IN ('Sale', 'Return')) END AS return_rate
+FROM p1 WHERE item_id IS NOT NULL GROUP BY item_id HAVING COUNT(*) >= 20
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH {_canonical_headers_sql(["store_id", "grand_total"])},
+p AS (SELECT DISTINCT p.* FROM receipt_positions p
+      JOIN h ON p.md5 = h.md5 AND p.xml_linenum = h.xml_linenum AND p.header_id = h.header_id),
+n AS (SELECT md5, xml_linenum, COUNT(*) AS lines FROM p GROUP BY md5, xml_linenum),
+r AS (SELECT h.store_id, COALESCE(n.lines, 0) AS lines FROM h
+      LEFT JOIN n ON h.md5 = n.md5 AND h.xml_linenum = n.xml_linenum WHERE h.grand_total IS NOT NULL)
+SELECT store_id, CASE WHEN lines = 0 THEN '0' WHEN lines = 1 THEN '1' WHEN lines <= 4 THEN '2-4'
+                      WHEN lines <= 9 THEN '5-9' WHEN lines <= 19 THEN '10-19' ELSE '20+' END AS bucket,
+       COUNT(*) AS receipts, CAST(SUM(lines) AS BIGINT) AS total_lines
+FROM r GROUP BY store_id, bucket
+"""
+
+STORE_ITEM_ROLLING_UNITS_SQL = f"""
+WITH {_CANONICAL_POSITIONS_SQL},
+d AS (SELECT store_id, item_id, receipt_date, SUM(quantity) AS units FROM p1
+      WHERE lineitem_kind = 'Sale' AND item_id IS NOT NULL AND receipt_date IS NOT NULL
+      GROUP BY store_id, item_id, receipt_date)
+SELECT a.store_id, a.item_id, a.receipt_date, a.units, SUM(b.units) AS units_7d
+FROM d a JOIN d b ON a.store_id IS NOT DISTINCT FROM b.store_id AND a.item_id = b.item_id
+  AND b.receipt_date BETWEEN a.receipt_date - INTERVAL 6 DAY AND a.receipt_date
+GROUP BY a.store_id, a.item_id, a.receipt_date, a.units
+"""
+
+OPERATOR_DIRECTORY_SQL = f"""
+WITH {_canonical_headers_sql(["mandant", "operator_id", "operator_name"])},
+o AS (SELECT mandant, operator_id, operator_name, COUNT(*) AS n FROM h WHERE operator_id IS NOT NULL
+      GROUP BY mandant, operator_id, operator_name)
+SELECT mandant, operator_id,
+       (SELECT o2.operator_name FROM o o2
+        WHERE o2.mandant IS NOT DISTINCT FROM o.mandant AND o2.operator_id = o.operator_id
+          AND o2.operator_name IS NOT NULL
+        ORDER BY o2.n DESC, o2.operator_name LIMIT 1) AS operator_name,
+       COUNT(operator_name) AS names, CAST(SUM(n) AS BIGINT) AS receipts
+FROM o GROUP BY mandant, operator_id
+"""
+
+TOTALS_RECONCILIATION_SQL = f"""
+WITH {_canonical_headers_sql(["grand_total"])},
+p AS (SELECT DISTINCT p.* FROM receipt_positions p
+      JOIN h ON p.md5 = h.md5 AND p.xml_linenum = h.xml_linenum AND p.header_id = h.header_id),
+t AS (SELECT DISTINCT t.* FROM receipt_tender t
+      JOIN h ON t.md5 = h.md5 AND t.xml_linenum = h.xml_linenum AND t.header_id = h.header_id),
+pl AS (SELECT md5, xml_linenum, COUNT(*) AS n,
+              SUM(CASE WHEN lineitem_kind = 'Return' THEN -1 ELSE 1 END *
+                  (ROUND(ROUND(CAST(regular_sales_unit_price AS DECIMAL(20,6)), 2)
+                         * ROUND(CAST(quantity AS DECIMAL(20,6)), 3), 2)
+                   - COALESCE(ROUND(CAST(discount_amount AS DECIMAL(20,6)), 2), 0))) AS line_total
+       FROM p GROUP BY md5, xml_linenum),
+tl AS (SELECT md5, xml_linenum, COUNT(*) AS n,
+              SUM(ROUND(CAST(tender_amount AS DECIMAL(20,6)), 2)) AS tender_total
+       FROM t GROUP BY md5, xml_linenum),
+r AS (SELECT h.md5, h.xml_linenum, h.header_id, h.grand_total,
+             CAST(COALESCE(pl.line_total, 0) AS DECIMAL(31,2)) AS line_total,
+             CAST(COALESCE(tl.tender_total, 0) AS DECIMAL(31,2)) AS tender_total,
+             COALESCE(pl.n, 0) + COALESCE(tl.n, 0) AS k
+      FROM h LEFT JOIN pl ON h.md5 = pl.md5 AND h.xml_linenum = pl.xml_linenum
+             LEFT JOIN tl ON h.md5 = tl.md5 AND h.xml_linenum = tl.xml_linenum),
+s AS (SELECT *, CASE WHEN grand_total IS NULL THEN CASE WHEN k > 0 THEN 'no_total' END
+                     WHEN grand_total <> line_total AND grand_total <> tender_total THEN 'both'
+                     WHEN grand_total <> line_total THEN 'lines'
+                     WHEN grand_total <> tender_total THEN 'tender' END AS status FROM r)
+SELECT md5, xml_linenum, header_id, grand_total, line_total, tender_total, status FROM s WHERE status IS NOT NULL
+"""
