@@ -36,3 +36,46 @@ def test_matches_sql(spark, request, folder_name, name):
     folder = request.getfixturevalue(folder_name)
     job, sql = CASES[name]
     assert_same(job(spark, folder), duckdb_rows(folder, sql, TABLES))
+
+
+def _price_history_one_window(positions):
+    """The same intervals with one window over all of an item's sales."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    sales = reports.price_sales(positions)
+    w = Window.partitionBy("item_id").orderBy(*reports.PRICE_ORDER)
+    prev = F.lag("price").over(w)
+    flagged = sales.withColumn("_new", F.when(prev.isNull() | (prev != F.col("price")), 1).otherwise(0))
+    runs = flagged.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    per_run = runs.groupBy("item_id", "_run").agg(
+        F.min_by("receipt_date_time", F.struct(*reports.PRICE_ORDER)).alias("valid_from"),
+        F.first("price").alias("price"), F.count("*").alias("sales"))
+    return per_run.withColumn("valid_to", F.lead("valid_from").over(
+        Window.partitionBy("item_id").orderBy("_run"))).select("item_id", "valid_from", "valid_to", "price", "sales")
+
+
+@pytest.mark.parametrize("folder_name", ["medium", "odd"])
+def test_price_history_matches_single_window(spark, request, folder_name):
+    from compare import spark_bag
+    from tillflow.sources.tables import read_table
+
+    positions = read_table(spark, request.getfixturevalue(folder_name), "receipt_positions")
+    assert spark_bag(reports.price_change_history_df(positions)) == spark_bag(_price_history_one_window(positions))
+
+
+def test_price_history_runs_across_days(spark):
+    import datetime as dt
+
+    def t(day, hour):
+        return dt.datetime(2024, 1, day, hour)
+
+    # Made-up sales of one item: price 1.0 over two days, 2.0, back to 1.0 the next day.
+    rows = [(1, "A", "m1", 1, 1, "Sale", t(1, 9), 1.0), (2, "A", "m2", 1, 1, "Sale", t(1, 10), 1.0),
+            (3, "A", "m3", 1, 1, "Sale", t(2, 9), 1.0), (4, "A", "m4", 1, 1, "Sale", t(2, 11), 2.0),
+            (5, "A", "m5", 1, 1, "Sale", t(3, 9), 1.0)]
+    pos = spark.createDataFrame(rows, "header_id int, item_id string, md5 string, xml_linenum int, "
+                                      "lineitem_linenum int, lineitem_kind string, receipt_date_time timestamp_ntz, "
+                                      "regular_sales_unit_price double")
+    got = sorted(tuple(r) for r in reports.price_change_history_df(pos).collect())
+    assert got == [("A", t(1, 9), t(2, 11), 1.0, 3), ("A", t(2, 11), t(3, 9), 2.0, 1), ("A", t(3, 9), None, 1.0, 1)]

@@ -170,18 +170,50 @@ def item_catalog_latest(spark: SparkSession, folder: str) -> DataFrame:
     return item_catalog_latest_df(*_tables(spark, folder, "positions"))
 
 
-def price_change_history_df(positions: DataFrame) -> DataFrame:
-    """Validity intervals of each item's regular price: one row per run of an unchanged price."""
+def price_sales(positions: DataFrame) -> DataFrame:
+    """Sale positions with item, time and price: (item_id, receipt_date_time, header_id,
+    lineitem_linenum, md5, xml_linenum, price)."""
     pos = canonical_positions(positions).where(
         (F.col("lineitem_kind") == "Sale") & F.col("item_id").isNotNull()
         & F.col("receipt_date_time").isNotNull() & F.col("regular_sales_unit_price").isNotNull())
-    order = ["receipt_date_time", "header_id", "lineitem_linenum"]
-    w = Window.partitionBy("item_id").orderBy(*order)
-    price = F.col("regular_sales_unit_price")
-    flagged = pos.select("item_id", *order, price.alias("price")).withColumn(
-        "_new", F.when(F.lag("price").over(w).isNull() | (F.lag("price").over(w) != F.col("price")), 1).otherwise(0))
-    runs = flagged.withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    per_run = runs.groupBy("item_id", "_run").agg(
+    return pos.select("item_id", *PRICE_ORDER, F.col("regular_sales_unit_price").alias("price"))
+
+
+# Order of an item's sales: time, then header id and line, then the receipt key for ties.
+PRICE_ORDER = ["receipt_date_time", "header_id", "lineitem_linenum", "md5", "xml_linenum"]
+
+
+def price_change_history_df(positions: DataFrame) -> DataFrame:
+    """Validity intervals of each item's regular price: one row per run of an unchanged price.
+
+    A run starts at an item's first sale and wherever the price differs from the
+    sale before it. Sales are ordered per item by time, header id and line. To
+    keep an item with a large share of all sales out of a single task, runs are
+    found in two levels: inside each (item, day) chunk with a window, and across
+    chunks from a per-chunk summary (first and last price, number of run starts)
+    that holds one row per item and day. Each run's start, price and sales are
+    then aggregated (combined map-side), and a run ends where the next begins.
+    """
+    sales = price_sales(positions).withColumn("_day", F.to_date("receipt_date_time"))
+    order = [F.col(c) for c in PRICE_ORDER]
+    in_chunk = Window.partitionBy("item_id", "_day").orderBy(*order)
+    prev = F.lag("price").over(in_chunk)
+    rows = sales.withColumns({"_pos": F.row_number().over(in_chunk), "_changed": prev != F.col("price")})
+    chunks = rows.groupBy("item_id", "_day").agg(
+        F.min_by("price", F.struct(*order)).alias("_first"), F.max_by("price", F.struct(*order)).alias("_last"),
+        F.count(F.when(F.col("_changed"), F.lit(1))).alias("_inner"))
+    by_day = Window.partitionBy("item_id").orderBy("_day")
+    chunks = chunks.withColumn("_prev_last", F.lag("_last").over(by_day))
+    chunks = chunks.withColumn("_opens", (F.col("_prev_last").isNull() | (F.col("_prev_last") != F.col("_first")))
+                               .cast("int"))
+    chunks = chunks.withColumn("_before", F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(
+        by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    rows = rows.join(chunks.select("item_id", "_day", "_opens", "_before"), ["item_id", "_day"])
+    start = F.when(F.col("_pos") == 1, F.col("_opens") == 1).otherwise(F.coalesce(F.col("_changed"), F.lit(False)))
+    rows = rows.withColumn("_start", start.cast("int"))
+    rows = rows.withColumn("_run", F.col("_before") + F.sum("_start").over(
+        in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    per_run = rows.groupBy("item_id", "_run").agg(
         F.min_by("receipt_date_time", F.struct(*order)).alias("valid_from"),
         F.first("price").alias("price"), F.count("*").alias("sales"))
     wr = Window.partitionBy("item_id").orderBy("_run")
