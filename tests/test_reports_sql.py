@@ -79,3 +79,40 @@ def test_price_history_runs_across_days(spark):
                                       "regular_sales_unit_price double")
     got = sorted(tuple(r) for r in reports.price_change_history_df(pos).collect())
     assert got == [("A", t(1, 9), t(2, 11), 1.0, 3), ("A", t(2, 11), t(3, 9), 2.0, 1), ("A", t(3, 9), None, 1.0, 1)]
+
+
+def _sessions_one_window(header, gap_minutes=30):
+    """The same sessions with one window over all receipts of a till and operator."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = reports.shift_receipts(header)
+    w = Window.partitionBy(*reports.SHIFT_KEY).orderBy(*reports.SHIFT_ORDER)
+    prev = F.lag("receipt_date_time").over(w)
+    gap = F.timestamp_diff("SECOND", prev, F.col("receipt_date_time"))
+    flagged = rows.withColumn("_new", F.when(prev.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
+    sess = flagged.withColumn("_s", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return sess.groupBy(*reports.SHIFT_KEY, "_s").agg(
+        F.min("receipt_date_time").alias("session_start"), F.max("receipt_date_time").alias("session_end"),
+        F.count("*").alias("receipts")).drop("_s")
+
+
+@pytest.mark.parametrize("folder_name", ["medium", "odd"])
+def test_shift_sessions_match_single_window(spark, request, folder_name):
+    from compare import spark_bag
+    from tillflow.sources.tables import read_table
+
+    header = read_table(spark, request.getfixturevalue(folder_name), "receipt_header")
+    assert spark_bag(reports.operator_shift_sessions_df(header)) == spark_bag(_sessions_one_window(header))
+
+
+def test_shift_session_crosses_midnight(spark):
+    import datetime as dt
+
+    # Made-up receipts of one operator: 23:50, 00:10 (same shift), then 01:00 (new shift).
+    times = [dt.datetime(2024, 1, 1, 23, 50), dt.datetime(2024, 1, 2, 0, 10), dt.datetime(2024, 1, 2, 1, 0)]
+    rows = [(i + 1, f"m{i}", 1, 7, 2, "0042", t) for i, t in enumerate(times)]
+    header = spark.createDataFrame(rows, "header_id int, md5 string, xml_linenum int, store_id int, "
+                                         "workstation_id int, operator_id string, receipt_date_time timestamp_ntz")
+    got = sorted(tuple(r) for r in reports.operator_shift_sessions_df(header).collect())
+    assert got == [(7, 2, "0042", times[0], times[1], 2), (7, 2, "0042", times[2], times[2], 1)]

@@ -287,21 +287,63 @@ def duplicate_receipts_across_files(spark: SparkSession, folder: str) -> DataFra
     return duplicate_receipts_across_files_df(*_tables(spark, folder, "header"))
 
 
+SHIFT_KEY = ["store_id", "workstation_id", "operator_id"]
+SHIFT_ORDER = ["receipt_date_time", "md5", "xml_linenum"]
+
+
+def shift_receipts(header: DataFrame) -> DataFrame:
+    """Canonical receipts with a time: the shift key and the receipt order columns."""
+    heads = canonical_headers(header, [*SHIFT_KEY, "receipt_date_time"])
+    return heads.where(F.col("receipt_date_time").isNotNull()).select(*SHIFT_KEY, *SHIFT_ORDER)
+
+
 def operator_shift_sessions_df(header: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Operator sessions per till: consecutive receipts no more than ``gap_minutes`` apart."""
-    heads = canonical_headers(header, ["store_id", "workstation_id", "operator_id", "receipt_date_time"]).where(F.col("receipt_date_time").isNotNull())
-    key = ["store_id", "workstation_id", "operator_id"]
-    w = Window.partitionBy(*key).orderBy("receipt_date_time", "md5", "xml_linenum")
-    prev = F.lag("receipt_date_time").over(w)
-    gap = F.timestamp_diff("SECOND", prev, F.col("receipt_date_time"))
-    flagged = heads.select(*key, "receipt_date_time", "md5", "xml_linenum").withColumn(
-        "_new", F.when(prev.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
-    sess = flagged.withColumn("_s", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return sess.groupBy(*key, "_s").agg(
+    """Operator sessions per till: consecutive receipts no more than ``gap_minutes`` apart.
+
+    Sessions are found in two levels so a busy till is not sorted in one task:
+    gaps inside each (till, operator, day) chunk with a window, and gaps across
+    days from a per-chunk summary (first and last time, sessions started inside),
+    one row per till, operator and day. A session crossing midnight continues.
+    """
+    rows = shift_receipts(header).withColumn("_day", F.to_date("receipt_date_time"))
+    gap = gap_minutes * 60
+    order = [F.col(c) for c in SHIFT_ORDER]
+    chunk_key = [*SHIFT_KEY, "_day"]
+    in_chunk = Window.partitionBy(*chunk_key).orderBy(*order)
+    prev = F.lag("receipt_date_time").over(in_chunk)
+    rows = rows.withColumns({
+        "_pos": F.row_number().over(in_chunk),
+        "_gap": F.timestamp_diff("SECOND", prev, F.col("receipt_date_time")) > gap,
+    })
+    chunks = rows.groupBy(*chunk_key).agg(
+        F.min("receipt_date_time").alias("_first"), F.max("receipt_date_time").alias("_last"),
+        F.count(F.when(F.col("_gap"), F.lit(1))).alias("_inner"))
+    by_day = Window.partitionBy(*SHIFT_KEY).orderBy("_day")
+    chunks = chunks.withColumn("_prev_last", F.lag("_last").over(by_day))
+    chunks = chunks.withColumn("_opens", (F.col("_prev_last").isNull() | (
+        F.timestamp_diff("SECOND", F.col("_prev_last"), F.col("_first")) > gap)).cast("int"))
+    chunks = chunks.withColumn("_before", F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(
+        by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    joined = _join_null_safe_keys(rows, chunks.select(*chunk_key, "_opens", "_before"), chunk_key)
+    start = F.when(F.col("_pos") == 1, F.col("_opens") == 1).otherwise(F.coalesce(F.col("_gap"), F.lit(False)))
+    joined = joined.withColumn("_start", start.cast("int"))
+    joined = joined.withColumn("_s", F.col("_before") + F.sum("_start").over(
+        in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    return joined.groupBy(*SHIFT_KEY, "_s").agg(
         F.min("receipt_date_time").alias("session_start"), F.max("receipt_date_time").alias("session_end"),
         F.count("*").alias("receipts")).drop("_s")
 
 
+def _join_null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL; the right side's key columns are dropped."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond).drop(*[f"_r_{k}" for k in keys])
+
+
 def operator_shift_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return operator_shift_sessions_df(*_tables(spark, folder, "header"))
 
