@@ -191,10 +191,10 @@ def staging_rows(parsed: DataFrame, profile: str = "compat", start: int = 0) ->
     once for the per-file counts and once for the rows.
     """
     files = shred.file_rows(parsed).where(F.col("status") == "ok").select("path", "item_rows")
-    offsets = file_offsets(files, key="path", order=[shred.file_name("path"), "path"],
-                           count="item_rows", start=start)
+    offsets, n_files = file_offsets(files, key="path", order=[shred.file_name("path"), "path"],
+                                    count="item_rows", start=start)
     text = shred.staging_text(shred.receipt_rows(parsed), profile)
-    numbered = number_rows(text, offsets, key="path", local="file_row", id_col="header_id")
+    numbered = number_rows(text, offsets, key="path", local="file_row", id_col="header_id", n_files=n_files)
     return numbered.select("header_id", *STAGING_TEXT_COLUMNS)
 
 
