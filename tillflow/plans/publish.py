@@ -182,7 +182,7 @@ def receipt_number_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# --- reference SQL --------------------------------------------------------------------------
+# --- the same results in plain SQL ------------------------------------------------------
 # Plain SQL (DuckDB dialect, tables as views under their names) for the tests.
 
 TENANT_PREFIX_SQL = """

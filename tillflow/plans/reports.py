@@ -364,7 +364,7 @@ def operator_directory(spark: SparkSession, folder: str) -> DataFrame:
     return operator_directory_df(*_tables(spark, folder, "header"))
 
 
-# --- reference SQL --------------------------------------------------------------------------
+# --- the same results in plain SQL ------------------------------------------------------
 # The same reports in plain SQL (DuckDB dialect, tables as views under their
 # names), used by the tests as an independent statement of each result.
 
