@@ -13,6 +13,9 @@ from tillflow.sources.tables import read_table
 
 FILE_COLUMNS = ["path", "modified", "size", "content"]
 
+# Columns of Spark's binaryFile source (a file stream needs them stated).
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def files_table(spark: SparkSession, folder: str, name: str = "poslog_files") -> DataFrame:
     """Files kept as rows of a table with columns path, modified, size and content."""
@@ -45,3 +48,24 @@ def file_md5(files: DataFrame) -> DataFrame:
         F.substring_index("path", "/", -1).alias("file_name"),
         F.md5(F.coalesce(F.col("content"), F.lit(b"").cast("binary"))).alias("md5"),
     )
+
+
+def drop_folder_stream(spark: SparkSession, location: str, glob: str | None = "*.xml",
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files of a folder as a stream of (path, modified, size, content).
+
+    Each file is delivered once; the stream's checkpoint remembers which files
+    were seen, so a restarted load picks up only files that arrived since.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    df = reader.load(location)
+    return df.select(
+        F.col("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
+        F.col("length").alias("size"),
+        F.col("content"),
+    )
