@@ -34,6 +34,11 @@ def canonical_headers(header: DataFrame, columns: list[str] | None = None) -> Da
     return header.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def _rows_of_lowest_id(rows: DataFrame) -> DataFrame:
+    lowest = rows.groupBy(*RECEIPT_KEY).agg(F.min("header_id").alias("_min"))
+    return rows.join(lowest, RECEIPT_KEY).where(F.col("header_id") == F.col("_min")).drop("_min")
+
+
 def lowest_id_rows(rows: DataFrame) -> DataFrame:
     """Rows carrying the lowest header_id among the rows of their receipt, identical rows once.
 
@@ -41,9 +46,7 @@ def lowest_id_rows(rows: DataFrame) -> DataFrame:
     receipt repeated many times is not gathered into one task; AQE splits a
     skewed join partition.
     """
-    lowest = rows.groupBy(*RECEIPT_KEY).agg(F.min("header_id").alias("_min"))
-    kept = rows.join(lowest, RECEIPT_KEY).where(F.col("header_id") == F.col("_min")).drop("_min")
-    return kept.distinct()
+    return _rows_of_lowest_id(rows).distinct()
 
 
 def canonical_positions(positions: DataFrame) -> DataFrame:
@@ -51,11 +54,13 @@ def canonical_positions(positions: DataFrame) -> DataFrame:
 
     Where differing rows share that key, the first by the other columns in
     table order (ascending, NULL first) is kept, so the choice is repeatable.
+    That is the minimum of a struct of those columns, one aggregation that
+    Spark combines map-side and that also collapses identical rows.
     """
-    rows = lowest_id_rows(positions)
     key = [*RECEIPT_KEY, "lineitem_linenum"]
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in rows.columns if c not in key])
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    others = [c for c in positions.columns if c not in key]
+    picked = _rows_of_lowest_id(positions).groupBy(*key).agg(F.min(F.struct(*others)).alias("_p"))
+    return picked.select(*key, *[F.col("_p")[c].alias(c) for c in others]).select(*positions.columns)
 
 
 def rows_of_headers(rows: DataFrame, headers: DataFrame) -> DataFrame:

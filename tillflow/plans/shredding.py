@@ -13,7 +13,7 @@ from tillflow.functions.convert import convert
 from tillflow.operators import shred
 from tillflow.operators.ids import file_offsets, number_rows
 from tillflow.operators.shred import NRF_NS, STAGING_TEXT_COLUMNS, TRANSACTION_COLUMNS
-from tillflow.session import new_schema_dir, new_work_dir, remove_dir
+from tillflow.session import new_schema_dir, new_work_dir, prepare, remove_dir
 from tillflow.sources.files import file_md5 as _file_md5
 from tillflow.sources.files import files_table
 
@@ -38,6 +38,7 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """One parse of every file: file rows and receipt rows (see :mod:`tillflow.operators.xml_split`)."""
+    prepare(files.sparkSession)
     return shred.split_receipt_files(spread_files(files.select("path", "modified", "content")))
 
 

@@ -33,15 +33,22 @@ def build_session(master: str = "local[*]", app_name: str = "tillflow",
     return builder.getOrCreate()
 
 
-# Settings a job sets on the session it is given when they are not set already.
+# Settings a job sets on the session it is given.
 JOB_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
+# Settings a job lowers only while they still hold Spark's default: whole files
+# travel to the parser in Arrow batches of this many rows, and the default of
+# 10,000 files per batch could hold gigabytes.
+JOB_DEFAULTS = {"spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "256")}
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply :data:`JOB_CONF` to a session; returns it."""
+    """Apply :data:`JOB_CONF` and :data:`JOB_DEFAULTS` to a session; returns it."""
     for key, value in JOB_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    for key, (default, value) in JOB_DEFAULTS.items():
+        if spark.conf.get(key, default) == default:
+            spark.conf.set(key, value)
     return spark
 
 
