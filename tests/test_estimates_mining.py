@@ -81,3 +81,14 @@ def test_frequent_item_sets_and_rules_brute_force(spark):
                 assert abs(r["lift"] - conf / (want[(y,)] / len(baskets))) < 1e-9
                 assert abs(r["support"] - f / len(baskets)) < 1e-9
     assert not rules
+
+
+def test_distinct_items_within_five_percent(spark, medium):
+    positions = read_table(spark, medium, "receipt_positions")
+    est = {(r["store_id"], r["month"]): r["distinct_items"]
+           for r in estimates.distinct_items_per_store_month_approx_df(positions).collect()}
+    exact = positions.where(F.col("item_id").isNotNull() & F.col("receipt_date").isNotNull()).groupBy(
+        "store_id", F.trunc("receipt_date", "month").alias("month")).agg(F.countDistinct("item_id").alias("n"))
+    want = {(r["store_id"], r["month"]): r["n"] for r in exact.collect()}
+    assert est.keys() == want.keys()
+    assert all(abs(est[k] - n) <= 0.05 * n for k, n in want.items())
