@@ -79,3 +79,52 @@ def test_return_model_beats_chance_on_held_out_receipts(spark):
     wins = sum((p > n) + 0.5 * (p == n) for p in pos_scores for n in neg_scores)
     auc = wins / (len(pos_scores) * len(neg_scores))
     assert auc > 0.8
+
+
+def _headers(spark, rows):
+    return spark.createDataFrame(rows, "header_id int, md5 string, xml_linenum int, store_id int, "
+                                       "operator_id string, grand_total decimal(31,2), "
+                                       "receipt_date_time timestamp_ntz")
+
+
+def _tenders(spark, rows):
+    return spark.createDataFrame(rows, "header_id int, md5 string, xml_linenum int, tender_type string, "
+                                       "tender_amount double")
+
+
+def test_anomaly_scores_by_hand(spark):
+    from decimal import Decimal
+
+    t = dt.datetime(2024, 1, 1, 9)
+    # Made-up receipts of one store and operator: three paid in cash, one by voucher and overpaid.
+    heads = [(i, f"m{i}", 1, 1, "07", Decimal(str(v)), t) for i, v in enumerate([10, 10, 10, 10], start=1)]
+    pays = [(1, "m1", 1, "Cash", 10.0), (2, "m2", 1, "Cash", 10.0), (3, "m3", 1, "Cash", 10.0),
+            (4, "m4", 1, "Voucher", 30.0)]
+    got = {r["md5"]: r for r in models.tender_anomaly_scores_df(_headers(spark, heads), _tenders(spark, pays)).collect()}
+    paid = [10.0, 10.0, 10.0, 30.0]
+    mean = sum(paid) / 4
+    std = (sum((p - mean) ** 2 for p in paid) / 4) ** 0.5
+    assert abs(got["m4"]["z_store"] - (30.0 - mean) / std) < 1e-9
+    assert abs(got["m4"]["z_operator"] - got["m4"]["z_store"]) < 1e-9
+    assert abs(got["m4"]["type_rarity"] - 0.75) < 1e-9 and abs(got["m1"]["type_rarity"] - 0.25) < 1e-9
+    assert abs(got["m4"]["mismatch"] - 2.0) < 1e-9 and got["m1"]["mismatch"] == 0.0
+    assert max(got.values(), key=lambda r: r["score"])["md5"] == "m4"
+
+
+def test_store_clusters_separate_distinct_profiles(spark):
+    from decimal import Decimal
+
+    heads, pays, n = [], [], 0
+    # Made-up stores: 1-4 sell small cash baskets in the morning, 5-8 large card baskets in the evening.
+    for store in range(1, 9):
+        small = store <= 4
+        for k in range(30):
+            n += 1
+            value = (5 + k % 3) if small else (200 + k % 7)
+            hour = 8 if small else 19
+            heads.append((n, f"m{n}", 1, store, "01", Decimal(value), dt.datetime(2024, 1, 1 + k % 20, hour)))
+            pays.append((n, f"m{n}", 1, "Cash" if small else "Card", float(value)))
+    out = models.store_clusters_df(_headers(spark, heads), _tenders(spark, pays), k=2)
+    segment = {r["store_id"]: r["segment"] for r in out.collect()}
+    assert len({segment[s] for s in range(1, 5)}) == 1 and len({segment[s] for s in range(5, 9)}) == 1
+    assert segment[1] != segment[5]
