@@ -64,6 +64,16 @@ def test_price_history_matches_single_window(spark, request, folder_name):
     assert spark_bag(reports.price_change_history_df(positions)) == spark_bag(_price_history_one_window(positions))
 
 
+@pytest.mark.parametrize("chunk", ["day", "minute"])
+def test_price_history_same_for_any_bucket(spark, odd, chunk):
+    from compare import spark_bag
+    from tillflow.sources.tables import read_table
+
+    positions = read_table(spark, odd, "receipt_positions")
+    assert spark_bag(reports.price_change_history_df(positions, chunk=chunk)) == \
+        spark_bag(_price_history_one_window(positions))
+
+
 def test_price_history_runs_across_days(spark):
     import datetime as dt
 
@@ -106,6 +116,16 @@ def test_shift_sessions_match_single_window(spark, request, folder_name):
     assert spark_bag(reports.operator_shift_sessions_df(header)) == spark_bag(_sessions_one_window(header))
 
 
+@pytest.mark.parametrize("chunk", ["day", "minute"])
+def test_shift_sessions_same_for_any_bucket(spark, odd, chunk):
+    from compare import spark_bag
+    from tillflow.sources.tables import read_table
+
+    header = read_table(spark, odd, "receipt_header")
+    assert spark_bag(reports.operator_shift_sessions_df(header, chunk=chunk)) == \
+        spark_bag(_sessions_one_window(header))
+
+
 def test_shift_session_crosses_midnight(spark):
     import datetime as dt
 

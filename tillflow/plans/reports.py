@@ -183,32 +183,35 @@ def price_sales(positions: DataFrame) -> DataFrame:
 PRICE_ORDER = ["receipt_date_time", "header_id", "lineitem_linenum", "md5", "xml_linenum"]
 
 
-def price_change_history_df(positions: DataFrame) -> DataFrame:
+def price_change_history_df(positions: DataFrame, chunk: str = "hour") -> DataFrame:
     """Validity intervals of each item's regular price: one row per run of an unchanged price.
 
     A run starts at an item's first sale and wherever the price differs from the
     sale before it. Sales are ordered per item by time, header id and line. To
     keep an item with a large share of all sales out of a single task, runs are
-    found in two levels: inside each (item, day) chunk with a window, and across
-    chunks from a per-chunk summary (first and last price, number of run starts)
-    that holds one row per item and day. Each run's start, price and sales are
-    then aggregated (combined map-side), and a run ends where the next begins.
+    found in two levels: inside each (item, time bucket) chunk with a window, and
+    across chunks from a per-chunk summary (first and last price, number of run
+    starts) that holds one row per item and bucket. ``chunk`` is the bucket's
+    ``date_trunc`` unit; an hour keeps even a best-selling item's chunks small
+    while the summary stays at most 8,760 rows per item and year. Each run's
+    start, price and sales are then aggregated (combined map-side), and a run
+    ends where the next begins.
     """
-    sales = price_sales(positions).withColumn("_day", F.to_date("receipt_date_time"))
+    sales = price_sales(positions).withColumn("_bucket", F.date_trunc(chunk, "receipt_date_time"))
     order = [F.col(c) for c in PRICE_ORDER]
-    in_chunk = Window.partitionBy("item_id", "_day").orderBy(*order)
+    in_chunk = Window.partitionBy("item_id", "_bucket").orderBy(*order)
     prev = F.lag("price").over(in_chunk)
     rows = sales.withColumns({"_pos": F.row_number().over(in_chunk), "_changed": prev != F.col("price")})
-    chunks = rows.groupBy("item_id", "_day").agg(
+    chunks = rows.groupBy("item_id", "_bucket").agg(
         F.min_by("price", F.struct(*order)).alias("_first"), F.max_by("price", F.struct(*order)).alias("_last"),
         F.count(F.when(F.col("_changed"), F.lit(1))).alias("_inner"))
-    by_day = Window.partitionBy("item_id").orderBy("_day")
-    chunks = chunks.withColumn("_prev_last", F.lag("_last").over(by_day))
+    by_bucket = Window.partitionBy("item_id").orderBy("_bucket")
+    chunks = chunks.withColumn("_prev_last", F.lag("_last").over(by_bucket))
     chunks = chunks.withColumn("_opens", (F.col("_prev_last").isNull() | (F.col("_prev_last") != F.col("_first")))
                                .cast("int"))
     chunks = chunks.withColumn("_before", F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(
-        by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    rows = rows.join(chunks.select("item_id", "_day", "_opens", "_before"), ["item_id", "_day"])
+        by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    rows = rows.join(chunks.select("item_id", "_bucket", "_opens", "_before"), ["item_id", "_bucket"])
     start = F.when(F.col("_pos") == 1, F.col("_opens") == 1).otherwise(F.coalesce(F.col("_changed"), F.lit(False)))
     rows = rows.withColumn("_start", start.cast("int"))
     rows = rows.withColumn("_run", F.col("_before") + F.sum("_start").over(
@@ -297,18 +300,20 @@ def shift_receipts(header: DataFrame) -> DataFrame:
     return heads.where(F.col("receipt_date_time").isNotNull()).select(*SHIFT_KEY, *SHIFT_ORDER)
 
 
-def operator_shift_sessions_df(header: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def operator_shift_sessions_df(header: DataFrame, gap_minutes: int = 30, chunk: str = "hour") -> DataFrame:
     """Operator sessions per till: consecutive receipts no more than ``gap_minutes`` apart.
 
     Sessions are found in two levels so a busy till is not sorted in one task:
-    gaps inside each (till, operator, day) chunk with a window, and gaps across
-    days from a per-chunk summary (first and last time, sessions started inside),
-    one row per till, operator and day. A session crossing midnight continues.
+    gaps inside each (till, operator, time bucket) chunk with a window, and gaps
+    across buckets from a per-chunk summary (first and last time, sessions
+    started inside), one row per till, operator and bucket. ``chunk`` is the
+    bucket's ``date_trunc`` unit. A session crossing a bucket edge, such as
+    midnight, continues.
     """
-    rows = shift_receipts(header).withColumn("_day", F.to_date("receipt_date_time"))
+    rows = shift_receipts(header).withColumn("_bucket", F.date_trunc(chunk, "receipt_date_time"))
     gap = gap_minutes * 60
     order = [F.col(c) for c in SHIFT_ORDER]
-    chunk_key = [*SHIFT_KEY, "_day"]
+    chunk_key = [*SHIFT_KEY, "_bucket"]
     in_chunk = Window.partitionBy(*chunk_key).orderBy(*order)
     prev = F.lag("receipt_date_time").over(in_chunk)
     rows = rows.withColumns({
@@ -318,12 +323,12 @@ def operator_shift_sessions_df(header: DataFrame, gap_minutes: int = 30) -> Data
     chunks = rows.groupBy(*chunk_key).agg(
         F.min("receipt_date_time").alias("_first"), F.max("receipt_date_time").alias("_last"),
         F.count(F.when(F.col("_gap"), F.lit(1))).alias("_inner"))
-    by_day = Window.partitionBy(*SHIFT_KEY).orderBy("_day")
-    chunks = chunks.withColumn("_prev_last", F.lag("_last").over(by_day))
+    by_bucket = Window.partitionBy(*SHIFT_KEY).orderBy("_bucket")
+    chunks = chunks.withColumn("_prev_last", F.lag("_last").over(by_bucket))
     chunks = chunks.withColumn("_opens", (F.col("_prev_last").isNull() | (
         F.timestamp_diff("SECOND", F.col("_prev_last"), F.col("_first")) > gap)).cast("int"))
     chunks = chunks.withColumn("_before", F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(
-        by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     joined = _join_null_safe_keys(rows, chunks.select(*chunk_key, "_opens", "_before"), chunk_key)
     start = F.when(F.col("_pos") == 1, F.col("_opens") == 1).otherwise(F.coalesce(F.col("_gap"), F.lit(False)))
     joined = joined.withColumn("_start", start.cast("int"))
