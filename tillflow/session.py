@@ -11,7 +11,10 @@ from pyspark.sql import SparkSession
 # handling, Arrow batches small enough to hold whole receipt files, and no
 # constraint propagation (the staging projections carry dozens of aliased
 # array expressions, for which inferring constraints takes minutes and adds
-# no useful filter).
+# no useful filter). Streaming state lives in RocksDB with changelog
+# checkpoints: the hourly revenue stream keeps one row per receipt ever seen,
+# more than executor memory holds, and each trigger then uploads only the
+# changed keys. (A checkpoint keeps the store it was started with.)
 RECOMMENDED_CONF = {
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.ansi.enabled": "true",
@@ -20,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
