@@ -27,6 +27,8 @@ CASES = {
     "totals_reconciliation": (reports.totals_reconciliation, reports.TOTALS_RECONCILIATION_SQL),
     "tenant_prefix": (publish.tenant_prefix, publish.TENANT_PREFIX_SQL),
     "receipt_number_collisions": (publish.receipt_number_collisions, publish.RECEIPT_NUMBER_COLLISIONS_SQL),
+    "price_change_history": (reports.price_change_history, reports.PRICE_CHANGE_HISTORY_SQL),
+    "operator_shift_sessions": (reports.operator_shift_sessions, reports.OPERATOR_SHIFT_SESSIONS_SQL),
 }
 
 

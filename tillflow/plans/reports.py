@@ -547,3 +547,36 @@ s AS (SELECT *, CASE WHEN grand_total IS NULL THEN CASE WHEN k > 0 THEN 'no_tota
                      WHEN grand_total <> tender_total THEN 'tender' END AS status FROM r)
 SELECT md5, xml_linenum, header_id, grand_total, line_total, tender_total, status FROM s WHERE status IS NOT NULL
 """
+
+PRICE_CHANGE_HISTORY_SQL = f"""
+WITH {_CANONICAL_POSITIONS_SQL},
+s AS (SELECT item_id, receipt_date_time, header_id, lineitem_linenum, md5, xml_linenum,
+             regular_sales_unit_price AS price
+      FROM p1 WHERE lineitem_kind = 'Sale' AND item_id IS NOT NULL AND receipt_date_time IS NOT NULL
+        AND regular_sales_unit_price IS NOT NULL),
+f AS (SELECT *, CASE WHEN LAG(price) OVER w IS DISTINCT FROM price THEN 1 ELSE 0 END AS starts FROM s
+      WINDOW w AS (PARTITION BY item_id ORDER BY receipt_date_time, header_id, lineitem_linenum, md5, xml_linenum)),
+r AS (SELECT *, SUM(starts) OVER (PARTITION BY item_id ORDER BY receipt_date_time, header_id, lineitem_linenum,
+                                  md5, xml_linenum ROWS UNBOUNDED PRECEDING) AS run FROM f),
+g AS (SELECT item_id, run, MIN(receipt_date_time) AS valid_from, ANY_VALUE(price) AS price, COUNT(*) AS sales
+      FROM r GROUP BY item_id, run)
+SELECT item_id, valid_from, LEAD(valid_from) OVER (PARTITION BY item_id ORDER BY run) AS valid_to, price, sales
+FROM g
+"""
+
+OPERATOR_SHIFT_SESSIONS_SQL = f"""
+WITH {_canonical_headers_sql(["store_id", "workstation_id", "operator_id", "receipt_date_time"])},
+r AS (SELECT store_id, workstation_id, operator_id, receipt_date_time, md5, xml_linenum
+      FROM h WHERE receipt_date_time IS NOT NULL),
+g AS (SELECT *, CASE WHEN LAG(receipt_date_time) OVER w IS NULL
+                       OR date_diff('second', LAG(receipt_date_time) OVER w, receipt_date_time) > 1800
+                     THEN 1 ELSE 0 END AS starts
+      FROM r WINDOW w AS (PARTITION BY store_id, workstation_id, operator_id
+                          ORDER BY receipt_date_time, md5, xml_linenum)),
+s AS (SELECT *, SUM(starts) OVER (PARTITION BY store_id, workstation_id, operator_id
+                                  ORDER BY receipt_date_time, md5, xml_linenum ROWS UNBOUNDED PRECEDING) AS session
+      FROM g)
+SELECT store_id, workstation_id, operator_id, MIN(receipt_date_time) AS session_start,
+       MAX(receipt_date_time) AS session_end, COUNT(*) AS receipts
+FROM s GROUP BY store_id, workstation_id, operator_id, session
+"""
