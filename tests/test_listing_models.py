@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillflow.plans import listing, models
@@ -128,3 +129,12 @@ def test_store_clusters_separate_distinct_profiles(spark):
     segment = {r["store_id"]: r["segment"] for r in out.collect()}
     assert len({segment[s] for s in range(1, 5)}) == 1 and len({segment[s] for s in range(5, 9)}) == 1
     assert segment[1] != segment[5]
+
+
+@pytest.mark.parametrize("folder_name", ["medium", "odd"])
+def test_snapshot_diff_matches_sql(spark, request, folder_name):
+    from compare import assert_same, duckdb_rows
+
+    folder = request.getfixturevalue(folder_name)
+    assert_same(listing.listing_snapshot_diff(spark, folder),
+                duckdb_rows(folder, listing.LISTING_SNAPSHOT_DIFF_SQL, ["dir_listing"]))

@@ -27,6 +27,14 @@ def fact(facts: Column, name: str) -> Column:
     return F.get(F.filter(fact_pairs(facts), lambda x: x["k"] == name.lower()), 0)["v"]
 
 
+def fact_sql(name: str, facts: str = "facts") -> str:
+    """The same fact lookup as :func:`fact` as DuckDB SQL text, for reference queries."""
+    parts = f"list_filter(string_split({facts}, ';'), lambda p: p <> '')"
+    pairs = (f"list_transform({parts}, lambda p: {{'k': lower(split_part(p, '=', 1)), "
+             f"'v': CASE WHEN strpos(p, '=') > 0 THEN substr(p, strpos(p, '=') + 1) END}})")
+    return f"list_filter({pairs}, lambda x: x.k = '{name.lower()}')[1].v"
+
+
 def is_file(facts: Column) -> Column:
     return F.lower(fact(facts, "type")) == "file"
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.facts import (
-    NAMES_ONLY_SIZE, NAMES_ONLY_TIME, fact, is_file, modify_time, size_fact)
+    NAMES_ONLY_SIZE, NAMES_ONLY_TIME, fact, fact_sql, is_file, modify_time, size_fact)
 from tillflow.operators.ids import sequential_ids
 from tillflow.session import new_schema_dir
 from tillflow.sources.tables import read_table
@@ -112,6 +112,23 @@ def listing_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return listing_snapshot_diff_df(_listing(spark, folder))
 
 
+# The same change feed in plain SQL (DuckDB dialect, the listing table as a view).
+LISTING_SNAPSHOT_DIFF_SQL = f"""
+WITH l AS (SELECT DISTINCT dir, listed_at FROM dir_listing WHERE facts IS NOT NULL),
+n AS (SELECT dir, listed_at, LEAD(listed_at) OVER (PARTITION BY dir ORDER BY listed_at) AS next_at FROM l),
+f AS (SELECT dir, listed_at, entry AS file_name, {fact_sql("size")} AS size, {fact_sql("modify")} AS modify
+      FROM (SELECT DISTINCT * FROM dir_listing WHERE facts IS NOT NULL)
+      WHERE lower({fact_sql("type")}) = 'file'),
+p AS (SELECT f.dir, n.next_at AS listed_at, f.file_name, f.size, f.modify
+      FROM f JOIN n ON f.dir = n.dir AND f.listed_at = n.listed_at WHERE n.next_at IS NOT NULL)
+SELECT COALESCE(c.dir, p.dir) AS dir, COALESCE(c.listed_at, p.listed_at) AS listed_at,
+       COALESCE(c.file_name, p.file_name) AS file_name,
+       CASE WHEN p.dir IS NULL THEN 'added' WHEN c.dir IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM f c FULL OUTER JOIN p ON c.dir = p.dir AND c.listed_at = p.listed_at AND c.file_name = p.file_name
+WHERE p.dir IS NULL OR c.dir IS NULL OR c.size IS DISTINCT FROM p.size OR c.modify IS DISTINCT FROM p.modify
+"""
+
+
 def latest_files(listing: DataFrame) -> DataFrame:
     """(dir, file_name, last_changed, file_size) of the files in each folder's latest listing."""
     rows = unique_rows(latest_listing(listing).where(is_file(F.col("facts"))))
