@@ -26,6 +26,7 @@ CASES = {
     "operator_directory": (reports.operator_directory, reports.OPERATOR_DIRECTORY_SQL),
     "totals_reconciliation": (reports.totals_reconciliation, reports.TOTALS_RECONCILIATION_SQL),
     "tenant_prefix": (publish.tenant_prefix, publish.TENANT_PREFIX_SQL),
+    "empty_to_null": (publish.empty_to_null, publish.EMPTY_TO_NULL_SQL),
     "receipt_number_collisions": (publish.receipt_number_collisions, publish.RECEIPT_NUMBER_COLLISIONS_SQL),
     "price_change_history": (reports.price_change_history, reports.PRICE_CHANGE_HISTORY_SQL),
     "operator_shift_sessions": (reports.operator_shift_sessions, reports.OPERATOR_SHIFT_SESSIONS_SQL),

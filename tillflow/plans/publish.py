@@ -185,6 +185,9 @@ def receipt_number_collisions(spark: SparkSession, folder: str) -> DataFrame:
 # --- the same results in plain SQL ------------------------------------------------------
 # Plain SQL (DuckDB dialect, tables as views under their names) for the tests.
 
+EMPTY_TO_NULL_SQL = "SELECT header_id, " + ", ".join(
+    f"NULLIF({c}, '') AS {c}" for c in stg.STAGING_COLUMNS if c != "header_id") + " FROM receipt_staging"
+
 TENANT_PREFIX_SQL = """
 SELECT header_id, retail_store_id,
        CASE WHEN retail_store_id IS NULL OR retail_store_id = '' THEN NULL
