@@ -99,3 +99,11 @@ def test_ledger_merge_rules(spark):
         "b.xml": (-1, dt.datetime(2020, 1, 1, 20), None),
         "gone.xml": (8, dt.datetime(2024, 2, 2), dt.datetime(2024, 2, 3)),
     }
+
+
+def test_ledger_merge_matches_sql(spark, medium, odd):
+    from compare import assert_same, duckdb_rows
+
+    for folder in (medium, odd):
+        assert_same(listing.ledger_merge(spark, folder),
+                    duckdb_rows(folder, listing.LEDGER_MERGE_SQL, ["dir_listing", "load_ledger"]))

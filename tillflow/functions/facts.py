@@ -35,6 +35,13 @@ def fact_sql(name: str, facts: str = "facts") -> str:
     return f"list_filter({pairs}, lambda x: x.k = '{name.lower()}')[1].v"
 
 
+def modify_time_sql(facts: str = "facts") -> str:
+    """:func:`modify_time` (fractions dropped) as DuckDB SQL text, for reference queries."""
+    v = fact_sql("modify", facts)
+    return (f"CASE WHEN regexp_matches({v}, '^[0-9]{{14}}(\\.[0-9]+)?$') "
+            f"THEN try_strptime(substr({v}, 1, 14), '%Y%m%d%H%M%S') END")
+
+
 def is_file(facts: Column) -> Column:
     return F.lower(fact(facts, "type")) == "file"
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.facts import (
-    NAMES_ONLY_SIZE, NAMES_ONLY_TIME, fact, fact_sql, is_file, modify_time, size_fact)
+    NAMES_ONLY_SIZE, NAMES_ONLY_TIME, fact, fact_sql, is_file, modify_time, modify_time_sql, size_fact)
 from tillflow.operators.ids import sequential_ids
 from tillflow.session import new_schema_dir
 from tillflow.sources.tables import read_table
@@ -217,6 +217,32 @@ def ledger_merge(spark: SparkSession, folder: str, target_dir: str | None = None
     return spark.read.parquet(out)
 
 
+# The same merge in plain SQL (DuckDB dialect, tables as views under their names).
+LEDGER_MERGE_SQL = f"""
+WITH lt AS (SELECT dir, MAX(listed_at) AS m FROM dir_listing GROUP BY dir),
+l AS (SELECT DISTINCT d.* FROM dir_listing d JOIN lt ON d.dir = lt.dir AND d.listed_at = lt.m),
+fl AS (SELECT entry AS file_name,
+              CASE WHEN facts IS NULL THEN {NAMES_ONLY_SIZE}
+                   ELSE TRY_CAST({fact_sql("size")} AS BIGINT) END AS file_size,
+              CASE WHEN facts IS NULL THEN TIMESTAMP '{NAMES_ONLY_TIME}'
+                   ELSE {modify_time_sql()} END AS last_changed
+       FROM l WHERE (facts IS NULL OR lower({fact_sql("type")}) = 'file') AND suffix(entry, '.xml')),
+listed AS (SELECT file_name, file_size, last_changed FROM fl
+           QUALIFY ROW_NUMBER() OVER (PARTITION BY file_name
+                                      ORDER BY file_size DESC NULLS LAST, last_changed DESC NULLS LAST) = 1),
+ld AS (SELECT file_name, file_size, last_changed, MAX(loaded) AS loaded FROM load_ledger
+       GROUP BY file_name, file_size, last_changed),
+last AS (SELECT file_name, file_size, last_changed, loaded FROM load_ledger
+         QUALIFY ROW_NUMBER() OVER (PARTITION BY file_name ORDER BY id DESC) = 1)
+SELECT x.file_name, x.file_size, x.last_changed, ld.loaded
+FROM listed x LEFT JOIN ld ON x.file_name = ld.file_name AND x.file_size = ld.file_size
+                           AND x.last_changed = ld.last_changed
+UNION ALL
+SELECT file_name, file_size, last_changed, loaded FROM last
+WHERE file_name NOT IN (SELECT file_name FROM listed)
+"""
+
+
 def list_files_view(spark: SparkSession, listing: DataFrame, function_name: str = "latest_listed_files",
                     view_name: str = "tillflow_dir_listing") -> str:
     """Register a SQL table function ``function_name(dir)`` over ``listing``; returns its name.
