@@ -107,3 +107,13 @@ def test_ledger_merge_matches_sql(spark, medium, odd):
     for folder in (medium, odd):
         assert_same(listing.ledger_merge(spark, folder),
                     duckdb_rows(folder, listing.LEDGER_MERGE_SQL, ["dir_listing", "load_ledger"]))
+
+
+def test_manifests_match_sql(spark, medium, odd):
+    from compare import assert_same, duckdb_rows
+
+    for folder in (medium, odd):
+        assert_same(listing.file_manifest(spark, folder),
+                    duckdb_rows(folder, listing.FILE_MANIFEST_SQL, ["dir_listing"]))
+        assert_same(listing.file_manifest_names_only(spark, folder),
+                    duckdb_rows(folder, listing.FILE_MANIFEST_NAMES_ONLY_SQL, ["dir_listing"]))

@@ -112,6 +112,20 @@ def listing_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return listing_snapshot_diff_df(_listing(spark, folder))
 
 
+# The manifests in plain SQL (DuckDB dialect, the listing table as a view).
+FILE_MANIFEST_SQL = f"""
+SELECT listed_at, dir, entry AS file_name, {modify_time_sql()} AS last_changed,
+       TRY_CAST({fact_sql("size")} AS BIGINT) AS file_size
+FROM (SELECT DISTINCT * FROM dir_listing WHERE facts IS NOT NULL)
+WHERE lower({fact_sql("type")}) = 'file'
+"""
+
+FILE_MANIFEST_NAMES_ONLY_SQL = f"""
+SELECT DISTINCT listed_at, dir, entry AS file_name, TIMESTAMP '{NAMES_ONLY_TIME}' AS last_changed,
+       CAST({NAMES_ONLY_SIZE} AS BIGINT) AS file_size
+FROM dir_listing WHERE entry NOT IN ('.', '..')
+"""
+
 # The same change feed in plain SQL (DuckDB dialect, the listing table as a view).
 LISTING_SNAPSHOT_DIFF_SQL = f"""
 WITH l AS (SELECT DISTINCT dir, listed_at FROM dir_listing WHERE facts IS NOT NULL),
