@@ -109,7 +109,7 @@ def test_ledger_merge_matches_sql(spark, medium, odd):
                     duckdb_rows(folder, listing.LEDGER_MERGE_SQL, ["dir_listing", "load_ledger"]))
 
 
-def test_manifests_match_sql(spark, medium, odd):
+def test_manifests_and_facts_match_sql(spark, medium, odd):
     from compare import assert_same, duckdb_rows
 
     for folder in (medium, odd):
@@ -117,3 +117,5 @@ def test_manifests_match_sql(spark, medium, odd):
                     duckdb_rows(folder, listing.FILE_MANIFEST_SQL, ["dir_listing"]))
         assert_same(listing.file_manifest_names_only(spark, folder),
                     duckdb_rows(folder, listing.FILE_MANIFEST_NAMES_ONLY_SQL, ["dir_listing"]))
+        assert_same(listing.parse_listing_facts(spark, folder),
+                    duckdb_rows(folder, listing.PARSE_LISTING_FACTS_SQL, ["dir_listing"]))

@@ -35,11 +35,14 @@ def fact_sql(name: str, facts: str = "facts") -> str:
     return f"list_filter({pairs}, lambda x: x.k = '{name.lower()}')[1].v"
 
 
-def modify_time_sql(facts: str = "facts") -> str:
-    """:func:`modify_time` (fractions dropped) as DuckDB SQL text, for reference queries."""
+def modify_time_sql(facts: str = "facts", keep_fraction: bool = False) -> str:
+    """:func:`modify_time` as DuckDB SQL text, for reference queries."""
     v = fact_sql("modify", facts)
-    return (f"CASE WHEN regexp_matches({v}, '^[0-9]{{14}}(\\.[0-9]+)?$') "
-            f"THEN try_strptime(substr({v}, 1, 14), '%Y%m%d%H%M%S') END")
+    stamp = f"try_strptime(substr({v}, 1, 14), '%Y%m%d%H%M%S')"
+    if keep_fraction:
+        micros = f"rpad(substr(regexp_extract({v}, '\\.([0-9]+)$', 1), 1, 6), 6, '0')"
+        stamp = f"{stamp} + to_microseconds(CAST({micros} AS BIGINT))"
+    return f"CASE WHEN regexp_matches({v}, '^[0-9]{{14}}(\\.[0-9]+)?$') THEN {stamp} END"
 
 
 def is_file(facts: Column) -> Column:

@@ -112,6 +112,14 @@ def listing_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return listing_snapshot_diff_df(_listing(spark, folder))
 
 
+# Typed facts in plain SQL (DuckDB dialect, the listing table as a view).
+PARSE_LISTING_FACTS_SQL = f"""
+SELECT listed_at, dir, entry, lower({fact_sql("type")}) AS entry_type,
+       {modify_time_sql(keep_fraction=True)} AS modify_time,
+       TRY_CAST({fact_sql("size")} AS BIGINT) AS size, {fact_sql("perm")} AS perm
+FROM (SELECT DISTINCT * FROM dir_listing WHERE facts IS NOT NULL)
+"""
+
 # The manifests in plain SQL (DuckDB dialect, the listing table as a view).
 FILE_MANIFEST_SQL = f"""
 SELECT listed_at, dir, entry AS file_name, {modify_time_sql()} AS last_changed,
