@@ -27,6 +27,7 @@ CASES = {
     "totals_reconciliation": (reports.totals_reconciliation, reports.TOTALS_RECONCILIATION_SQL),
     "tenant_prefix": (publish.tenant_prefix, publish.TENANT_PREFIX_SQL),
     "empty_to_null": (publish.empty_to_null, publish.EMPTY_TO_NULL_SQL),
+    "staging_typed_fields": (publish.staging_typed_fields, publish.STAGING_TYPED_FIELDS_SQL),
     "receipt_number_collisions": (publish.receipt_number_collisions, publish.RECEIPT_NUMBER_COLLISIONS_SQL),
     "price_change_history": (reports.price_change_history, reports.PRICE_CHANGE_HISTORY_SQL),
     "operator_shift_sessions": (reports.operator_shift_sessions, reports.OPERATOR_SHIFT_SESSIONS_SQL),
@@ -139,3 +140,27 @@ def test_shift_session_crosses_midnight(spark):
                                          "workstation_id int, operator_id string, receipt_date_time timestamp_ntz")
     got = sorted(tuple(r) for r in reports.operator_shift_sessions_df(header).collect())
     assert got == [(7, 2, "0042", times[0], times[1], 2), (7, 2, "0042", times[2], times[2], 1)]
+
+
+def test_typed_fields_edge_values_match_sql(spark, tmp_path):
+    from compare import assert_same, duckdb_rows
+    from tillflow.operators.staging import STAGING_COLUMNS
+
+    # Made-up staging values at the edges of each conversion rule.
+    cases = [
+        {"retail_store_id": "007", "bon_id": "+12", "grand_total": "1.005", "quantity": ".5",
+         "receipt_date": "2024-02-29", "receipt_date_time": "2024-02-29T23:59:59"},
+        {"retail_store_id": "-3", "bon_id": "12345678901", "grand_total": "-2.345", "quantity": "5.",
+         "receipt_date": "2023-02-29", "receipt_date_time": "2024-01-01T24:00:00"},
+        {"retail_store_id": " 7", "bon_id": "1.0", "grand_total": "1e3", "quantity": "9" * 400,
+         "receipt_date": "2024-1-01", "receipt_date_time": "2024-01-01T10:00:00.5"},
+        {"workstation_id": "123456", "tx_linenum": "0000000000001", "transaction_tax": ".", "item_count": "10.",
+         "lineitem_linenum": "9223372036854775807", "receipt_date_time": "2024-01-01 10:00:00"},
+        {"workstation_id": "99999", "lineitem_linenum": "9223372036854775808", "tender_amount": "-0",
+         "discount_amount": "", "transaction_count": "0.995", "receipt_date_time": "2024-01-01T10:00:00+01:00"},
+    ]
+    rows = [tuple(i + 1 if c == "header_id" else case.get(c) for c in STAGING_COLUMNS) for i, case in enumerate(cases)]
+    schema = ", ".join(f"{c} {'bigint' if c == 'header_id' else 'string'}" for c in STAGING_COLUMNS)
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "receipt_staging.parquet"))
+    assert_same(publish.staging_typed_fields(spark, str(tmp_path)),
+                duckdb_rows(str(tmp_path), publish.STAGING_TYPED_FIELDS_SQL, ["receipt_staging"]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.convert import CONVERSIONS
 from tillflow.operators import staging as stg
 from tillflow.operators import targets
 from tillflow.session import new_schema_dir, new_work_dir, remove_dir
@@ -188,6 +189,31 @@ def receipt_number_collisions(spark: SparkSession, folder: str) -> DataFrame:
 EMPTY_TO_NULL_SQL = "SELECT header_id, " + ", ".join(
     f"NULLIF({c}, '') AS {c}" for c in stg.STAGING_COLUMNS if c != "header_id") + " FROM receipt_staging"
 
+_SQL_SHAPES = {
+    "int": r"^[+-]?[0-9]+$",
+    "amount": r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$",
+    "double": r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$",
+    "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "time": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$",
+}
+
+
+def _typed_sql(column: str, kind: str, spark_type: str) -> str:
+    """One staging column converted as in the typed view, as DuckDB SQL text."""
+    value = f"NULLIF({column}, '')"
+    if kind == "time":
+        cast = f"try_strptime({value}, '%Y-%m-%dT%H:%M:%S')"
+    elif kind == "double":
+        cast = f"CASE WHEN isfinite(TRY_CAST({value} AS DOUBLE)) THEN TRY_CAST({value} AS DOUBLE) END"
+    else:
+        cast = f"TRY_CAST({value} AS {spark_type.upper()})"
+    return f"CASE WHEN regexp_matches({value}, '{_SQL_SHAPES[kind]}') THEN {cast} END"
+
+
+STAGING_TYPED_FIELDS_SQL = "SELECT header_id, " + ", ".join(
+    f"{_typed_sql(src, kind, spark_type)} AS {dst}" for src, (dst, kind, spark_type) in CONVERSIONS.items()
+) + " FROM receipt_staging"
+
 TENANT_PREFIX_SQL = """
 SELECT header_id, retail_store_id,
        CASE WHEN retail_store_id IS NULL OR retail_store_id = '' THEN NULL
