@@ -28,6 +28,7 @@ CASES = {
     "tenant_prefix": (publish.tenant_prefix, publish.TENANT_PREFIX_SQL),
     "empty_to_null": (publish.empty_to_null, publish.EMPTY_TO_NULL_SQL),
     "staging_typed_fields": (publish.staging_typed_fields, publish.STAGING_TYPED_FIELDS_SQL),
+    "staging_quarantine": (publish.staging_quarantine, publish.STAGING_QUARANTINE_SQL),
     "receipt_number_collisions": (publish.receipt_number_collisions, publish.RECEIPT_NUMBER_COLLISIONS_SQL),
     "price_change_history": (reports.price_change_history, reports.PRICE_CHANGE_HISTORY_SQL),
     "operator_shift_sessions": (reports.operator_shift_sessions, reports.OPERATOR_SHIFT_SESSIONS_SQL),
@@ -164,3 +165,5 @@ def test_typed_fields_edge_values_match_sql(spark, tmp_path):
     spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "receipt_staging.parquet"))
     assert_same(publish.staging_typed_fields(spark, str(tmp_path)),
                 duckdb_rows(str(tmp_path), publish.STAGING_TYPED_FIELDS_SQL, ["receipt_staging"]))
+    assert_same(publish.staging_quarantine(spark, str(tmp_path)),
+                duckdb_rows(str(tmp_path), publish.STAGING_QUARANTINE_SQL, ["receipt_staging"]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.convert import CONVERSIONS
+from tillflow.functions.convert import CONVERSIONS, TEXT_LIMITS
 from tillflow.operators import staging as stg
 from tillflow.operators import targets
 from tillflow.session import new_schema_dir, new_work_dir, remove_dir
@@ -198,16 +198,47 @@ _SQL_SHAPES = {
 }
 
 
+def _cast_sql(value: str, kind: str, spark_type: str) -> str:
+    """The cast of a well-shaped value (NULL where it does not fit), as DuckDB SQL text."""
+    if kind == "time":
+        return f"try_strptime({value}, '%Y-%m-%dT%H:%M:%S')"
+    if kind == "double":
+        return f"CASE WHEN isfinite(TRY_CAST({value} AS DOUBLE)) THEN TRY_CAST({value} AS DOUBLE) END"
+    return f"TRY_CAST({value} AS {spark_type.upper()})"
+
+
 def _typed_sql(column: str, kind: str, spark_type: str) -> str:
     """One staging column converted as in the typed view, as DuckDB SQL text."""
     value = f"NULLIF({column}, '')"
-    if kind == "time":
-        cast = f"try_strptime({value}, '%Y-%m-%dT%H:%M:%S')"
-    elif kind == "double":
-        cast = f"CASE WHEN isfinite(TRY_CAST({value} AS DOUBLE)) THEN TRY_CAST({value} AS DOUBLE) END"
-    else:
-        cast = f"TRY_CAST({value} AS {spark_type.upper()})"
-    return f"CASE WHEN regexp_matches({value}, '{_SQL_SHAPES[kind]}') THEN {cast} END"
+    return f"CASE WHEN regexp_matches({value}, '{_SQL_SHAPES[kind]}') THEN {_cast_sql(value, kind, spark_type)} END"
+
+
+# Reasons for a value of the wrong shape and for one that does not fit its type.
+_SQL_REASONS = {"int": ("not_a_number", "out_of_range"), "amount": ("not_a_number", "out_of_range"),
+                "double": ("not_a_number", "out_of_range"), "date": ("not_a_date", "not_a_date"),
+                "time": ("not_a_time", "not_a_time")}
+
+
+def _failures_sql(column: str) -> list[str]:
+    """SELECTs of the failures of one staging column: header_id, column_name, reason, value."""
+    value = f"NULLIF({column}, '')"
+    out = []
+    if column in CONVERSIONS:
+        _, kind, spark_type = CONVERSIONS[column]
+        shaped = f"regexp_matches({value}, '{_SQL_SHAPES[kind]}')"
+        bad_shape, bad_value = _SQL_REASONS[kind]
+        out.append(f"SELECT header_id, '{column}' AS column_name, "
+                   f"CASE WHEN NOT {shaped} THEN '{bad_shape}' ELSE '{bad_value}' END AS reason, {value} AS value "
+                   f"FROM receipt_staging WHERE {value} IS NOT NULL "
+                   f"AND (NOT {shaped} OR {_cast_sql(value, kind, spark_type)} IS NULL)")
+    if column in TEXT_LIMITS:
+        out.append(f"SELECT header_id, '{column}' AS column_name, 'too_long' AS reason, {value} AS value "
+                   f"FROM receipt_staging WHERE length({value}) > {TEXT_LIMITS[column]}")
+    return out
+
+
+STAGING_QUARANTINE_SQL = "\nUNION ALL\n".join(
+    q for c in stg.STAGING_COLUMNS if c != "header_id" for q in _failures_sql(c))
 
 
 STAGING_TYPED_FIELDS_SQL = "SELECT header_id, " + ", ".join(
