@@ -29,6 +29,11 @@ CASES = {
     "empty_to_null": (publish.empty_to_null, publish.EMPTY_TO_NULL_SQL),
     "staging_typed_fields": (publish.staging_typed_fields, publish.STAGING_TYPED_FIELDS_SQL),
     "staging_quarantine": (publish.staging_quarantine, publish.STAGING_QUARANTINE_SQL),
+    "header_load_compat": (publish.header_load_compat, publish.HEADER_LOAD_COMPAT_SQL),
+    "header_load_corrected": (publish.header_load_corrected, publish.HEADER_LOAD_CORRECTED_SQL),
+    "positions_load_compat": (publish.positions_load_compat, publish.POSITIONS_LOAD_COMPAT_SQL),
+    "tender_load_compat": (publish.tender_load_compat, publish.TENDER_LOAD_COMPAT_SQL),
+    "tender_load_corrected": (publish.tender_load_corrected, publish.TENDER_LOAD_CORRECTED_SQL),
     "receipt_number_collisions": (publish.receipt_number_collisions, publish.RECEIPT_NUMBER_COLLISIONS_SQL),
     "price_change_history": (reports.price_change_history, reports.PRICE_CHANGE_HISTORY_SQL),
     "operator_shift_sessions": (reports.operator_shift_sessions, reports.OPERATOR_SHIFT_SESSIONS_SQL),
@@ -167,3 +172,6 @@ def test_typed_fields_edge_values_match_sql(spark, tmp_path):
                 duckdb_rows(str(tmp_path), publish.STAGING_TYPED_FIELDS_SQL, ["receipt_staging"]))
     assert_same(publish.staging_quarantine(spark, str(tmp_path)),
                 duckdb_rows(str(tmp_path), publish.STAGING_QUARANTINE_SQL, ["receipt_staging"]))
+    for job, sql in [(publish.header_load_corrected, publish.HEADER_LOAD_CORRECTED_SQL),
+                     (publish.tender_load_corrected, publish.TENDER_LOAD_CORRECTED_SQL)]:
+        assert_same(job(spark, str(tmp_path)), duckdb_rows(str(tmp_path), sql, ["receipt_staging"]))

@@ -219,24 +219,89 @@ _SQL_REASONS = {"int": ("not_a_number", "out_of_range"), "amount": ("not_a_numbe
                 "time": ("not_a_time", "not_a_time")}
 
 
+def _conversion_fails_sql(column: str) -> str:
+    """True where a staging column's non-NULL value does not convert, as DuckDB SQL text."""
+    value = f"NULLIF({column}, '')"
+    _, kind, spark_type = CONVERSIONS[column]
+    shaped = f"regexp_matches({value}, '{_SQL_SHAPES[kind]}')"
+    return f"({value} IS NOT NULL AND (NOT {shaped} OR {_cast_sql(value, kind, spark_type)} IS NULL))"
+
+
 def _failures_sql(column: str) -> list[str]:
     """SELECTs of the failures of one staging column: header_id, column_name, reason, value."""
     value = f"NULLIF({column}, '')"
     out = []
     if column in CONVERSIONS:
-        _, kind, spark_type = CONVERSIONS[column]
-        shaped = f"regexp_matches({value}, '{_SQL_SHAPES[kind]}')"
+        kind = CONVERSIONS[column][1]
         bad_shape, bad_value = _SQL_REASONS[kind]
         out.append(f"SELECT header_id, '{column}' AS column_name, "
-                   f"CASE WHEN NOT {shaped} THEN '{bad_shape}' ELSE '{bad_value}' END AS reason, {value} AS value "
-                   f"FROM receipt_staging WHERE {value} IS NOT NULL "
-                   f"AND (NOT {shaped} OR {_cast_sql(value, kind, spark_type)} IS NULL)")
+                   f"CASE WHEN NOT regexp_matches({value}, '{_SQL_SHAPES[kind]}') THEN '{bad_shape}' "
+                   f"ELSE '{bad_value}' END AS reason, {value} AS value "
+                   f"FROM receipt_staging WHERE {_conversion_fails_sql(column)}")
     if column in TEXT_LIMITS:
         out.append(f"SELECT header_id, '{column}' AS column_name, 'too_long' AS reason, {value} AS value "
                    f"FROM receipt_staging WHERE length({value}) > {TEXT_LIMITS[column]}")
     return out
 
 
+def _row_fails_sql(columns: list[str]) -> str:
+    """True where any of ``columns`` has a value its target column cannot hold."""
+    checks = []
+    for c in columns:
+        if c in CONVERSIONS:
+            checks.append(_conversion_fails_sql(c))
+        if c in TEXT_LIMITS:
+            checks.append(f"COALESCE(length(NULLIF({c}, '')) > {TEXT_LIMITS[c]}, false)")
+    return " OR ".join(checks)
+
+
+def _target_load_sql(target: str, selected: str, header_id: str, keep_staging_id: bool = False) -> str:
+    """A target load as DuckDB SQL: typed columns of the ``selected`` staging rows without failures.
+
+    ``selected`` is a query over ``receipt_staging`` adding the column ``_hid``
+    (the header id the row carries); ``header_id`` names its staging id.
+    """
+    typed_from = {dst: (src, kind, spark_type) for src, (dst, kind, spark_type) in CONVERSIONS.items()}
+    cols = []
+    for name in targets.TARGET_COLUMNS[target]:
+        if name == "header_id":
+            cols.append("CAST(_hid AS DECIMAL(19,0)) AS header_id")
+        elif name == "lineitem_kind":
+            cols.append("NULLIF(lineitem_satzart, '') AS lineitem_kind")
+        elif name in typed_from:
+            cols.append(f"{_typed_sql(*typed_from[name])} AS {name}")
+        else:
+            cols.append(f"NULLIF({name}, '') AS {name}")
+    if keep_staging_id:
+        cols.append(f"{header_id} AS staging_id")
+    return (f"SELECT {', '.join(cols)} FROM ({selected}) s "
+            f"WHERE NOT ({_row_fails_sql(stg.TARGET_SOURCES[target])})")
+
+
+def _first_per_key_sql(keys: list[str]) -> str:
+    parts = ", ".join(f"NULLIF({k}, '')" for k in keys)
+    return (f"SELECT *, header_id AS _hid FROM receipt_staging "
+            f"QUALIFY ROW_NUMBER() OVER (PARTITION BY {parts} ORDER BY header_id) = 1")
+
+
+_RECEIPT_KEY_SQL = ", ".join(f"NULLIF({k}, '')" for k in targets.HEADER_KEYS["corrected"])
+
+HEADER_LOAD_COMPAT_SQL = _target_load_sql("header", _first_per_key_sql(targets.HEADER_KEYS["compat"]), "header_id")
+HEADER_LOAD_CORRECTED_SQL = _target_load_sql(
+    "header", _first_per_key_sql(targets.HEADER_KEYS["corrected"]), "header_id")
+POSITIONS_LOAD_COMPAT_SQL = _target_load_sql(
+    "positions", "SELECT *, header_id AS _hid FROM receipt_staging WHERE NULLIF(item_id, '') IS NOT NULL",
+    "header_id")
+TENDER_LOAD_COMPAT_SQL = _target_load_sql(
+    "tender", "SELECT *, header_id AS _hid FROM receipt_staging WHERE NULLIF(tender_type_code, '') IS NOT NULL",
+    "header_id")
+TENDER_LOAD_CORRECTED_SQL = _target_load_sql(
+    "tender",
+    f"SELECT * FROM (SELECT *, MIN(header_id) OVER (PARTITION BY {_RECEIPT_KEY_SQL}) AS _hid FROM receipt_staging) "
+    "WHERE COALESCE(NULLIF(tender_type_code, ''), NULLIF(tender_type, ''), NULLIF(tender_amount, '')) IS NOT NULL",
+    "header_id", keep_staging_id=True)
+
+
 STAGING_QUARANTINE_SQL = "\nUNION ALL\n".join(
     q for c in stg.STAGING_COLUMNS if c != "header_id" for q in _failures_sql(c))
 
