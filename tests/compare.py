@@ -18,6 +18,8 @@ def _norm(value):
         return round(float(value), 6)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, (bytes, bytearray)):
+        return bytes(value)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, int) and not isinstance(value, bool):

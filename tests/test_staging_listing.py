@@ -119,3 +119,12 @@ def test_manifests_and_facts_match_sql(spark, medium, odd):
                     duckdb_rows(folder, listing.FILE_MANIFEST_NAMES_ONLY_SQL, ["dir_listing"]))
         assert_same(listing.parse_listing_facts(spark, folder),
                     duckdb_rows(folder, listing.PARSE_LISTING_FACTS_SQL, ["dir_listing"]))
+
+
+def test_md5_and_fetch_match_sql(spark, medium, odd):
+    from compare import assert_same, duckdb_rows
+
+    for folder in (medium, odd):
+        assert_same(shredding.file_md5(spark, folder), duckdb_rows(folder, shredding.FILE_MD5_SQL, ["poslog_files"]))
+        assert_same(listing.file_fetch(spark, folder),
+                    duckdb_rows(folder, listing.FILE_FETCH_SQL, ["dir_listing", "poslog_files"]))

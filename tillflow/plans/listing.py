@@ -172,6 +172,17 @@ def file_fetch(spark: SparkSession, folder: str) -> DataFrame:
     return file_fetch_df(_listing(spark, folder), read_table(spark, folder, "poslog_files"))
 
 
+# The same fetch check in plain SQL (DuckDB dialect, tables as views under their names).
+FILE_FETCH_SQL = f"""
+WITH lt AS (SELECT dir, MAX(listed_at) AS m FROM dir_listing GROUP BY dir),
+l AS (SELECT DISTINCT d.* FROM dir_listing d JOIN lt ON d.dir = lt.dir AND d.listed_at = lt.m
+      WHERE lower({fact_sql("type")}) = 'file')
+SELECT l.dir, l.entry AS file_name, TRY_CAST({fact_sql("size")} AS BIGINT) AS listed_size,
+       CAST(octet_length(p.content) AS BIGINT) AS fetched_size, p.content
+FROM l LEFT JOIN poslog_files p ON p.path = l.dir || l.entry
+"""
+
+
 def next_ids(rows: DataFrame, ledger: DataFrame, key: str, id_col: str = "id") -> DataFrame:
     """Add dense ids above every ledger id, one per row of ``rows`` (``key`` unique)."""
     start = ledger.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]

@@ -79,6 +79,12 @@ def file_md5(spark: SparkSession, folder: str) -> DataFrame:
     return _file_md5(files_table(spark, folder))
 
 
+# The same checksums in plain SQL (DuckDB dialect, the file table as a view).
+FILE_MD5_SQL = """
+SELECT path, regexp_extract(path, '[^/]*$') AS file_name, md5(content) AS md5 FROM poslog_files
+"""
+
+
 # --- receipts and their fields --------------------------------------------------------
 
 def xml_records_df(parsed: DataFrame) -> DataFrame:
