@@ -34,6 +34,7 @@ CASES = {
     "positions_load_compat": (publish.positions_load_compat, publish.POSITIONS_LOAD_COMPAT_SQL),
     "tender_load_compat": (publish.tender_load_compat, publish.TENDER_LOAD_COMPAT_SQL),
     "tender_load_corrected": (publish.tender_load_corrected, publish.TENDER_LOAD_CORRECTED_SQL),
+    "staging_publish": (publish.staging_publish, publish.STAGING_PUBLISH_SQL),
     "receipt_number_collisions": (publish.receipt_number_collisions, publish.RECEIPT_NUMBER_COLLISIONS_SQL),
     "price_change_history": (reports.price_change_history, reports.PRICE_CHANGE_HISTORY_SQL),
     "operator_shift_sessions": (reports.operator_shift_sessions, reports.OPERATOR_SHIFT_SESSIONS_SQL),

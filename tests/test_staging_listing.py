@@ -128,3 +128,16 @@ def test_md5_and_fetch_match_sql(spark, medium, odd):
         assert_same(shredding.file_md5(spark, folder), duckdb_rows(folder, shredding.FILE_MD5_SQL, ["poslog_files"]))
         assert_same(listing.file_fetch(spark, folder),
                     duckdb_rows(folder, listing.FILE_FETCH_SQL, ["dir_listing", "poslog_files"]))
+
+
+def test_listed_files_and_reset_match_sql(spark, medium, odd):
+    from compare import assert_same, duckdb_rows
+    from tillflow.plans import load
+
+    for folder in (medium, odd):
+        assert_same(listing.list_files_sql(spark, folder),
+                    duckdb_rows(folder, listing.LIST_FILES_SQL, ["dir_listing"]))
+        assert_same(load.reset_work_tables(spark, folder),
+                    duckdb_rows(folder, load.RESET_WORK_TABLES_SQL,
+                                ["receipt_staging", "load_ledger", "receipt_header", "receipt_positions",
+                                 "receipt_tender"]))

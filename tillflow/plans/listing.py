@@ -291,6 +291,15 @@ def list_files_view(spark: SparkSession, listing: DataFrame, function_name: str
     return function_name
 
 
+# The files the table function returns for every folder, in plain SQL (DuckDB dialect).
+LIST_FILES_SQL = f"""
+WITH lt AS (SELECT dir, MAX(listed_at) AS m FROM dir_listing GROUP BY dir),
+l AS (SELECT DISTINCT d.* FROM dir_listing d JOIN lt ON d.dir = lt.dir AND d.listed_at = lt.m)
+SELECT dir, entry AS file_name, {modify_time_sql()} AS last_changed, TRY_CAST({fact_sql("size")} AS BIGINT) AS file_size
+FROM l WHERE lower({fact_sql("type")}) = 'file'
+"""
+
+
 def list_files_sql(spark: SparkSession, folder: str) -> DataFrame:
     """The SQL table function applied to every folder of the listing, results united."""
     listing = _listing(spark, folder)

@@ -318,6 +318,16 @@ def reset_tables(spark: SparkSession, paths: list[str]) -> None:
         remove_dir(spark, f"{path}.empty")
 
 
+# Row counts after the reset in plain SQL (DuckDB dialect, the input tables as views).
+RESET_WORK_TABLES_SQL = """
+SELECT 'receipt_staging' AS table_name, CAST(0 AS BIGINT) AS row_count
+UNION ALL SELECT 'load_ledger', 0
+UNION ALL SELECT 'receipt_header', COUNT(*) FROM receipt_header
+UNION ALL SELECT 'receipt_positions', COUNT(*) FROM receipt_positions
+UNION ALL SELECT 'receipt_tender', COUNT(*) FROM receipt_tender
+"""
+
+
 def reset_work_tables(spark: SparkSession, folder: str, schema_dir: str | None = None) -> DataFrame:
     """Empty copies of staging and ledger as work tables; the receipt tables keep their rows."""
     base = schema_dir or new_schema_dir(spark, "reset")

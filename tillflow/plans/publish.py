@@ -278,6 +278,11 @@ def _target_load_sql(target: str, selected: str, header_id: str, keep_staging_id
             f"WHERE NOT ({_row_fails_sql(stg.TARGET_SOURCES[target])})")
 
 
+def _rejected_ids_sql(target: str, selected: str) -> str:
+    """Staging ids of the ``selected`` rows that the target cannot store, as DuckDB SQL."""
+    return f"SELECT header_id FROM ({selected}) s WHERE {_row_fails_sql(stg.TARGET_SOURCES[target])}"
+
+
 def _first_per_key_sql(keys: list[str]) -> str:
     parts = ", ".join(f"NULLIF({k}, '')" for k in keys)
     return (f"SELECT *, header_id AS _hid FROM receipt_staging "
@@ -295,6 +300,21 @@ POSITIONS_LOAD_COMPAT_SQL = _target_load_sql(
 TENDER_LOAD_COMPAT_SQL = _target_load_sql(
     "tender", "SELECT *, header_id AS _hid FROM receipt_staging WHERE NULLIF(tender_type_code, '') IS NOT NULL",
     "header_id")
+_COMPAT_SELECTIONS = {
+    "header": _first_per_key_sql(targets.HEADER_KEYS["compat"]),
+    "positions": "SELECT *, header_id AS _hid FROM receipt_staging WHERE NULLIF(item_id, '') IS NOT NULL",
+    "tender": "SELECT *, header_id AS _hid FROM receipt_staging WHERE NULLIF(tender_type_code, '') IS NOT NULL",
+}
+
+# Rows written per table by a compat publish; a staging row rejected by any target is one quarantine row.
+STAGING_PUBLISH_SQL = f"""
+SELECT 'header' AS table_name, COUNT(*) AS rows_written FROM ({HEADER_LOAD_COMPAT_SQL})
+UNION ALL SELECT 'positions', COUNT(*) FROM ({POSITIONS_LOAD_COMPAT_SQL})
+UNION ALL SELECT 'tender', COUNT(*) FROM ({TENDER_LOAD_COMPAT_SQL})
+UNION ALL SELECT 'quarantine', COUNT(DISTINCT header_id) FROM (
+  {" UNION ALL ".join(_rejected_ids_sql(t, q) for t, q in _COMPAT_SELECTIONS.items())})
+"""
+
 TENDER_LOAD_CORRECTED_SQL = _target_load_sql(
     "tender",
     f"SELECT * FROM (SELECT *, MIN(header_id) OVER (PARTITION BY {_RECEIPT_KEY_SQL}) AS _hid FROM receipt_staging) "
