@@ -189,6 +189,8 @@ def receipt_number_collisions(spark: SparkSession, folder: str) -> DataFrame:
 EMPTY_TO_NULL_SQL = "SELECT header_id, " + ", ".join(
     f"NULLIF({c}, '') AS {c}" for c in stg.STAGING_COLUMNS if c != "header_id") + " FROM receipt_staging"
 
+# Accepted text shapes per conversion kind, stated again for the SQL (rather than
+# taken from the conversion module) so the statements check those rules independently.
 _SQL_SHAPES = {
     "int": r"^[+-]?[0-9]+$",
     "amount": r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$",
