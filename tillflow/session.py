@@ -41,10 +41,17 @@ def build_session(master: str = "local[*]", app_name: str = "tillflow",
 
 # Settings a job sets on the session it is given.
 JOB_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
-# Settings a job lowers only while they still hold Spark's default: whole files
-# travel to the parser in Arrow batches of this many rows, and the default of
-# 10,000 files per batch could hold gigabytes.
-JOB_DEFAULTS = {"spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "256")}
+# Settings a job changes only while they still hold Spark's default: whole files
+# travel to the parser in Arrow batches of this many rows (the default of 10,000
+# files per batch could hold gigabytes), and new streaming queries keep their
+# state in RocksDB. A restarted query keeps the store its checkpoint records.
+JOB_DEFAULTS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "256"),
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": ("false", "true"),
+}
 
 
 def prepare(spark: SparkSession) -> SparkSession:
