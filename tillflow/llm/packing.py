@@ -77,7 +77,8 @@ class WordEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known = self.known
-        return b"".join([known.get(word) or self._word(word) for word in text.split()])
+        words = text.replace("\n", " ").replace("\t", " ").split(" ")
+        return b"".join([known.get(word) or self._word(word) for word in words if word])
 
 
 @lru_cache(maxsize=1)
