@@ -26,14 +26,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.bit_table import bit_table, perhaps_in
 from tillflow.llm.columns import only
 from tillflow.llm.word_arrays import ALPHANUMERIC, Words, find_words, runs, slices
 from tillflow.llm.work_tables import stored
 from tillflow.sources.tables import read_table
 
-#: Bits of the table that travels to the tasks (2 MB).
-FILTER_BITS = 1 << 24
-
 
 @dataclass(frozen=True)
 class Winnowing:
@@ -86,9 +84,8 @@ def _fingerprints(words: Words, shape: Winnowing, short_lengths: list[int],
             places = np.flatnonzero(inside)
             grams = grams[places]
         if bits is not None:
-            slot = grams % np.uint64(FILTER_BITS)
-            may = bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)
-            places, grams = places[may == 1], grams[may == 1]
+            may = perhaps_in(bits, grams)
+            places, grams = places[may], grams[may]
         size, reach = (shape.group, shape.window - shape.group) if whole else (length, 0)
         for place, gram in zip(places.tolist(), grams.view(np.int64).tolist(), strict=True):
             text = int(text_of[place])
@@ -118,18 +115,6 @@ def _fingerprint_rows(rows: DataFrame, shape: Winnowing, short_lengths: list[int
     return rows.mapInArrow(scan, f"row bigint, id {kind}, n_words bigint, hits array<struct<{_HIT}>>")
 
 
-def _bit_table(items: DataFrame) -> np.ndarray:
-    """The benchmark's fingerprints as bits; at most ``FILTER_BITS / 64`` rows reach the driver."""
-    slot = F.pmod(F.col("gram"), F.lit(FILTER_BITS))
-    # Unsigned and signed remainders agree, as the number of bits is a power of two.
-    rows = items.groupBy(F.floor(slot / 64).alias("at")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("bits")).collect()
-    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
-    for row in rows:
-        bits[row["at"]] = row["bits"]
-    return bits.view(np.uint64)
-
-
 def _run_length(same: Column, pattern: str) -> Column:
     return F.length(F.regexp_extract(same, pattern, 0))
 
@@ -157,7 +142,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, shape: Winnow
                    .select(F.col("id").cast("string").alias("item"), F.inline("hits")), "benchmark-fingerprints")
     short = [row["length"] for row in items.filter(F.col("length") < shape.window).select("length").distinct().collect()]
     rows = only(documents, {"id": key, "text": text}).withColumns(numbered)
-    scanned = stored(_fingerprint_rows(rows, shape, sorted(short), _bit_table(items)), "document-fingerprints")
+    scanned = stored(_fingerprint_rows(rows, shape, sorted(short), bit_table(items, "gram")), "document-fingerprints")
 
     hits = scanned.select("row", F.inline("hits")).join(
         items.select("item", "length", "gram", F.col("around").alias("item_around")), ["length", "gram"])
