@@ -27,7 +27,7 @@ def _matching(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 def clean_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their failing lines."""
-    judged = judge_documents(docs, carry=True).filter("kept")
+    judged = judge_documents(docs, carry=True).filter("kept").select("row.*", "clean_text")
     return judged.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(
         docs.columns)
 

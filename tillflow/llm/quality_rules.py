@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.columns import computed, let, only, split_words
+from tillflow.llm.columns import computed, let, split_words
 from tillflow.sources.tables import read_table
 
 #: Phrases of notices, in lower case; a short line that holds one is boilerplate.
@@ -94,16 +94,18 @@ def _line_fails(line: Column, rules: Rules) -> Column:
     return punctuation | ((F.length(line) <= rules.notice_chars) & (navigation | boilerplate))
 
 
-def judge_documents(documents: DataFrame, rules: Rules = Rules(), key: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+def judge_documents(documents: DataFrame, rules: Rules = Rules(), key: str = "doc_id", text: str = "text",
+                    carry: bool = False) -> DataFrame:
     """Judge every document; one row for each row of the input.
 
     Returns ``doc_id``, the measures ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` and ``n_repeat_words``, ``base_failed`` (too few words or
     too much repetition), ``kept``, ``n_lines``, ``n_lines_removed`` and
-    ``clean_text``, the text without its failing lines.
+    ``clean_text``, the text without its failing lines. With ``carry``, all
+    columns of the input come along as the struct ``row``.
     """
-    rows = only(documents, {"doc_id": key, "text": text})
+    own = F.struct(*[documents[c] for c in documents.columns]) if carry else F.lit(None)
+    rows = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), own.alias("row"))
     body = F.coalesce("text", F.lit(""))
     rows = computed(rows, {"words": split_words(body), "lines": F.split(body, "\n")})
     full = F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -122,7 +124,7 @@ def judge_documents(documents: DataFrame, rules: Rules = Rules(), key: str = "do
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         kept.alias("kept"), F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size("good")).cast("long").alias("n_lines_removed"), clean.alias("clean_text"))
+        (F.size("lines") - F.size("good")).cast("long").alias("n_lines_removed"), clean.alias("clean_text"), *(["row"] if carry else []))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
