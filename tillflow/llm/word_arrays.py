@@ -87,7 +87,7 @@ class Words:
     first: np.ndarray
     hashes: np.ndarray
 
-    def text_of(self, codes: np.ndarray | None = None) -> np.ndarray:
+    def text_of(self) -> np.ndarray:
         """The number of the text that each word is in."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
@@ -143,7 +143,7 @@ def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """
     n = len(words.hashes)
     total = np.zeros(n, dtype=_U64)
-    for k in range(length):
-        total[:n - k if k else n] += words.hashes[k:] * _U64(pow(_MULTIPLIER, k, 1 << 64))
+    for k in range(min(length, n)):
+        total[:n - k] += words.hashes[k:] * _U64(pow(_MULTIPLIER, k, 1 << 64))
     last = np.repeat(words.first[1:], np.diff(words.first))
     return mix(total), np.arange(n) + length <= last
