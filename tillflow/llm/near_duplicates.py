@@ -8,10 +8,12 @@ their low bits alone, which take 40 bytes and give an estimate of the similarity
 corrected for bits that agree by chance. Links are confirmed on the full sets.
 
 A group of thousands has millions of linked pairs, but fewer links than nodes
-hold it together. So each bucket of a band first puts forward a spanning forest
-of its best candidates. Once those are confirmed, the remaining candidates
-between different groups follow, all of them. A bucket too large for a task is
-dealt out as pairs of its parts, so that any two members still meet.
+hold it together. So each bucket of a band puts forward only a spanning forest of
+its candidates, and the forests join into clusters that no candidate pair leaves.
+The full sets of a cluster then meet in one place, where links are confirmed
+until every two members are in one group or known to be apart. A bucket or
+cluster too large for a task is dealt out as pairs of its parts, so that any two
+members still meet.
 
 * A text of fewer words than a shingle is one shingle; one without words, or NULL, is linked with nothing.
 * A pair at the threshold shares no band with a probability under one in a hundred million.
@@ -115,15 +117,18 @@ def _signatures(documents: DataFrame, shape: MinHash) -> DataFrame:
     return documents.mapInArrow(sign, f"id {kind}, n bigint, node binary, bands array<bigint>, bits binary")
 
 
-def _buckets(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and ``bits`` of all nodes that share a band with another."""
-    members = nodes.select(F.explode("bands").alias("band"), "node", "bits")
-    shared = members.groupBy("band").count().filter("count > 1")
+def _dealt(members: DataFrame, group: str, columns: list[str]) -> DataFrame:
+    """``columns`` of all members that share a ``group`` with another, by ``bucket``.
+
+    A bucket is a group, or two parts of one too large for a task.
+    """
+    shared = members.groupBy(group).count().filter("count > 1")
     parts = F.ceil(F.col("count") / BUCKET).cast("int")
     own = F.pmod(F.xxhash64("node"), parts).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.xxhash64(
-        "band", F.least(own, other), F.greatest(own, other)))
-    return members.join(shared, "band").select(F.explode(pairs).alias("bucket"), "node", "bits")
+        group, F.least(own, other), F.greatest(own, other)))
+    dealt = members.join(shared, group).select(F.explode(pairs).alias("bucket"), *columns)
+    return dealt.repartition("bucket").sortWithinPartitions("bucket")
 
 
 def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -143,51 +148,79 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _likely(bits: np.ndarray, one: slice, shape: MinHash) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of a few members with later ones whose estimate is near enough, and the estimates."""
+def _likely(bits: np.ndarray, one: slice, shape: MinHash) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a few members with later ones whose estimated similarity is near enough."""
     other = bits[one, None, :] ^ bits[None, :, :]
     differing = np.bitwise_count((other | other >> _U64(1)) & _U64(0x5555555555555555)).sum(axis=2, dtype=np.int32)
     # Two bits agree by chance in a quarter of the places that differ.
     estimate = 1 - differing / shape.size / 0.75
     a, b = np.nonzero(estimate >= shape.percent / 100 - shape.margin)
     later = b > a + one.start
-    return a[later] + one.start, b[later], estimate[a[later], b[later]]
+    return a[later] + one.start, b[later]
+
+
+def _bits(bucket: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(bucket["bits"].to_pylist()), dtype=_U64).reshape(len(bucket), -1)
+
+
+def _pair_batch(nodes: list[bytes], pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([nodes[pair[k]] for pair in pairs], pa.binary()) for k in (0, 1)],
+                                      names=["a", "b"])
 
 
-def _candidates(buckets: DataFrame, shape: MinHash, spanning: bool) -> DataFrame:
-    """Pairs of nodes to confirm: a spanning forest of each bucket, or all between different roots."""
+def _candidates(buckets: DataFrame, shape: MinHash) -> DataFrame:
+    """A spanning forest of the candidate pairs of each bucket."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in _by_bucket(batches):
-            roots = bucket["root"].to_pylist()
-            if len(set(roots)) < 2:
-                continue
-            nodes = bucket["node"].to_pylist()
-            bits = np.frombuffer(b"".join(bucket["bits"].to_pylist()), dtype=_U64).reshape(len(nodes), -1)
-            numbers = np.unique(np.array(roots, dtype=object), return_inverse=True)[1]
-            found = []
-            for begin in range(0, len(nodes), 64):
-                a, b, estimate = _likely(bits, slice(begin, min(begin + 64, len(nodes))), shape)
-                apart = numbers[a] != numbers[b]
-                a, b, estimate = a[apart], b[apart], estimate[apart]
-                if spanning:  # a forest of these pairs keeps all that a forest of the bucket needs
-                    forest, kept = Forest(), []
-                    for k in np.argsort(-estimate, kind="stable").tolist():
-                        if forest.join(int(a[k]), int(b[k])):
-                            kept.append(k)
-                    a, b, estimate = a[kept], b[kept], estimate[kept]
-                found.append((a, b, estimate))
-            a, b, estimate = (np.concatenate(column) for column in zip(*found, strict=True))
-            if spanning:
-                forest = Forest()
-                kept = [k for k in np.argsort(-estimate, kind="stable").tolist() if forest.join(int(a[k]), int(b[k]))]
-                a, b = a[kept], b[kept]
-            pairs = [(min(nodes[i], nodes[j]), max(nodes[i], nodes[j])) for i, j in zip(a.tolist(), b.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.binary()) for k in (0, 1)],
-                                             names=["a", "b"])
-
-    dealt = buckets.repartition("bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(compare, "a binary, b binary").distinct()
-
+            bits, forest, kept = _bits(bucket), Forest(), []
+            for begin in range(0, len(bucket), 64):
+                a, b = _likely(bits, slice(begin, min(begin + 64, len(bucket))), shape)
+                kept += [pair for pair in zip(a.tolist(), b.tolist(), strict=True) if forest.join(*pair)]
+            yield _pair_batch(bucket["node"].to_pylist(), kept)
+
+    return buckets.mapInArrow(compare, "a binary, b binary").distinct()
+
+
+def linked_pairs(sets: list[np.ndarray], bits: np.ndarray, shape: MinHash) -> list[tuple[int, int]]:
+    """Links, confirmed on the full sets, that join all members of each group."""
+    sizes = np.array([len(s) for s in sets])
+    flat, first = np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)])
+    group = np.arange(len(sets))
+    links = []
+
+    def near(one: int, others: np.ndarray) -> np.ndarray:
+        counts = sizes[others]
+        ends = np.cumsum(counts)
+        values = flat[np.arange(ends[-1]) + np.repeat(first[others] - ends + counts, counts)]
+        at = np.minimum(np.searchsorted(sets[one], values), sizes[one] - 1)
+        common = np.add.reduceat(sets[one][at] == values, ends - counts, dtype=np.int64)
+        return others[100 * common >= shape.percent * (counts + sizes[one] - common)]
+
+    for begin in range(0, len(sets), 64):
+        a, b = _likely(bits, slice(begin, min(begin + 64, len(sets))), shape)
+        for one in np.unique(a).tolist():
+            others = b[a == one]
+            while len(others := others[group[others] != group[one]]):
+                # One at a time while links are found; the rest at once when one fails.
+                found = near(one, others[:1])
+                others = others[1:]
+                if not len(found) and len(others):
+                    found, others = near(one, others), others[:0]
+                for other in found.tolist():
+                    if group[other] != group[one]:
+                        links.append((one, other))
+                        group[group == group[other]] = group[one]
+    return links
+
+
+def _confirmed(clusters: DataFrame, shape: MinHash) -> DataFrame:
+    """Links that hold the groups of each cluster together."""
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cluster in _by_bucket(batches):
+            sets = [np.frombuffer(value, dtype=_U64) for value in cluster["shingles"].to_pylist()]
+            yield _pair_batch(cluster["node"].to_pylist(), linked_pairs(sets, _bits(cluster), shape))
+
+    return clusters.mapInArrow(confirm, "a binary, b binary")
 
 
 def _full_sets(documents: DataFrame, needed: DataFrame, shape: MinHash) -> DataFrame:
@@ -215,27 +248,6 @@ def _full_sets(documents: DataFrame, needed: DataFrame, shape: MinHash) -> DataF
         "node", "shingles")
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, nodes: DataFrame, shape: MinHash) -> DataFrame:
-    """The pairs that are near enough by their full sets."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stored(_full_sets(documents, nodes.select("node", "id").join(ends, "node"), shape), "shingle-sets")
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = []
-            for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
-                x, y = (np.frombuffer(value.as_buffer(), dtype=_U64) for value in (one, other))
-                both = np.concatenate([x, y])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                near.append(100 * common >= shape.percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
-    return stored(joined.select("a", "b", "one", "other").mapInArrow(check, "a binary, b binary"), "links")
-
-
 def near_duplicate_groups(documents: DataFrame, shape: MinHash = MinHash(), key: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest key) and ``kept`` for every row."""
@@ -243,15 +255,14 @@ def near_duplicate_groups(documents: DataFrame, shape: MinHash = MinHash(), key:
     signed = stored(_signatures(rows, shape), "signatures")
     nodes = stored(signed.filter("n > 0").groupBy("node").agg(
         F.min("id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits")), "nodes")
-    buckets = stored(_buckets(nodes), "buckets")
-
-    first = stored(_candidates(buckets.withColumn("root", F.col("node")), shape, spanning=True), "candidates")
-    links = _confirmed(first, rows, nodes, shape)
-    roots = connected_components(links)
-    grouped = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rest = stored(_candidates(grouped, shape, spanning=False).join(first, ["a", "b"], "left_anti"), "candidates")
-    more = _confirmed(rest, rows, nodes, shape)
-    roots = connected_components(links.union(more))
+    banded = nodes.select(F.explode("bands").alias("band"), "node", "bits")
+    candidates = stored(_candidates(_dealt(banded, "band", ["node", "bits"]), shape), "candidates")
+    trees = connected_components(candidates)
+    roots = trees.select(F.col("root").alias("node"), "root").distinct()
+    clustered = stored(nodes.select("node", "id", "bits").join(trees.union(roots), "node"), "clusters")
+    sets = stored(_full_sets(rows, clustered, shape), "shingle-sets")
+    members = clustered.join(sets, "node").select("root", "node", "bits", "shingles")
+    roots = connected_components(_confirmed(_dealt(members, "root", ["node", "bits", "shingles"]), shape))
 
     groups = nodes.select("node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = groups.groupBy("root").agg(F.min("id").alias("component_id"))
