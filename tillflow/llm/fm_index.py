@@ -51,18 +51,23 @@ class WaveletMatrix:
 
 
 class FMIndex:
-    """Backward search over ``text``, whole numbers from 0 to ``size - 1``."""
+    """Backward search over ``text``, whole numbers below ``size``; it ends with a 0, which no pattern has."""
 
     def __init__(self, text: np.ndarray, size: int):
-        order = text.astype(np.int64)
-        reach = 1
-        while reach < CONTEXT:
-            following = np.zeros_like(order)
-            following[:-reach] = order[reach:] + 1
-            order = np.unique(order * (int(order.max()) + 2) + following, return_inverse=True)[1]
-            reach *= 2
+        order, reach = text.astype(np.int64), 1
+        while True:
+            base = int(order.max()) + 2
+            ahead = 1 + (base ** 3 < 1 << 63)  # as many following numbers as fit into 64 bits
+            key = order.copy()
+            for k in range(1, ahead + 1):
+                key *= base
+                key[:-k * reach] += order[k * reach:] + 1
+            reach *= ahead + 1
+            if reach >= CONTEXT:
+                break
+            order = np.unique(key, return_inverse=True)[1]
         #: Places of the text in the order of what follows them.
-        self.places = np.argsort(order, kind="stable")
+        self.places = np.argsort(key, kind="stable")
         self.counts = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=size))])
         self.matrix = WaveletMatrix(text[self.places - 1], size)
         self.begin = self.matrix.starts(size)

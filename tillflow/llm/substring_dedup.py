@@ -105,37 +105,41 @@ def _passages(rows: DataFrame, shape: Passages) -> DataFrame:
     return rows.mapInArrow(cut, f"gram bigint, id {kind}, version bigint, start int, words binary")
 
 
-def repeated_windows(words: list[np.ndarray], ids: np.ndarray, window: int) -> list[np.ndarray]:
-    """For each passage, which of its windows also start in one with a smaller id."""
-    sizes = np.array([len(w) for w in words])
-    numbers = np.unique(np.concatenate(words), return_inverse=True)[1] + 1
-    text = np.zeros(len(numbers) + len(words), dtype=np.int64)
-    owner = np.repeat(np.arange(len(words)), sizes)
-    text[np.arange(len(numbers)) + owner] = numbers  # a 0 ends each passage
+def repeated_windows(words: list[bytes], ids: np.ndarray, window: int) -> list[np.ndarray]:
+    """For each passage (32-bit numbers), which of its windows also start in one with a smaller id.
+
+    Equal passages are indexed once, with their smallest id.
+    """
+    distinct: dict[bytes, int] = {}
+    which = np.array([distinct.setdefault(passage, len(distinct)) for passage in words])
+    owners = np.full(len(distinct), ids.max())
+    np.minimum.at(owners, which, ids)
+    passages = [np.frombuffer(passage, dtype=np.uint32) for passage in distinct]
+    sizes = np.array([len(passage) for passage in passages])
+    numbers = np.unique(np.concatenate(passages), return_inverse=True)[1] + 1
+    text = np.zeros(len(numbers) + len(passages), dtype=np.int64)
+    text[np.arange(len(numbers)) + np.repeat(np.arange(len(passages)), sizes)] = numbers  # a 0 ends each passage
     index = FMIndex(text, int(text.max()) + 1)
     first = np.cumsum(sizes + 1) - sizes - 1
     counts = sizes - window + 1
     begin = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    patterns = np.lib.stride_tricks.sliding_window_view(text, window)
     key = np.zeros(len(begin), dtype=np.uint64)
     for k in range(window):
         key = key * np.uint64(0x9E3779B97F4A7C15) + text[begin + k].astype(np.uint64)
     _, example, same = np.unique(key, return_index=True, return_inverse=True)  # each pattern is searched once
-    low, high = index.search(patterns[begin[example]])
-    ids_in_order = np.append(np.repeat(ids, sizes + 1)[index.places], ids.max())
+    low, high = index.search(np.lib.stride_tricks.sliding_window_view(text, window)[begin[example]])
+    ids_in_order = np.append(np.repeat(owners, sizes + 1)[index.places], ids.max())
     order = np.argsort(low)
-    ranges = np.stack([low[order], high[order]], axis=1).ravel()
     smallest = np.empty(len(low), dtype=ids.dtype)
-    smallest[order] = np.minimum.reduceat(ids_in_order, ranges)[::2]
-    found = smallest[same] < np.repeat(ids, counts)
-    return np.split(found, np.cumsum(counts)[:-1])
+    smallest[order] = np.minimum.reduceat(ids_in_order, np.stack([low[order], high[order]], axis=1).ravel())[::2]
+    smallest = np.split(smallest[same], np.cumsum(counts)[:-1])
+    return [smallest[passage] < own for passage, own in zip(which.tolist(), ids.tolist(), strict=True)]
 
 
 def _repeated_spans(passages: DataFrame, shape: Passages) -> DataFrame:
     """``id``, ``version``, ``start`` and ``end`` of words to remove, shard by shard."""
     def search(shard: pa.Table) -> pa.Table:
-        words = [np.frombuffer(value.as_buffer(), dtype=np.uint32) for value in shard["words"]]
-        found = repeated_windows(words, shard["id"].to_numpy(), shape.window)
+        found = repeated_windows(shard["words"].to_pylist(), shard["id"].to_numpy(), shape.window)
         which, low, high = [], [], []
         starts = shard["start"].to_numpy()
         for row, windows in enumerate(found):
