@@ -49,8 +49,9 @@ class Tree:
 
 def _tokens(line: Column) -> Column:
     """The tokens of a line; those with a digit are variable from the start."""
-    return F.transform(F.array_remove(F.split(line, SPACE), ""),
-                       lambda token: F.when(token.rlike("[0-9]"), WILDCARD).otherwise(token))
+    tokens = F.array_remove(F.split(line, SPACE), "")
+    masked = F.transform(tokens, lambda token: F.when(token.rlike("[0-9]"), WILDCARD).otherwise(token))
+    return F.when(line.rlike("[0-9]"), masked).otherwise(tokens)
 
 
 def _lines(documents: DataFrame, tree: Tree, key: str, text: str) -> DataFrame:
@@ -65,8 +66,8 @@ def _lines(documents: DataFrame, tree: Tree, key: str, text: str) -> DataFrame:
 
 def _templates(busy_lines: DataFrame, tree: Tree) -> DataFrame:
     """``line_hash`` and ``template`` of the lines that follow a template with enough constants."""
-    distinct = busy_lines.groupBy("leaf", "line_hash").agg(
-        F.any_value("tokens").alias("tokens"), F.count("*").alias("n"))
+    distinct = stored(busy_lines.groupBy("leaf", "line_hash").agg(
+        F.any_value("tokens").alias("tokens"), F.count("*").alias("n")), "distinct-lines")
     tokens = distinct.select("leaf", "line_hash", "n", F.posexplode("tokens").alias("place", "token"))
     constant = (tokens.filter(F.col("token") != WILDCARD).groupBy("leaf", "place", "token")
                 .agg(F.sum("n").alias("n")).filter(F.col("n") >= tree.min_documents)
