@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -45,12 +46,15 @@ REMEMBERED = 1_000_000
 class WordEncoder:
     """Ids of texts by a tokenizer that drops white space, so that words encode on their own.
 
-    Words repeat far more often than texts, so their ids are remembered. Plain
-    ASCII words skip the tokenizer's text stages, which leave them as they are
-    but for the case.
+    Words repeat far more often than texts, so their ids are remembered. Words of
+    Latin letters skip the tokenizer's text stages, which only lower their case
+    and write their bytes as characters.
     """
 
-    PLAIN = re.compile(r"([A-Za-z]+)([.,;:!?*%&$#|()-]*)")
+    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*%&$#|()-]*)")
+    #: The character for each byte: itself if it can be printed, else the next one from 256 on.
+    HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    CHARACTERS = {b: 256 + k for k, b in enumerate(HIDDEN)}
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -59,9 +63,12 @@ class WordEncoder:
     def _part(self, part: str, letters: bool) -> bytes:
         ids = self.known.get(part)
         if ids is None:
-            found = [token.id for token in self.tokenizer.model.tokenize(part)] if letters else \
-                self.tokenizer.encode(part, add_special_tokens=False).ids
-            ids = self.known[part] = np.array(found, dtype="<u4").tobytes()
+            if letters:
+                spelled = part.encode().decode("latin-1").translate(self.CHARACTERS)
+                found = [token.id for token in self.tokenizer.model.tokenize(spelled)]
+            else:
+                found = self.tokenizer.encode(part, add_special_tokens=False).ids
+            ids = self.known[part] = struct.pack(f"<{len(found)}I", *found)
         return ids
 
     def _word(self, word: str) -> bytes:
