@@ -38,27 +38,39 @@ def test_listing_facts_and_diff(spark):
                     (t2, "b.xml"): "removed", (t2, "c.xml"): "added"}
 
 
-def test_forecast_is_same_weekday_mean(spark):
+@pytest.mark.parametrize("store", [1, None])
+def test_forecast_is_a_weighted_mean_of_the_same_weekdays(spark, store):
     start = dt.date(2024, 1, 1)
-    rows = []
-    # Made-up receipts: store 1 sells 100 + day index every day for five weeks.
-    for i in range(35):
-        rows.append((i + 1, f"m{i}", 1, 1, start + dt.timedelta(days=i), 100 + i))
+    # Made-up receipts: one group sells 100 + day index every day for seven weeks.
+    rows = [(i + 1, f"m{i}", 1, store, start + dt.timedelta(days=i), 100 + i) for i in range(49)]
     header = spark.createDataFrame(rows, "header_id int, md5 string, xml_linenum int, store_id int, "
                                          "receipt_date date, grand_total int") \
         .withColumn("grand_total", F.col("grand_total").cast("decimal(31,2)"))
     got = {r["forecast_date"]: r for r in models.daily_sales_forecast_df(header).collect()}
-    end = start + dt.timedelta(days=34)
+    end = start + dt.timedelta(days=48)
     assert len(got) == 14
     for ahead in range(1, 15):
         day = end + dt.timedelta(days=ahead)
-        past = [day - dt.timedelta(days=7 * k) for k in range(1, 7)]
-        past = [d for d in past if start <= d <= end][:4]
-        want = sum(100 + (d - start).days for d in past) / len(past)
+        past = [(0.5 ** (k / 4), day - dt.timedelta(days=7 * k)) for k in range(1, 10)]
+        past = [(w, d) for w, d in past if start <= d <= end]
+        want = sum(w * (100 + (d - start).days) for w, d in past) / sum(w for w, _ in past)
         assert abs(got[day]["forecast_revenue"] - want) < 1e-9
         assert got[day]["history_days"] == len(past)
 
 
+def test_store_profile_counts_all_payments_and_the_missing_store(spark):
+    from decimal import Decimal
+
+    # Made-up receipts: one of a store, paid by phone, and one without a store.
+    heads = [(1, "m1", 1, 7, "01", Decimal(5), dt.datetime(2024, 1, 1, 8)),
+             (2, "m2", 1, None, "01", Decimal(9), dt.datetime(2024, 1, 1, 19))]
+    pays = [(1, "m1", 1, "Mobile", 5.0), (2, "m2", 1, "Cash", 9.0)]
+    got = {r["store_id"]: r for r in models.store_profiles(_headers(spark, heads), _tenders(spark, pays)).collect()}
+    assert set(got) == {7, None}
+    assert (got[7]["share_other_tender"], got[7]["share_morning"]) == (1.0, 1.0)
+    assert (got[None]["share_cash"], got[None]["share_evening"]) == (1.0, 1.0)
+
+
 def test_return_model_beats_chance_on_held_out_receipts(spark):
     rows = []
     # Made-up lines: items r0..r4 are mostly returned, s0..s14 mostly sold.

@@ -76,6 +76,20 @@ def test_incremental_skips_loaded_files(spark, small):
     assert {p for p, a in first.items() if a == "loaded"} == {p for p, a in second.items() if a == "skipped"}
 
 
+def test_appended_loads_share_no_header_id(spark, small, tmp_path):
+    from tillflow.plans import load
+    from tillflow.sources.files import files_table
+
+    files = files_table(spark, small).orderBy("path").limit(4)
+    paths = [r["path"] for r in files.select("path").collect()]
+    ledger, target = str(tmp_path / "ledger"), str(tmp_path / "tables")
+    spark.read.parquet(f"{small}/load_ledger.parquet").limit(0).write.parquet(ledger)
+    for part in (paths[:2], paths[2:]):
+        load.run_incremental(files_table(spark, small).where(F.col("path").isin(part)), ledger, target)
+    header = spark.read.parquet(f"{target}/transaction_header")
+    assert header.count() == header.select("header_id").distinct().count() > 0
+
+
 def test_create_tables_reports_rows_that_do_not_fit(spark, odd):
     report = load.create_receipt_tables(spark, odd)
     per_table = {r["table_name"]: r for r in report.select(

@@ -48,6 +48,17 @@ def test_conversions_and_reasons(spark):
     }
 
 
+def test_a_final_newline_is_part_of_the_value(spark):
+    from tillflow.functions.convert import convert
+
+    values = {"int": ("7\n", "decimal(10,0)"), "amount": ("1.5\n", "decimal(31,2)"), "double": ("1.5\n", "double"),
+              "date": ("2024-01-02\n", "date"), "time": ("2024-01-02T03:04:05\n", "timestamp_ntz")}
+    for kind, (text, target) in values.items():
+        typed, reason = convert(F.lit(text), kind, target)
+        row = spark.range(1).select(typed.alias("typed"), reason.alias("reason")).first()
+        assert row["typed"] is None and row["reason"] is not None, kind
+
+
 def test_empty_text_is_null(spark):
     rows = [{"header_id": 1, "bon_id": "", "item_id": " ", "mandant": None}]
     norm = stg.normalize(_staging(spark, rows)).first()

@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 # Encodings expat decodes by itself; other declared encodings are transcoded to UTF-8 first.
 _EXPAT_ENCODINGS = {"UTF-8", "UTF-16", "UTF-16LE", "UTF-16BE", "ISO-8859-1", "US-ASCII"}
 _DECL_ENCODING = re.compile(rb"^\s*<\?xml[^>]*?encoding\s*=\s*[\"']([A-Za-z0-9._\-]+)[\"']")
+_DOCTYPE = re.compile(rb"(?:\s+|<\?.*?\?>|<!--.*?-->)*+<!DOCTYPE", re.DOTALL)
 _UTF8_BOM = b"\xef\xbb\xbf"
 
 NODE_TYPE = T.StructType([
@@ -101,11 +102,16 @@ class _Frame:
 
 def declared_encoding(content: bytes) -> str | None:
     """Encoding named in the XML declaration, upper-cased, or None."""
-    head = content[3:300] if content.startswith(_UTF8_BOM) else content[:300]
-    m = _DECL_ENCODING.match(head)
+    start = len(_UTF8_BOM) if content.startswith(_UTF8_BOM) else 0
+    m = _DECL_ENCODING.match(content[start:content.find(b"?>", start) + 2])
     return m.group(1).decode("ascii").upper() if m else None
 
 
+def declares_doctype(content: bytes) -> bool:
+    """Whether a DOCTYPE stands before the first element, outside comments and instructions."""
+    return _DOCTYPE.match(content.removeprefix(_UTF8_BOM)) is not None
+
+
 def scan_document(content: bytes, record_step: str, item_path: str, prefixes: dict[str, str]):
     """Parse one document. Returns (status, encoding, detail, records)."""
     if content is None or len(content) == 0:
@@ -118,6 +124,8 @@ def scan_document(content: bytes, record_step: str, item_path: str, prefixes: di
         try:
             text = content.decode(declared.lower())
         except (LookupError, UnicodeDecodeError) as exc:
+            if declares_doctype(content):
+                return "doctype", encoding, "DOCTYPE declared", []
             return "not_well_formed", encoding, f"cannot decode as {declared}: {exc}", []
         data = text.encode("utf-8")
         override = "UTF-8"
@@ -226,7 +234,7 @@ def scan_document(content: bytes, record_step: str, item_path: str, prefixes: di
     except _Doctype:
         return "doctype", encoding, "DOCTYPE declared", []
     except expat.ExpatError as exc:
-        if re.search(rb"<!DOCTYPE", content[:4096]):
+        if declares_doctype(content):
             return "doctype", encoding, "DOCTYPE declared", []
         return "not_well_formed", encoding, str(exc), []
     for rec in records:

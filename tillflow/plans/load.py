@@ -30,7 +30,7 @@ from tillflow.operators.receipts import RECEIPT_KEY, canonical_headers
 from tillflow.operators.staging import normalize, with_failures
 from tillflow.plans.publish import TARGETS, rows_written_frame, write_target, write_targets
 from tillflow.plans.shredding import materialize, parse_files, staging_rows
-from tillflow.session import new_schema_dir, new_work_dir, remove_dir
+from tillflow.session import new_schema_dir, new_work_dir, path_exists, remove_dir
 from tillflow.sources.files import files_table
 from tillflow.sources.tables import read_table
 
@@ -58,6 +58,22 @@ def quarantine_file_rows(parsed: DataFrame) -> DataFrame:
         "path", shred.file_name("path").alias("file_name"), F.col("status").alias("reason"), "detail")
 
 
+def last_header_id(spark: SparkSession, schema_dir: str, load_id: str | None = None) -> int:
+    """Largest header id in the targets, 0 before the first load; rows of ``load_id`` don't count.
+
+    Lines count too: their header may be in quarantine and its id still in use.
+    """
+    last = 0
+    for name in ("header", "positions", "tender"):
+        path = f"{schema_dir}/transaction_{name}"
+        if path_exists(spark, path):
+            rows = spark.read.parquet(path)
+            if load_id is not None and "load_id" in rows.columns:
+                rows = rows.where(F.col("load_id") != load_id)
+            last = max(last, int(rows.agg(F.max("header_id").alias("m")).first()["m"] or 0))
+    return last
+
+
 def run_load(files: DataFrame, schema_dir: str, *, profile: str = "compat",
              load_time: dt.datetime | None = None, load_id: str | None = None,
              stop_after: str | None = None, keep_work: bool = False,
@@ -191,7 +207,8 @@ def run_incremental(files: DataFrame, ledger_path: str, schema_dir: str,
         .otherwise(F.lit("quarantined")).alias("action"))
     actions.write.mode("overwrite").parquet(decisions_path)
     actions = spark.read.parquet(decisions_path)
-    run_load(todo, schema_dir, profile="corrected", load_time=load_time, parsed=parsed)
+    run_load(todo, schema_dir, profile="corrected", load_time=load_time, parsed=parsed,
+             start=last_header_id(spark, schema_dir))
     max_id = ledger.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
     new_rows = sequential_ids(actions.where(F.col("action") == "loaded"), key="path",
                               order=["file_name", "path"], start=int(max_id))

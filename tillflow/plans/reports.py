@@ -311,14 +311,14 @@ def operator_shift_sessions_df(header: DataFrame, gap_minutes: int = 30, chunk:
     midnight, continues.
     """
     rows = shift_receipts(header).withColumn("_bucket", F.date_trunc(chunk, "receipt_date_time"))
-    gap = gap_minutes * 60
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     order = [F.col(c) for c in SHIFT_ORDER]
     chunk_key = [*SHIFT_KEY, "_bucket"]
     in_chunk = Window.partitionBy(*chunk_key).orderBy(*order)
     prev = F.lag("receipt_date_time").over(in_chunk)
     rows = rows.withColumns({
         "_pos": F.row_number().over(in_chunk),
-        "_gap": F.timestamp_diff("SECOND", prev, F.col("receipt_date_time")) > gap,
+        "_gap": F.col("receipt_date_time") - prev > gap,
     })
     chunks = rows.groupBy(*chunk_key).agg(
         F.min("receipt_date_time").alias("_first"), F.max("receipt_date_time").alias("_last"),
@@ -326,7 +326,7 @@ def operator_shift_sessions_df(header: DataFrame, gap_minutes: int = 30, chunk:
     by_bucket = Window.partitionBy(*SHIFT_KEY).orderBy("_bucket")
     chunks = chunks.withColumn("_prev_last", F.lag("_last").over(by_bucket))
     chunks = chunks.withColumn("_opens", (F.col("_prev_last").isNull() | (
-        F.timestamp_diff("SECOND", F.col("_prev_last"), F.col("_first")) > gap)).cast("int"))
+        F.col("_first") - F.col("_prev_last") > gap)).cast("int"))
     chunks = chunks.withColumn("_before", F.coalesce(F.sum(F.col("_opens") + F.col("_inner")).over(
         by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     joined = _join_null_safe_keys(rows, chunks.select(*chunk_key, "_opens", "_before"), chunk_key)
@@ -569,7 +569,7 @@ WITH {_canonical_headers_sql(["store_id", "workstation_id", "operator_id", "rece
 r AS (SELECT store_id, workstation_id, operator_id, receipt_date_time, md5, xml_linenum
       FROM h WHERE receipt_date_time IS NOT NULL),
 g AS (SELECT *, CASE WHEN LAG(receipt_date_time) OVER w IS NULL
-                       OR date_diff('second', LAG(receipt_date_time) OVER w, receipt_date_time) > 1800
+                       OR receipt_date_time - LAG(receipt_date_time) OVER w > INTERVAL 30 MINUTE
                      THEN 1 ELSE 0 END AS starts
       FROM r WINDOW w AS (PARTITION BY store_id, workstation_id, operator_id
                           ORDER BY receipt_date_time, md5, xml_linenum)),

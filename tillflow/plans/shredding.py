@@ -140,7 +140,7 @@ def tender_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _label(ns, tag, attrs) -> F.Column:
-    bare = F.when(ns.isNull() | ns.isin(*LABEL_NAMESPACES), tag)
+    bare = F.when(ns.isin(*LABEL_NAMESPACES), tag)
     entry = F.nullif(attrs["EntryMethod"], F.lit(""))
     return (F.when(bare == "Transaction", F.lit("Transaction"))
             .when((bare == "LineItem") & entry.isNotNull(), F.lit("Sale"))

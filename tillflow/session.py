@@ -102,6 +102,12 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet") if not folder.endswith(".parquet") else folder
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; a storage failure is an error, not a no."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def remove_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created earlier in the same run (work tables)."""
     jvm = spark.sparkContext._jvm
