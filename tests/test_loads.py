@@ -102,3 +102,40 @@ def test_create_tables_reports_rows_that_do_not_fit(spark, odd):
         f"coalesce(char_length({c}) > {n}, false)" for c, n in limits.items())).count()
     assert per_table["transaction_header"]["source_rows"] == header.count()
     assert per_table["transaction_header"]["source_rows_too_long"] == too_long
+
+
+def test_receipts_sent_again_in_a_later_trigger_get_no_second_header(spark, small, tmp_path):
+    import time
+
+    files = files_table(spark, small).orderBy("path").limit(3)
+    # Made-up copies of the files under later names, as if a store had sent them again.
+    again = files.withColumn("path", F.regexp_replace("path", "pos_", "resent_"))
+    source = str(tmp_path / "files")
+    for part in (files, again):
+        part.coalesce(1).write.mode("append").parquet(source)
+        time.sleep(0.05)
+    batch, streamed = new_schema_dir(spark, "t_batch"), new_schema_dir(spark, "t_stream")
+    load.run_load(spark.read.parquet(source), batch, profile="corrected", load_time=T)
+    stream = spark.readStream.schema(files.schema).option("maxFilesPerTrigger", "1").parquet(source)
+    streams.stream_load(stream, streamed, new_work_dir(spark, "t_stream_ckpt"), load_time=T).awaitTermination()
+    for name in ("transaction_header", "transaction_positions", "transaction_tender"):
+        assert spark_bag(_table(spark, streamed, name)) == spark_bag(_table(spark, batch, name)), name
+    header = spark.read.parquet(f"{streamed}/transaction_header")
+    assert header.select("load_id").distinct().count() == 1
+    lines = spark.read.parquet(f"{streamed}/transaction_positions")
+    assert lines.select("load_id").distinct().count() == 2
+    assert lines.join(header, "header_id", "left_anti").count() == 0
+
+
+def test_incremental_run_stopped_before_its_ledger_rows_can_be_repeated(spark, small, tmp_path):
+    files = files_table(spark, small).orderBy("path").limit(3)
+    target = str(tmp_path / "tables")
+    tables = []
+    for run in ("stopped", "repeated"):
+        ledger = str(tmp_path / run)  # without the first run's rows, as if it had stopped before them
+        spark.read.parquet(f"{small}/load_ledger.parquet").limit(0).write.parquet(ledger)
+        load.run_incremental(files, ledger, target, T)
+        tables.append([spark_bag(spark.read.parquet(f"{target}/transaction_{name}"))
+                       for name in ("header", "positions", "tender")])
+    assert tables[0] == tables[1]
+    assert all(tables[0])

@@ -70,9 +70,9 @@ def receipt_header_ids(norm: DataFrame, keys: list[str]) -> DataFrame:
     return norm.groupBy(*keys).agg(F.min("header_id").alias("_receipt_header_id"))
 
 
-def attach_header_ids(rows: DataFrame, norm: DataFrame, keys: list[str]) -> DataFrame:
+def attach_header_ids(rows: DataFrame, receipts: DataFrame, keys: list[str]) -> DataFrame:
     """Add ``_receipt_header_id`` to ``rows`` by a NULL-safe join on the header key."""
-    ids = receipt_header_ids(norm, keys).select(
+    ids = receipts.select(
         *[F.col(k).alias(f"_hk_{k}") for k in keys], "_receipt_header_id")
     cond = None
     for k in keys:
@@ -81,13 +81,20 @@ def attach_header_ids(rows: DataFrame, norm: DataFrame, keys: list[str]) -> Data
     return rows.join(ids, cond, "inner").drop(*[f"_hk_{k}" for k in keys])
 
 
-def select_rows(norm: DataFrame, target: str, profile: str) -> DataFrame:
+def select_rows(norm: DataFrame, target: str, profile: str, receipts: DataFrame | None = None) -> DataFrame:
     """Staging rows (normalized) that feed ``target`` under ``profile``.
 
-    Adds ``_target_header_id``: the header id the target row carries.
+    Adds ``_target_header_id``: the header id the target row carries. For the
+    corrected profile ``receipts`` may name the header id of every receipt key
+    (``_receipt_header_id``) and whether an earlier load gave it (``known``);
+    such receipts get no second header.
     """
     if target == "header":
-        rows = first_row_per_key(norm, HEADER_KEYS[profile])
+        if receipts is None:
+            rows = first_row_per_key(norm, HEADER_KEYS[profile])
+        else:
+            new = receipts.where(~F.col("known")).select(F.col("_receipt_header_id").alias("header_id"))
+            rows = norm.join(new, "header_id", "left_semi")
         return rows.withColumn("_target_header_id", F.col("header_id"))
     if target == "positions":
         rows = norm.where(F.col("item_id").isNotNull())
@@ -101,14 +108,15 @@ def select_rows(norm: DataFrame, target: str, profile: str) -> DataFrame:
         raise ValueError(f"unknown target {target}")
     if profile == "compat":
         return rows.withColumn("_target_header_id", F.col("header_id"))
-    rows = attach_header_ids(rows, norm, HEADER_KEYS["corrected"])
+    keys = HEADER_KEYS["corrected"]
+    rows = attach_header_ids(rows, receipt_header_ids(norm, keys) if receipts is None else receipts, keys)
     return rows.withColumnRenamed("_receipt_header_id", "_target_header_id")
 
 
-def target_candidates(staging: DataFrame, target: str, profile: str) -> DataFrame:
+def target_candidates(staging: DataFrame, target: str, profile: str, receipts: DataFrame | None = None) -> DataFrame:
     """Typed target rows with ``staging_id`` and their ``failures`` (empty when storable)."""
     norm = normalize(staging)
-    rows = select_rows(norm, target, profile)
+    rows = select_rows(norm, target, profile, receipts)
     rows = rows.withColumn("failures", failure_list(TARGET_SOURCES[target]))
     return rows.select(*_typed_target(rows, target, "_target_header_id"),
                        F.col("header_id").alias("staging_id"), "failures")
@@ -120,10 +128,3 @@ def load_rows(staging: DataFrame, target: str, profile: str, keep_staging_id: bo
     good = cands.where(F.size("failures") == 0)
     cols = TARGET_COLUMNS[target] + (["staging_id"] if keep_staging_id else [])
     return good.select(*cols)
-
-
-def rejected_rows(staging: DataFrame, target: str, profile: str) -> DataFrame:
-    """Rows of ``target`` diverted to quarantine: (target, staging_id, failures)."""
-    cands = target_candidates(staging, target, profile)
-    return cands.where(F.size("failures") > 0).select(
-        F.lit(target).alias("target"), "staging_id", "failures")

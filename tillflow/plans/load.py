@@ -13,6 +13,11 @@ One run of :func:`run_load`:
 With a ``load_id`` the targets are partitioned by it and each target write
 replaces that load's partition, so rerunning a load that stopped part way
 leaves exactly the rows of one clean run.
+
+Loads with a ``load_id`` also share one header per receipt: ``receipt_keys``
+keeps the header id of every receipt loaded so far, by business day. Lines of a
+receipt that an earlier load has seen point at its header, and a load reads only
+the days between its own first and last.
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ from pyspark.sql import functions as F
 from tillflow.operators import shred, targets
 from tillflow.operators.ids import sequential_ids
 from tillflow.operators.receipts import RECEIPT_KEY, canonical_headers
-from tillflow.operators.staging import normalize, with_failures
+from tillflow.operators.staging import normalize, typed_columns, with_failures
 from tillflow.plans.publish import TARGETS, rows_written_frame, write_target, write_targets
 from tillflow.plans.shredding import materialize, parse_files, staging_rows
 from tillflow.session import new_schema_dir, new_work_dir, path_exists, remove_dir
@@ -64,8 +69,8 @@ def last_header_id(spark: SparkSession, schema_dir: str, load_id: str | None = N
     Lines count too: their header may be in quarantine and its id still in use.
     """
     last = 0
-    for name in ("header", "positions", "tender"):
-        path = f"{schema_dir}/transaction_{name}"
+    for name in ("transaction_header", "transaction_positions", "transaction_tender"):
+        path = f"{schema_dir}/{name}"
         if path_exists(spark, path):
             rows = spark.read.parquet(path)
             if load_id is not None and "load_id" in rows.columns:
@@ -74,6 +79,41 @@ def last_header_id(spark: SparkSession, schema_dir: str, load_id: str | None = N
     return last
 
 
+KEY_SCHEMA = ("retail_store_id string, workstation_id string, receipt_date string, bon_id string, "
+              "_receipt_header_id bigint, business_day date, load_id string")
+
+
+def receipt_ids(staging: DataFrame, keys_path: str, load_id: str | None) -> DataFrame:
+    """Every receipt key in ``staging`` with its header id and whether an earlier load gave it (``known``).
+
+    Keys that ``load_id`` itself wrote before it was stopped don't count as known.
+    """
+    spark = staging.sparkSession
+    keys = targets.HEADER_KEYS["corrected"]
+    own = targets.receipt_header_ids(normalize(staging), keys).withColumn(
+        "business_day", typed_columns()["receipt_date"])
+    if load_id is None or not path_exists(spark, keys_path):
+        return own.withColumn("known", F.lit(False))
+    days = own.agg(F.min("business_day").alias("first"), F.max("business_day").alias("last")).first()
+    day = F.col("business_day")
+    earlier = spark.read.schema(KEY_SCHEMA).parquet(keys_path).where(
+        (F.col("load_id") != load_id) & (day.isNull() | day.between(F.lit(days["first"]), F.lit(days["last"]))))
+    earlier = earlier.select(*[F.col(k).alias(f"_e_{k}") for k in keys], F.col("_receipt_header_id").alias("_earlier"))
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_e_{k}"))
+    return own.join(earlier, same, "left").select(
+        *keys, F.coalesce("_earlier", "_receipt_header_id").alias("_receipt_header_id"), "business_day",
+        F.col("_earlier").isNotNull().alias("known"))
+
+
+def _write_receipt_keys(receipts: DataFrame, keys_path: str, load_id: str) -> None:
+    """Keep the keys that this load met first, in place of what the same load wrote before."""
+    (receipts.where(~F.col("known")).drop("known").withColumn("load_id", F.lit(load_id)).write
+     .option("partitionOverwriteMode", "dynamic").mode("overwrite")
+     .partitionBy("business_day", "load_id").parquet(keys_path))
+
+
 def run_load(files: DataFrame, schema_dir: str, *, profile: str = "compat",
              load_time: dt.datetime | None = None, load_id: str | None = None,
              stop_after: str | None = None, keep_work: bool = False,
@@ -102,12 +142,18 @@ def run_load(files: DataFrame, schema_dir: str, *, profile: str = "compat",
     staging = spark.read.parquet(staging_path)
     res.counts["staging"] = staging.count()
 
-    counts, bad = write_targets(staging, schema_dir, profile, work, load_id=load_id, stop_after=stop_after)
+    receipts, keys_path = None, f"{schema_dir}/receipt_keys"
+    if profile == "corrected":
+        receipts = materialize(receipt_ids(staging, keys_path, load_id), f"{work}/receipt_ids")
+    counts, bad = write_targets(staging, schema_dir, profile, work, load_id=load_id, stop_after=stop_after,
+                                receipts=receipts)
     res.counts.update(counts)
     if bad is None:
         remove_dir(spark, work)
         return res
     res.counts["quarantine_rows"] = write_target(bad, f"{schema_dir}/quarantine_rows", load_id)
+    if receipts is not None and load_id is not None:
+        _write_receipt_keys(receipts, keys_path, load_id)
 
     stamped = spark.read.parquet(f"{work}/manifest").withColumn("loaded", F.lit(load_time).cast("timestamp_ntz"))
     _write_manifest(stamped, manifest_path, work, "manifest_stamped", load_id)
@@ -190,6 +236,9 @@ def run_incremental(files: DataFrame, ledger_path: str, schema_dir: str,
                     load_time: dt.datetime | None = None) -> DataFrame:
     """Load only files the ledger does not show as loaded; append their ledger rows last.
 
+    The load id follows from the ledger's last id. A run that stops before its
+    ledger rows are written leaves that id unchanged, so the next run replaces
+    what the stopped one left in the targets.
     Returns (path, action) with action 'skipped', 'quarantined' or 'loaded'.
     """
     spark = files.sparkSession
@@ -207,9 +256,10 @@ def run_incremental(files: DataFrame, ledger_path: str, schema_dir: str,
         .otherwise(F.lit("quarantined")).alias("action"))
     actions.write.mode("overwrite").parquet(decisions_path)
     actions = spark.read.parquet(decisions_path)
-    run_load(todo, schema_dir, profile="corrected", load_time=load_time, parsed=parsed,
-             start=last_header_id(spark, schema_dir))
     max_id = ledger.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    load_id = f"after-{int(max_id):012d}"
+    run_load(todo, schema_dir, profile="corrected", load_time=load_time, parsed=parsed, load_id=load_id,
+             start=last_header_id(spark, schema_dir, load_id))
     new_rows = sequential_ids(actions.where(F.col("action") == "loaded"), key="path",
                               order=["file_name", "path"], start=int(max_id))
     new_rows = new_rows.select("id", "file_name", F.col("size").alias("file_size"),

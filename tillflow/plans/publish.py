@@ -108,7 +108,7 @@ TARGETS = ("header", "positions", "tender")
 
 def write_targets(staging: DataFrame, target_dir: str, profile: str, work: str, *,
                   load_id: str | None = None, keep_staging_id: bool = False,
-                  stop_after: str | None = None) -> tuple[dict[str, int], DataFrame | None]:
+                  stop_after: str | None = None, receipts: DataFrame | None = None) -> tuple[dict[str, int], DataFrame | None]:
     """Append the storable rows of header, positions and tender; return counts and rejected rows.
 
     Each target's candidate rows, with their conversion and length checks, are
@@ -116,14 +116,15 @@ def write_targets(staging: DataFrame, target_dir: str, profile: str, work: str,
     are both read from there. The rejected rows are (target, staging_id,
     failures) over ``work`` tables, so they stay readable until ``work`` is
     removed. ``stop_after`` ends after that target's write (returning no
-    rejected rows), as a failure there would.
+    rejected rows), as a failure there would. ``receipts`` holds the header id
+    of every receipt (see :func:`tillflow.operators.targets.select_rows`).
     """
     spark = staging.sparkSession
     counts: dict[str, int] = {}
     rejected = []
     for target in TARGETS:
         path = f"{work}/candidates_{target}"
-        targets.target_candidates(staging, target, profile).write.mode("overwrite").parquet(path)
+        targets.target_candidates(staging, target, profile, receipts).write.mode("overwrite").parquet(path)
         cands = spark.read.parquet(path)
         good = cands.where(F.size("failures") == 0).select(
             *targets.TARGET_COLUMNS[target], *(["staging_id"] if keep_staging_id else []))
