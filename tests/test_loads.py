@@ -139,3 +139,12 @@ def test_incremental_run_stopped_before_its_ledger_rows_can_be_repeated(spark, s
                        for name in ("header", "positions", "tender")])
     assert tables[0] == tables[1]
     assert all(tables[0])
+
+
+def test_created_tables_are_empty_after_earlier_ones_held_rows(spark, tmp_path):
+    place = str(tmp_path / "it's here")
+    for _ in range(2):
+        declared = load.create_tables(spark, "t_created_twice", place)
+        assert {r["row_count"] for r in declared.select("row_count").collect()} == {0}
+        spark.sql("INSERT INTO t_created_twice.xml_source VALUES (1, 'a.xml', 10, NULL, NULL)")
+        assert spark.table("t_created_twice.xml_source").count() == 1

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -320,11 +321,17 @@ TABLE_DDL = {
 
 
 def create_tables(spark: SparkSession, database: str, location: str) -> DataFrame:
-    """Create the schema and replace the five tables with empty ones (lengths checked on write)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    """Create the schema and replace the five tables with empty ones (lengths checked on write).
+
+    Each call gives the tables folders of their own under ``location``: dropping a
+    table keeps its files, and a new table over them would not be empty.
+    """
+    place = location.rstrip("/").replace("\\", "\\\\").replace("'", "\\'")
+    created = uuid.uuid4().hex[:12]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{place}'")
     for name, ddl in TABLE_DDL.items():
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.sql(f"CREATE TABLE {database}.{name} ({ddl}) USING parquet LOCATION '{location}/{name}'")
+        spark.sql(f"CREATE TABLE {database}.{name} ({ddl}) USING parquet LOCATION '{place}/{name}-{created}'")
     rows = []
     for name in TABLE_DDL:
         for col in spark.table(f"{database}.{name}").schema.fields:
@@ -365,7 +372,7 @@ def create_receipt_tables(spark: SparkSession, folder: str, location: str | None
     text lengths.
     """
     base = location or new_schema_dir(spark, "tables")
-    name = "tillflow_" + base.rstrip("/").rsplit("-", 1)[-1]
+    name = "tillflow_" + re.sub("[^A-Za-z0-9_]", "_", base.rstrip("/").rsplit("/", 1)[-1])
     declared = create_tables(spark, name, base)
     fits = None
     for table, source in TABLE_SOURCES.items():

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -98,10 +97,6 @@ def new_schema_dir(spark: SparkSession, label: str) -> str:
     return f"{warehouse_root(spark)}/tillflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def table_path(folder: str, name: str) -> str:
-    return os.path.join(folder, f"{name}.parquet") if not folder.endswith(".parquet") else folder
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists; a storage failure is an error, not a no."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
