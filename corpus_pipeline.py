@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.decontamination import find_contamination
 from tillflow.llm.line_templates import drop_repeated_lines
-from tillflow.llm.near_duplicates import near_duplicate_groups
+from tillflow.llm.near_duplicates import MinHash, near_duplicate_groups
 from tillflow.llm.packing import default_tokenizer, pack
 from tillflow.llm.quality_rules import judge_documents
 from tillflow.llm.work_tables import stored
 from tillflow.sources.tables import read_table
 
+#: Near copies share four fifths of their word shingles. The wide margin leaves the decision to the full sets.
+NEAR_COPIES = MinHash(percent=80, margin=0.22)
+
 
 def _matching(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is among ``keys``; NULL matches NULL."""
@@ -40,7 +43,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    return _matching(docs, near_duplicate_groups(docs).filter("kept"))
+    return _matching(docs, near_duplicate_groups(docs, NEAR_COPIES).filter("kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

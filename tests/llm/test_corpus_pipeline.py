@@ -18,3 +18,13 @@ def test_stages_narrow_the_corpus_and_keep_its_columns(spark, folder, request):
             assert 0 < docs.count() <= before
             before = docs.count()
     assert docs.select("doc_id").distinct().count() <= before
+
+
+def test_near_copies_from_four_fifths_on_are_dropped(spark):
+    # Made-up words. One changed word of 60 leaves 51 of 61 shingles in common, two leave 46 of 66.
+    words = [f"word{i}" for i in range(60)]
+    once, twice = [*words[:30], "other", *words[31:]], [*words[:20], "other", *words[21:40], "new", *words[41:]]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate((words, once, twice))],
+                                 "doc_id int, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(row["doc_id"] for row in left.collect()) == [0, 2]
