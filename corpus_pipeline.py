@@ -22,10 +22,14 @@ from tillflow.sources.tables import read_table
 NEAR_COPIES = MinHash(percent=80, margin=0.22)
 
 
-def _matching(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is among ``keys``; NULL matches NULL."""
-    named = keys.select(F.col("doc_id").alias("_doc_id")).distinct()
-    return docs.join(named, docs["doc_id"].eqNullSafe(named["_doc_id"]), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored number, ``_row``, that tells rows apart whatever their ids are."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _matching(numbered: DataFrame, rows: DataFrame) -> DataFrame:
+    """The numbered documents whose ``_row`` is among ``rows``, without their numbers."""
+    return numbered.join(rows, "_row", "left_semi").drop("_row")
 
 
 def clean_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,14 +46,19 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    return _matching(docs, near_duplicate_groups(docs, NEAR_COPIES).filter("kept"))
+    """One row of each group of near duplicates: one with the smallest id, NULL ids last."""
+    numbered = _numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicate_groups(numbered.withColumn("_order", order), NEAR_COPIES, key="_order")
+    return _matching(numbered, groups.filter("kept").select("doc_id._row")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return _matching(docs, found.filter(~F.col("contaminated")))
+    """Documents that hold no passage of the benchmark, each row judged by its own text."""
+    numbered = _numbered(docs)
+    found = find_contamination(numbered, read_table(spark, sf_dir, "benchmark"), key="_row")
+    clean = found.filter(~F.col("contaminated")).select(F.col("doc_id").alias("_row"))
+    return _matching(numbered, clean).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,3 +28,15 @@ def test_near_copies_from_four_fifths_on_are_dropped(spark):
                                  "doc_id int, text string")
     left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted(row["doc_id"] for row in left.collect()) == [0, 2]
+
+
+def test_rows_that_share_an_id_are_judged_each_on_its_own(spark, tmp_path):
+    # Made-up words.
+    one, two, leak = (" ".join(f"{name}{i}" for i in range(40)) for name in ("one", "two", "leak"))
+    schema = "doc_id int, text string"
+    docs = spark.createDataFrame([(1, one), (1, one), (None, one), (None, two), (None, two), (1, leak), (None, leak)], schema)
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=str) == [(1, leak), (1, one), (None, two)]
+    spark.createDataFrame([(7, leak)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(row["text"] for row in clean) == [one] * 3 + [two] * 2
