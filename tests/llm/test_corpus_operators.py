@@ -159,6 +159,17 @@ def test_url_trees_are_right_on_held_out_addresses(spark):
     assert right >= 0.95
 
 
+def test_suffixes_are_counted_over_all_labelled_addresses(spark):
+    # Made-up addresses, each with a suffix of its own; the trees see about a tenth of them.
+    made = [(f"http://{'x' * 300}.{i}.{'bad' if i % 2 else 'good'}.test/", float(i % 2)) for i in range(400)]
+    model = url_filter.train(spark.createDataFrame(made, "url string, bad double"), url_filter.Training(max_rows=40, trees=2))
+    got = {r["url"]: r for r in model.score(spark.createDataFrame([*made, ("http://ab" + "x" * 251 + "y", 0.0)],
+                                                                  "url string, bad double")).collect()}
+    assert all(got[url]["suffix_bad_share"] == bad and got[url]["suffix_log_count"] > 0 for url, bad in made)
+    shares = (1 / 254, 1 / 254, 1 / 254, 251 / 254)
+    assert got["http://ab" + "x" * 251 + "y"]["entropy"] == pytest.approx(-sum(p * np.log2(p) for p in shares))
+
+
 def test_packing_is_a_round_trip_with_full_windows(documents, rows, tokenizer):
     from tokenizers import Tokenizer
 

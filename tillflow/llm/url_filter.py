@@ -4,8 +4,9 @@ A crawler must decide on a page before fetching it, from the address alone. The
 trees see its length, depth, digit ratio, entropy, numbers of parameters and
 hyphens, and how often its host's suffix was bad among the labelled addresses.
 
-Training reads a bounded sample of labelled addresses; scoring is one pass over
-all rows in the JVM.
+The suffixes are counted over all labelled addresses, so that rare ones have
+their share too; only the trees are fitted to a bounded sample. Scoring is one
+pass over all rows in the JVM.
 
 * NULL addresses, and those without ``://``, have an empty host and path; the trees judge them too.
 * With labels of one kind only, or none, there is nothing to learn: every address is allowed.
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.columns import computed, let
+from tillflow.llm.work_tables import stored
 from tillflow.sources.tables import read_table
 
 
@@ -55,7 +57,7 @@ FEATURES = ("length", "host_length", "depth", "digit_ratio", "entropy", "n_param
 class Training:
     """Size of the training sample and shape of the trees."""
 
-    #: At most about so many labelled addresses are used, chosen by a hash of the address.
+    #: The trees are fitted to at most about so many labelled addresses, chosen by a hash of the address.
     max_rows: int = 50_000
     trees: int = 20
     depth: int = 4
@@ -93,16 +95,21 @@ def _entropy(text: Column) -> Column:
     return F.when(F.length(text) > 0, let(F.split(text, ""), of)).otherwise(0.0)
 
 
+def _suffix(parts: Column) -> Column:
+    """The last three labels of a host."""
+    return F.concat_ws(".", F.slice(parts, F.greatest(F.size(parts) - 2, F.lit(1)), 3))
+
+
 def _lexical(pages: DataFrame, url: str) -> DataFrame:
     address = F.coalesce(F.col(url), F.lit(""))
     parts = F.split("host", r"\.")
     return computed(pages, {
-        "suffix": F.concat_ws(".", F.slice(parts, F.greatest(F.size(parts) - 2, F.lit(1)), 3)),
+        "suffix": _suffix(parts),
         "length": F.length(address).cast("double"),
         "host_length": F.length("host").cast("double"),
         "depth": F.size(F.array_remove(F.split("path", "/"), "")).cast("double"),
         "digit_ratio": F.length(F.regexp_replace(address, "[^0-9]+", "")) / F.greatest(F.length(address), F.lit(1)),
-        "entropy": _entropy(F.substring(F.col("host"), 1, 253)),
+        "entropy": _entropy(F.col("host")),
         "n_params": F.length(F.regexp_replace(address, "[^=]+", "")).cast("double"),
         "n_hyphens": F.length(F.regexp_replace("host", "[^-]+", "")).cast("double"),
         "n_labels": F.size(parts).cast("double")})
@@ -138,13 +145,15 @@ def train(labelled: DataFrame, training: Training = Training()) -> UrlModel:
     The suffix statistics of a training row leave out that row, so the trees
     don't learn to read its own label from them.
     """
-    total = labelled.count()
+    suffix = _suffix(F.split("host", r"\.")).alias("suffix")
+    sums = stored(with_parts(labelled).groupBy(suffix).agg(F.sum("bad").alias("bad_sum"), F.count("*").alias("n")),
+                  "suffix-labels")
+    suffixes = sums.select("suffix", (F.col("bad_sum") / F.col("n")).alias("suffix_bad_share"),
+                           F.log1p("n").alias("suffix_log_count"))
+    total = sums.agg(F.sum("n")).first()[0] or 0
     share = min(1.0, training.max_rows / max(total, 1))
     picked = labelled.filter(F.pmod(F.xxhash64("url", F.lit(training.seed)), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = _lexical(with_parts(picked), "url").cache()
-    sums = rows.groupBy("suffix").agg(F.sum("bad").alias("bad_sum"), F.count("*").alias("n"))
-    suffixes = sums.select("suffix", (F.col("bad_sum") / F.col("n")).alias("suffix_bad_share"),
-                           F.log1p("n").alias("suffix_log_count"))
     kinds = {row["bad"] for row in rows.select("bad").distinct().limit(2).collect()}
     if len(kinds) < 2:
         return UrlModel(None, None, training)
