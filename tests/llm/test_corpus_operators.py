@@ -91,6 +91,15 @@ def test_template_lines_go_but_for_the_first(documents, rows):
             assert r["text"] == texts[r["doc_id"]]
 
 
+def test_equal_lines_go_however_short_or_full_of_numbers(spark):
+    # Made-up lines.
+    repeated = ["Share this article", "Tel 030 1234567 Fax 030 1234568"]
+    texts = ["\n".join([f"only here {i}", "", *repeated]) for i in range(9)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_repeated_lines(frame).collect()}
+    assert got == {0: texts[0]} | {i: f"only here {i}\n" for i in range(1, 9)}
+
+
 def test_secrets_are_found_through_layers():
     # The credentials here are made up for the test.
     secret = "password: hunter2hunter2"

@@ -7,10 +7,14 @@ place is a variable field and becomes ``<*>``. Lines that then read alike are
 one template. A template that many documents hold is boilerplate: its first
 line in the corpus stays, all others are dropped.
 
+Equal lines need no such tree. However short they are, and however many numbers
+they hold, they are a template of their own unless a wider one covers them.
+
 Counts are sums that combine before the shuffle, so a line on a third of all
 pages costs one row per map task. Only places and hashes of lines move between
 machines until the dropped places meet the texts, once, at the end.
 
+* Lines are equal if their tokens are; blank lines are never dropped.
 * A document counts once for a template, however many of its lines follow it.
 * NULL and empty texts have no lines to drop and stay as they are.
 * Rows that share a key and a text are one document; each gets the same result.
@@ -26,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.columns import SPACE, let
+from tillflow.llm.columns import let, split_words
 from tillflow.llm.work_tables import stored
 from tillflow.sources.tables import read_table
 
@@ -39,28 +43,29 @@ class Tree:
 
     #: Leading tokens that choose a line's leaf, after their number.
     depth: int = 3
-    #: Shorter lines say too little to be told from ordinary text.
+    #: Shorter lines say too little to be told from ordinary text, unless they are equal.
     min_tokens: int = 4
     #: Documents that a template, and a constant token in its leaf, must occur in.
     min_documents: int = 8
-    #: Share of a template's tokens that must be constant.
+    #: Share of a template's tokens that must be constant, unless its lines are equal.
     min_constant: float = 0.6
 
 
-def _tokens(line: Column) -> Column:
+def _masked(line: Column, tokens: Column) -> Column:
     """The tokens of a line; those with a digit are variable from the start."""
-    tokens = F.array_remove(F.split(line, SPACE), "")
     masked = F.transform(tokens, lambda token: F.when(token.rlike("[0-9]"), WILDCARD).otherwise(token))
     return F.when(line.rlike("[0-9]"), masked).otherwise(tokens)
 
 
 def _lines(documents: DataFrame, tree: Tree, key: str, text: str) -> DataFrame:
-    """The lines long enough to be templates, with their place, tokens and leaf."""
+    """All lines but blank ones, with their place and tokens; ``leaf`` is NULL for those too short for the tree."""
     rows = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"),
                             F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    rows = rows.select("key", "version", "at", _tokens(F.col("line")).alias("tokens"))
-    rows = rows.filter(F.size("tokens") >= tree.min_tokens)
-    return rows.withColumns({"leaf": F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.depth)),
+    rows = rows.select("key", "version", "at", "line", split_words(F.col("line")).alias("words"))
+    rows = rows.filter(F.size("words") > 0).select(
+        "key", "version", "at", F.xxhash64("words").alias("exact"), _masked(F.col("line"), F.col("words")).alias("tokens"))
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.depth))
+    return rows.withColumns({"leaf": F.when(F.size("tokens") >= tree.min_tokens, leaf),
                              "line_hash": F.xxhash64("tokens")})
 
 
@@ -85,11 +90,17 @@ def repeated_lines(documents: DataFrame, tree: Tree = Tree(), key: str = "doc_id
     """The lines to drop: ``key``, ``version`` (hash of the text) and ``dropped``, their sorted places."""
     lines = _lines(documents, tree, key, text)
     places = stored(lines.drop("tokens"), "line-places")
-    busy = stored(places.groupBy("leaf").count().filter(F.col("count") >= tree.min_documents).select("leaf"),
+    busy = stored(places.filter("leaf is not null").groupBy("leaf").count().filter(F.col("count") >= tree.min_documents).select("leaf"),
                   "line-leaves")
     templates = stored(_templates(lines.join(busy, "leaf", "left_semi"), tree), "line-templates")
-    found = places.join(templates, "line_hash").groupBy("template", "key", "version").agg(
-        F.collect_set("at").alias("places"))
+    equal = places.groupBy("exact", "line_hash", F.col("leaf").isNull().alias("short")).count().filter(
+        F.col("count") >= tree.min_documents)
+    covered = equal.join(templates.select("line_hash", F.lit(False).alias("short")), ["line_hash", "short"], "left_anti")
+    equal = stored(covered.select("exact"), "equal-lines")
+    columns = ["template", "key", "version", "at"]
+    matches = places.filter("leaf is not null").join(templates, "line_hash").select(columns).union(
+        places.join(equal, "exact").withColumn("template", F.col("exact")).select(columns))
+    found = matches.groupBy("template", "key", "version").agg(F.collect_set("at").alias("places"))
     found = stored(found, "line-matches")
     recurring = found.groupBy("template").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "version", F.array_min("places").alias("at"))).alias("first")
