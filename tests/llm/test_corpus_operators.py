@@ -115,6 +115,25 @@ def test_secrets_are_found_through_layers():
     assert secret_scan.find_secrets("") == ([], [], 0)
 
 
+def test_secrets_are_found_in_wrapped_prefixed_and_large_layers(monkeypatch):
+    # The credentials here are made up for the test.
+    secret = b"some words before it, password: hunter2hunter2, and others after it to fill a line or two of text"
+    noise = random.Random(3).randbytes(150)
+    wrapped = [base64.encodebytes(data).decode().strip() for data in (secret, gzip.compress(noise + secret))]
+    code = base64.b64encode(secret).decode()
+    prefixed = [f"{before}{code}" for before in ("https://x.io/u/", "id_", "ab-", "abc")]
+    prefixed.append("https://x.io/u/" + base64.b64encode(zlib.compress(secret * 2)).decode())
+    for hidden in [*wrapped, *prefixed, "https://x.io/?q=%FC&password%3Dhunter2hunter2"]:
+        text = f"é before {hidden}\nand after"
+        _, spans, oversized = secret_scan.find_secrets(text)
+        assert {kind for kind, _, _ in spans} == {"assign"} and not oversized
+        assert all(text[start:end] in hidden for _, start, end in spans)
+    monkeypatch.setattr(secret_scan, "MAX_LAYER_BYTES", 1000)
+    monkeypatch.setattr(secret_scan, "OVERLAP_BYTES", 100)
+    large = base64.b64encode(gzip.compress(b"." * 1980 + b" password: hunter2hunter2 " + b"." * 3000)).decode()
+    assert secret_scan.find_secrets(large) == ([], [("assign", 0, len(large))], 1)
+
+
 def test_plain_finds_stay_and_rows_are_complete(documents, rows):
     got = secret_scan.scan_documents(documents).collect()
     assert Counter(r["doc_id"] for r in got) == Counter(row[0] for row in rows)

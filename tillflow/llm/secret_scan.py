@@ -10,17 +10,18 @@ Texts are scanned in Arrow batches where they are read; nothing is shuffled.
 
 * NULL counts as an empty text; empty texts have no finds.
 * A layer seen before in the same text (a cycle) is not opened again at the same place.
-* A compressed layer of more than ``MAX_LAYER_BYTES`` is not opened, but counted in ``n_oversized``.
+* Base64 may be wrapped over lines and may follow other characters of its alphabet, as in a path.
+* A compressed layer of more than ``MAX_LAYER_BYTES`` is scanned in overlapping blocks, and counted in ``n_oversized``.
 * Repeated rows are scanned alike, each on its own; further columns of the input are left out.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 from urllib.parse import unquote_to_bytes
 
 import pyarrow as pa
@@ -38,10 +39,18 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 MIN_VALUE, MIN_ACCESS = 8, 16
 
 #: Encoded passages. Escapes are single characters; runs of them with text between decode as one layer.
-PERCENT = re.compile(r"[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
+PERCENT = re.compile(r"(?<![!-~])[!-~]*%[0-9A-Fa-f]{2}[!-~]*")
 ESCAPED = re.compile(r"\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#x[0-9A-Fa-f]{1,6};")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64, with the lines below it that hold nothing else.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++(?==*[ \t]*(?:\r?\n|\Z)))*={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
+#: Where compressed data may start in base64: at the front, after a separator, or with the mark of gzip.
+STARTS = re.compile(r"^|(?<=[+/])|(?=H4sI)")
+#: No secret, and no encoding of one, is shorter than this.
+TEXT = re.compile(rb"[\t\n\r\x20-\x7E]{14}")
 MAX_LAYER_BYTES = 64 << 20
+#: What a block of a larger layer repeats of the one before.
+OVERLAP_BYTES = 1 << 20
 
 Span = tuple[str, int, int]
 
@@ -55,26 +64,22 @@ def plain_finds(text: str) -> list[Span]:
     return found
 
 
-def _readable(data: bytes) -> str | None:
-    """The text that the bytes spell, or None for bytes that are not text."""
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    strange = sum(1 for c in text if not c.isprintable() and c not in "\r\n\t")
-    return text if text and strange * 20 <= len(text) else None
-
-
-def _inflate(data: bytes) -> tuple[bytes | None, bool]:
-    """Decompress gzip or zlib data; also whether it was too large to open."""
+def _inflated(data: memoryview) -> Iterator[bytes]:
+    """The content of gzip or zlib data, in overlapping blocks; nothing for other data."""
     if data[:2] != b"\x1f\x8b" and (len(data) < 2 or data[0] & 15 != 8 or (data[0] << 8 | data[1]) % 31):
-        return None, False
-    engine = zlib.decompressobj(47)
-    try:
-        out = engine.decompress(data, MAX_LAYER_BYTES)
-    except zlib.error:
-        return None, False
-    return (None, True) if engine.unconsumed_tail else (out, False)
+        return
+    engine, before = zlib.decompressobj(47), b""
+    while len(data):
+        try:
+            out = engine.decompress(data, MAX_LAYER_BYTES)
+            data = engine.unconsumed_tail
+            if not data:
+                out += engine.flush()
+        except zlib.error:
+            return
+        if out:
+            yield before + out
+        before = out[-OVERLAP_BYTES:]
 
 
 def _unescape(match: re.Match) -> str:
@@ -83,12 +88,49 @@ def _unescape(match: re.Match) -> str:
     return chr(value) if value < 0x110000 and not 0xD800 <= value < 0xE000 else code
 
 
-def _layers(text: str) -> Iterator[tuple[str | None, list[tuple[int, int]] | tuple[int, int]]]:
+def _decoded(code: str) -> list[bytes]:
+    """What base64 spells if it starts at its first, second, third or fourth character."""
+    out = []
+    for skip in range(4):
+        part = code[skip:]
+        if len(part) % 4 == 1:
+            part = part[:-1]  # six bits make no byte
+        out.append(binascii.a2b_base64(part + "=" * (-len(part) % 4)))
+    return out
+
+
+def _base64_layers(passage: re.Match) -> Iterator[tuple[str | None, list[tuple[int, int]] | tuple[int, int]]]:
+    """The layers in one passage of base64, each with the lines that it comes from."""
+    lines = [(m[0].rstrip("="), (passage.start() + m.start(), passage.start() + m.end()))
+             for m in BASE64_LINE.finditer(passage[0])]
+    code = "".join(line for line, _ in lines).replace("-", "+").replace("_", "/")
+    if code.isalpha() and (code.islower() or code[1:].islower()):
+        return  # a long word
+    decoded = _decoded(code)
+    line_of = [span for line, span in lines for _ in line] if len(lines) > 1 else []
+    for skip, data in enumerate(decoded):
+        if TEXT.search(data):
+            # Three bytes come from four characters.
+            yield data.decode("latin-1"), [
+                (line_of[skip + i * 4 // 3][0], line_of[skip + (i * 4 + 3) // 3][1]) for i in range(len(data))
+            ] if line_of else passage.span()
+    for m in STARTS.finditer(code):
+        whole = (line_of[m.start()][0], passage.end()) if line_of and m.start() < len(code) else passage.span()
+        for number, block in enumerate(_inflated(memoryview(decoded[m.start() % 4])[m.start() // 4 * 3:])):
+            if number == 1:
+                yield None, whole
+            yield block.decode("latin-1"), whole
+
+
+def _layers(text: str, whole: bool) -> Iterator[tuple[str | None, list[tuple[int, int]] | tuple[int, int]]]:
     """Decoded layers of ``text``, with the original place of each character or of the whole layer.
 
-    A layer of None stands for compressed data too large to open.
+    The places of single characters are left out where ``text`` has but one place
+    as a ``whole``. A layer of None says that the one at its place is oversized.
     """
-    if "\\" in text or "&#" in text:
+    if whole and ("\\" in text or "&#" in text):
+        yield ESCAPED.sub(_unescape, text), (0, len(text))
+    elif "\\" in text or "&#" in text:
         out, places, last = [], [], 0
         for m in ESCAPED.finditer(text):
             out += [text[last:m.start()], _unescape(m)]
@@ -98,31 +140,31 @@ def _layers(text: str) -> Iterator[tuple[str | None, list[tuple[int, int]] | tup
             yield "".join(out) + text[last:], places + [(i, i + 1) for i in range(last, len(text))]
     if "%" in text:
         for m in PERCENT.finditer(text):
-            if (layer := _readable(unquote_to_bytes(m[0]))) and layer != m[0]:
-                yield layer, m.span()
+            yield unquote_to_bytes(m[0]).decode("utf-8", "replace"), m.span()
     for m in BASE64.finditer(text):
-        code = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if code.isalpha() and (code.islower() or code[1:].islower()):
-            continue  # a long word
-        try:
-            data = base64.b64decode(code + "=" * (-len(code) % 4))
-        except binascii.Error:
-            continue
-        inflated, oversized = _inflate(data)
-        if oversized:
-            yield None, m.span()
-        elif layer := _readable(inflated if inflated is not None else data):
-            yield layer, m.span()
+        yield from _base64_layers(m)
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span], int]:
-    """Plain finds, all finds with those of decoded layers, and the number of layers too large to open."""
+    """Plain finds, all finds with those of decoded layers, and the number of oversized layers."""
     order = {kind: k for k, kind in enumerate(KINDS)}
     plain = sorted(plain_finds(text), key=lambda s: (s[1], order[s[0]]))
     found, oversized = set(plain), 0
-    work, seen = [(text, None)], {(text, None)}
+
+    def mark(layer: str, first: int, last: int) -> tuple[bytes, int, int]:
+        return blake2b(layer.encode("utf-8", "surrogatepass"), digest_size=16).digest(), first, last
+
+    # The innermost layer comes first, so that only one large layer of each depth is held.
+    work, seen = [(_layers(text, False), None)], {mark(text, 0, len(text))}
     while work:
-        layer, places = work.pop()
+        layers, places = work[-1]
+        inner, at = next(layers, (None, None))
+        if at is None:
+            work.pop()
+            continue
+        if inner is None:
+            oversized += 1
+            continue
 
         def original(start: int, end: int) -> tuple[int, int]:
             if places is None:
@@ -131,19 +173,15 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span], int]:
                 return places
             return places[start][0], places[end - 1][1]
 
-        for inner, at in _layers(layer):
-            if inner is None:
-                oversized += 1
-                continue
-            whole = isinstance(at, tuple)
-            mapped = original(*at) if whole else [original(*place) for place in at]
-            mark = (inner, mapped if whole else None)
-            if mark in seen:
-                continue
-            seen.add(mark)
-            work.append((inner, mapped))
-            for kind, start, end in plain_finds(inner):
-                found.add((kind, *mapped) if whole else (kind, mapped[start][0], mapped[end - 1][1]))
+        whole = isinstance(at, tuple) or isinstance(places, tuple)
+        mapped = original(*at) if isinstance(at, tuple) else places if whole else [original(*place) for place in at]
+        known = mark(inner, *(mapped if whole else (mapped[0][0], mapped[-1][1])))
+        if known in seen:
+            continue
+        seen.add(known)
+        work.append((_layers(inner, whole), mapped))
+        for kind, start, end in plain_finds(inner):
+            found.add((kind, *mapped) if whole else (kind, mapped[start][0], mapped[end - 1][1]))
     return plain, sorted(found, key=lambda s: (s[1], order[s[0]], s[2])), oversized
 
 
