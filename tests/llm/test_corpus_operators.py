@@ -230,6 +230,24 @@ def test_every_window_has_its_share_of_each_source():
     assert counts == {(s, q): n for s in range(10) for q, n in enumerate((500, 300, 200))}
 
 
+def test_small_sources_and_targets_get_their_shares(spark, tokenizer):
+    # Made-up texts: 100 sources of eight documents each, too small for a token in every window of 32.
+    made = [(100 * k + s, "one two three", f"s{s}") for s in range(100) for k in range(8)]
+    frame = spark.createDataFrame(made, "doc_id int, text string, source string")
+    got = packing.pack(frame, tokenizer, window=32).filter("start = 0").collect()
+    last = max(r["sequence_id"] for r in got) + 1
+    counts = Counter((r["doc_id"] % 100, 4 * r["sequence_id"] // last) for r in got)
+    assert len(got) == 800 and all(1 <= counts[s, quarter] <= 3 for s in range(100) for quarter in range(4))
+    hot = frame.withColumn("source", F.when(F.col("doc_id") < 600, "hot").otherwise("cold"))
+    pieces = packing.pack(hot, tokenizer, window=32, shares={"hot": 0.5}).collect()
+    filled = Counter()
+    for r in pieces:
+        filled[r["sequence_id"], r["doc_id"] < 600] += r["length"]
+    windows = sum(r["length"] for r in pieces) // 32
+    assert all(filled[k, True] == filled[k, False] == 16 for k in range(windows // 2 - 1))
+    assert all(filled[k, True] + filled[k, False] == 32 for k in range(windows))
+
+
 def test_token_counts_match_a_unigram_tokenizer(rows):
     from tokenizers import Tokenizer, models, pre_tokenizers
 

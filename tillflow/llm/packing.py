@@ -9,9 +9,10 @@ are all. So each task finds the windows of its own documents by arithmetic,
 deficits carry over windows and partitions alike, and every window but the last
 is full.
 
-The shares are those of the corpus, so that all queues run dry together and each
-token is packed once. A source too small for one token a window shares a queue
-with others like it.
+Unless told otherwise, the shares are those of the corpus, so that all queues run
+dry together. With other shares some run dry early; those left then fill the
+windows in proportion, and each token is still packed once. Sources too small for
+one token a window share a queue, in which the documents of each are spread evenly.
 
 * A NULL or empty text is its end token alone.
 * NULL sources are a source of their own; so are repeated rows documents of their own.
@@ -23,7 +24,9 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
 from functools import lru_cache
 
 import numpy as np
@@ -41,6 +44,8 @@ WINDOW = 2048
 END_ID = 1
 #: Words whose ids a task remembers; beyond that it starts anew.
 REMEMBERED = 1_000_000
+#: Target shares are rounded to whole numbers of these.
+UNITS = 1_000_000
 
 
 class WordEncoder:
@@ -122,51 +127,96 @@ def tokenized(documents: DataFrame, tokenizer: str, key: str = "doc_id", source:
                                    "ids binary")
 
 
-def _queues(tokens: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
-    """Where each source's tokens of each part begin in their queue, and the queues' running totals.
+def _queues(tokens: DataFrame, window: int, shares: Mapping[str | None, float]) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """Where each source's tokens of each part begin, and the tokens and weight of each queue.
 
-    At most ``window`` sources have a token in every window, so the list has at
-    most one entry more than that.
+    ``queue`` is the source's own, or that of the small sources, which are ``shared``.
+    Besides those with a target, at most ``window`` sources have a queue of their own.
     """
     sums = stored(tokens.groupBy("source", "part").agg(F.sum("n").alias("n")), "source-tokens")
     sources = sums.groupBy("source").agg(F.sum("n").alias("n"))
-    total = sources.agg(F.sum("n").alias("n")).first()["n"] or 0
-    large = sources.filter(F.col("n") * window >= total).orderBy(F.desc("n"), "source").collect()
-    sizes = [row["n"] for row in large]
-    rest = total - sum(sizes)
-    if rest * window >= total and rest:
-        sizes.append(rest)  # the small sources fill a queue of their own
-    elif rest:
-        sizes[-1] += rest  # or follow the smallest of the large ones
+    has_target = F.lit(False)
+    for name in shares:
+        has_target = has_target | F.col("source").eqNullSafe(F.lit(name))
+    chosen = [(row["source"], row["n"], round(shares[row["source"]] * UNITS)) for row in sources.filter(has_target).collect()]
+    others = sources.filter(~has_target).agg(F.sum("n")).first()[0] or 0
+    left = UNITS - sum(units for _, _, units in chosen)
+    if left < (others > 0) or any(units <= 0 for _, _, units in chosen):
+        raise ValueError("target shares must be positive and leave a part of the window for the other sources")
+    least = -(-others * UNITS // (max(left, 1) * window))
+    large = [(row["source"], row["n"]) for row in
+             sources.filter(~has_target & (F.col("n") >= least)).orderBy(F.desc("n"), "source").collect()]
+    rest = others - sum(n for _, n in large)
+    if large and 0 < rest < least:
+        rest += large.pop()[1]  # too few tokens for a queue without the smallest of the large ones
+    queues = [(True, name, n, n * left) for name, n in large] + [(False, None, rest, rest * left)] * (rest > 0)
+    queues += [(True, name, n, units * max(others, 1)) for name, n, units in chosen]
+    queues.sort(key=lambda queue: Fraction(queue[2], queue[3]))  # the first to run dry comes first
+    shared = next((i for i, queue in enumerate(queues) if not queue[0]), 0)
     numbers = sums.sparkSession.createDataFrame(
-        [(row["source"], i) for i, row in enumerate(large)], f"name {sums.schema['source'].dataType.simpleString()}, queue int")
-    rows = sums.join(F.broadcast(numbers), sums["source"].eqNullSafe(numbers["name"]), "left").fillna(
-        max(len(sizes) - 1, 0), ["queue"])
-    parts = rows.groupBy("queue", "part").agg(F.sum("n").alias("n"))
-    before = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("queue", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_first"))
-    inside = Window.partitionBy("queue", "part").orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("inside", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(parts, ["queue", "part"])
-    starts = rows.select(F.col("source").alias("_source"), F.col("part").alias("_part"), "queue",
-                         (F.col("part_first") + F.col("inside")).alias("first"))
-    return stored(starts, "source-starts"), [0, *np.cumsum(np.array(sizes, dtype=object)).tolist()] if sizes else [0]
-
-
-def pieces_of(first: int, size: int, queue: int, totals: list[int], window: int) -> Iterator[tuple[int, int, int, int]]:
+        [(name, i) for i, (own, name, _, _) in enumerate(queues) if own],
+        f"name {sums.schema['source'].dataType.simpleString()}, queue int")
+    rows = sums.join(F.broadcast(numbers), sums["source"].eqNullSafe(numbers["name"]), "left")
+    whole = Window.partitionBy("source")
+    before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.select(
+        F.col("source").alias("_source"), F.col("part").alias("_part"), F.coalesce("queue", F.lit(shared)).alias("queue"),
+        F.col("queue").isNull().alias("shared"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"),
+        F.sum("n").over(whole).alias("size"))
+    return stored(starts, "source-starts"), [(n, weight) for _, _, n, weight in queues]
+
+
+def _spread(rows: DataFrame, window: int, total: int) -> DataFrame:
+    """Places in the shared queue, by ``_source`` and ``_first``: each source's documents at even distances."""
+    phase = F.pmod(F.xxhash64("source"), F.lit(UNITS)) / UNITS
+    at = rows.select("source", "first", "n", ((F.col("first") + phase * F.col("n")) / F.col("size")).alias("at"))
+    at = stored(at.withColumn("stretch", F.floor(F.col("at") * (total // (256 * window) + 1))), "shared-queue")
+    before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = at.groupBy("stretch").agg(F.sum("n").alias("n")).select(
+        "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("begin"))
+    inside = Window.partitionBy("stretch").orderBy("at", "source", "first").rowsBetween(Window.unboundedPreceding, -1)
+    return at.withColumn("inside", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(stretches, "stretch").select(
+        F.col("source").alias("_source"), F.col("first").alias("_first"), (F.col("begin") + F.col("inside")).alias("place"))
+
+
+def _running(numbers: Sequence[int]) -> list[int]:
+    return [0, *np.cumsum(np.array(numbers, dtype=object)).tolist()] if numbers else [0]
+
+
+def run_dry(totals: list[int], weights: list[int]) -> list[int]:
+    """Tokens that all queues have sent when each runs dry, from their running totals and weights."""
+    out = []
+    for i in range(len(totals) - 1):
+        size, weight = totals[i + 1] - totals[i], weights[i + 1] - weights[i]
+        out.append(totals[i] - (-size * (weights[-1] - weights[i]) // weight))
+    return out
+
+
+def pieces_of(first: int, size: int, queue: int, totals: list[int], window: int, weights: list[int] | None = None,
+              dry: Sequence[int] = ()) -> Iterator[tuple[int, int, int, int]]:
     """Sequence, offset in it, start and length of each piece of a document.
 
     ``first`` is the document's place in its queue; ``totals`` are the running
-    sums of the queues' tokens, from 0.
+    sums of the queues' tokens, from 0, and ``weights`` those of their weights, if
+    these differ; ``dry`` then tells when each queue runs dry, in rising order.
     """
     total, low, high = totals[-1], totals[queue], totals[queue + 1]
+    weights = weights or totals
 
     def sent(sequences: int) -> tuple[int, int]:
         """Tokens sent by the queues before this one, and by those up to it."""
         tokens = min(sequences * window, total)
-        return tokens * low // total, tokens * high // total
+        done = bisect_right(dry, tokens)
+        more, weight = tokens - totals[done], weights[-1] - weights[done]
+        return tuple(totals[q] if q <= done else totals[done] + more * (weights[q] - weights[done]) // weight
+                     for q in (queue, queue + 1))
 
     at, end = first, first + size
-    sequence = max(0, first * total // ((high - low) * window) - 2)
+    if dry:
+        reached = bisect_left(range(total // window + 1), first, key=lambda k: sent(k)[1] - sent(k)[0])
+    else:
+        reached = first * total // ((high - low) * window)
+    sequence = max(0, reached - 2)
     before = sent(sequence)
     while at < end:
         after = sent(sequence + 1)
@@ -178,16 +228,29 @@ def pieces_of(first: int, size: int, queue: int, totals: list[int], window: int)
 
 
 def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW, key: str = "doc_id", source: str = "source",
-         text: str = "text") -> DataFrame:
+         text: str = "text", shares: Mapping[str | None, float] | None = None) -> DataFrame:
     """Pieces of documents, each with its place in a sequence of ``window`` tokens.
 
+    ``shares`` gives sources their part of each window; the others divide what is
+    left in proportion to their tokens.
+
     Returns ``doc_id``, ``start`` and ``length`` in the document's ids, ``ids``
     (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset``.
     """
     tokens = stored(tokenized(documents, tokenizer, key, source, text), "tokens")
-    starts, totals = _queues(tokens, window)
+    starts, queues = _queues(tokens, window, shares or {})
+    totals, weights = _running([n for n, _ in queues]), _running([weight for _, weight in queues])
+    dry = run_dry(totals, weights) if shares else []
     rows = tokens.join(starts, tokens["source"].eqNullSafe(starts["_source"]) & (tokens["part"] == starts["_part"]))
-    rows = rows.select("id", "ids", "n", "queue", (F.col("first") + F.col("place")).alias("first"))
+    rows = rows.withColumn("first", F.col("first") + F.col("place"))
+    columns = ["id", "ids", "n", "queue", "first"]
+    if small := starts.filter("shared").select("queue").first():
+        places = _spread(rows.filter("shared"), window, queues[small["queue"]][0])
+        spread = rows.filter("shared").drop("_source", "place").join(
+            places, F.col("source").eqNullSafe(places["_source"]) & (F.col("first") == places["_first"]))
+        rows = rows.filter("not shared").select(columns).union(
+            spread.select("id", "ids", "n", "queue", F.col("place").alias("first")))
+    rows = rows.select(columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,7 +258,7 @@ def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW, key: str =
             columns = (batch.column(name).to_pylist() for name in ("ids", "n", "queue", "first"))
             for row, (ids, n, queue, first) in enumerate(zip(*columns, strict=True)):
                 numbers = np.frombuffer(ids, dtype="<u2" if len(ids) == 2 * n else "<u4").astype("<u4").tobytes()
-                for piece in pieces_of(first, n, queue, totals, window):
+                for piece in pieces_of(first, n, queue, totals, window, weights, dry):
                     which.append(row)
                     pieces.append(piece)
                     parts.append(numbers[4 * piece[2]:4 * (piece[2] + piece[3])])
