@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -78,3 +79,53 @@ def groups(rows, percent=85):
     smallest = {g: min((k for k, h in zip(keys, group, strict=True) if h == g and k is not None), default=None)
                 for g in set(group)}
     return [(key, len(s), smallest[g] if s else key) for key, s, g in zip(keys, sets, group, strict=True)]
+
+
+def phrases(rows, least, covered, top):
+    """(lang, rank, phrase, a, l, r, n, score) of the strongest phrases for (text, lang) rows."""
+    counts, totals = defaultdict(Counter), Counter()
+    for text, lang in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower_ascii(text)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            totals[lang or "und"] += len(words)
+            for size in range(1, 5):
+                counts[lang or "und"].update(tuple(words[i:i + size]) for i in range(len(words) - size + 1))
+    out = []
+    for lang, found in counts.items():
+        candidates = {p: a for p, a in found.items() if len(p) > 1 and a >= least}
+        inner = {}
+        for p, a in candidates.items():
+            for size in range(2, len(p)):
+                for i in range(len(p) - size + 1):
+                    part = p[i:i + size]
+                    inner[part] = max(inner.get(part, 0), a)
+        ranked = []
+        for p, a in candidates.items():
+            if 100 * inner.get(p, 0) >= covered * a:
+                continue
+            cuts = [(2_000_000 * a // (found[p[:k]] + found[p[k:]]), k) for k in range(1, len(p))]
+            score, k = min(cuts)
+            ranked.append((-score, -a, " ".join(p).encode(), found[p[:k]], found[p[k:]]))
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(ranked)[:top], 1):
+            out.append((lang, rank, phrase.decode(), -a, left, right, totals[lang], -score))
+    return out
+
+
+def ranking(rows, queries, top=10):
+    """(item, rank, document, score) of the best documents for (id, text) rows and queries."""
+    counts = [(key, Counter(ALPHANUMERIC.findall(lower_ascii(text)))) for key, text in rows]
+    counts = [(key, found, found.total()) for key, found in counts if found]
+    n_docs, n_terms = len(counts), sum(size for _, _, size in counts)
+    holding = Counter(term for _, found, _ in counts for term in found)
+    out = []
+    for item, text in set(queries):
+        terms = [(t, math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holding[t] + 1))))
+                 for t in ALPHANUMERIC.findall(lower_ascii(text))]
+        scores = []
+        for key, found, size in counts:
+            m = 25 + 75 * size * n_docs // n_terms
+            score = sum(w * (1_000_000_000 * found[t] // (1000 * found[t] + 8 * m)) for t, w in terms if t in found)
+            if score > 0:
+                scores.append((-score, key is None, key))
+        out += [(item, rank, key, -score) for rank, (score, _, key) in enumerate(sorted(scores)[:top], 1)]
+    return out

@@ -41,9 +41,10 @@ def _class(word_bytes: np.ndarray, fold_case: bool) -> tuple[np.ndarray, np.ndar
     return word_bytes, codes
 
 
-def _white_space_words(fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
+def word_class(ends: bytes, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Words are what lies between the bytes ``ends``; with ``fold_case`` A-Z count as a-z."""
     word = np.ones(256, dtype=bool)
-    word[[32, *range(9, 14)]] = False
+    word[list(ends)] = False
     return _class(word, fold_case)
 
 
@@ -54,13 +55,21 @@ def _alphanumeric_words() -> tuple[np.ndarray, np.ndarray]:
 
 
 #: Words end at ASCII white space and keep their case.
-PLAIN = _white_space_words(False)
+PLAIN = word_class(b" \t\n\x0b\x0c\r", fold_case=False)
 #: Words end at ASCII white space; A-Z count as a-z.
-FOLDED = _white_space_words(True)
+FOLDED = word_class(b" \t\n\x0b\x0c\r", fold_case=True)
 #: Words are runs of digits, ASCII letters (A-Z as a-z) and all other characters beyond ASCII.
 ALPHANUMERIC = _alphanumeric_words()
 
 
+def group_starts(*keys: np.ndarray) -> np.ndarray:
+    """Where each group of equal neighbours begins, in arrays sorted alike."""
+    new = np.ones(len(keys[0]), dtype=bool)
+    if len(new):
+        new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return np.flatnonzero(new)
+
+
 @lru_cache(maxsize=2)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the multiplier and of its inverse for 2**bits places."""
