@@ -2,7 +2,12 @@
 
 Each stage works on what the one before it kept. A stage's result is written as
 Parquet and read again, so that a stage starts from files and not from the work
-of all stages before it.
+of all stages before it. Documents carry their columns through all stages but the
+last, whatever these are called.
+
+* Documents with a NULL or empty text don't pass the quality rules.
+* Of repeated rows one stays; rows that share an id, or have none, are judged each by its own text.
+* An empty table stays empty in every stage.
 """
 
 from __future__ import annotations
@@ -23,42 +28,48 @@ NEAR_COPIES = MinHash(percent=80, margin=0.22)
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a stored number, ``_row``, that tells rows apart whatever their ids are."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    """Each document as one stored ``row``, with a ``number`` that tells rows apart whatever their ids are."""
+    return stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")),
+                  "numbered-documents")
 
 
 def _matching(numbered: DataFrame, rows: DataFrame) -> DataFrame:
-    """The numbered documents whose ``_row`` is among ``rows``, without their numbers."""
-    return numbered.join(rows, "_row", "left_semi").drop("_row")
+    """The numbered documents whose ``number`` is among ``rows``, with their own columns."""
+    return numbered.join(rows, "number", "left_semi").select("row.*")
+
+
+def _with_text(rows: DataFrame, text: str, columns: list[str]) -> DataFrame:
+    """The ``columns`` of the carried ``row``, with a new text and its length."""
+    new = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
+    return rows.select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in columns])
 
 
 def clean_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their failing lines."""
-    judged = judge_documents(docs, carry=True).filter("kept").select("row.*", "clean_text")
-    return judged.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(
-        docs.columns)
+    return _with_text(judge_documents(docs, carry=True).filter("kept"), "clean_text", docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that many others repeat; those left with no text go."""
-    rest = drop_repeated_lines(docs).filter((F.length("text") > 0) | (F.col("n_lines_dropped") == 0))
-    return rest.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    rest = drop_repeated_lines(docs.select("doc_id", "text", others))
+    return _with_text(rest.filter((F.length("text") > 0) | (F.col("n_lines_dropped") == 0)), "text", docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of near duplicates: one with the smallest id, NULL ids last."""
     numbered = _numbered(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = near_duplicate_groups(numbered.withColumn("_order", order), NEAR_COPIES, key="_order")
-    return _matching(numbered, groups.filter("kept").select("doc_id._row")).select(docs.columns)
+    key = F.col("row.doc_id")
+    order = F.struct(key.isNull().alias("unnamed"), key.alias("doc_id"), "number").alias("order")
+    groups = near_duplicate_groups(numbered.select(order, "row.text"), NEAR_COPIES, key="order")
+    return _matching(numbered, groups.filter("kept").select("doc_id.number"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark, each row judged by its own text."""
     numbered = _numbered(docs)
-    found = find_contamination(numbered, read_table(spark, sf_dir, "benchmark"), key="_row")
-    clean = found.filter(~F.col("contaminated")).select(F.col("doc_id").alias("_row"))
-    return _matching(numbered, clean).select(docs.columns)
+    found = find_contamination(numbered.select("number", "row.text"), read_table(spark, sf_dir, "benchmark"), key="number")
+    return _matching(numbered, found.filter(~F.col("contaminated")).select(F.col("doc_id").alias("number")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
