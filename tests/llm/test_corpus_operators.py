@@ -14,6 +14,7 @@ import brute
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillflow.llm import (decontamination, line_templates, near_duplicates, packing, quality_rules, secret_scan, sharding,
                           substring_dedup, token_counts, url_filter)
@@ -308,3 +309,14 @@ def test_checksums_and_word_patterns_agree_with_the_standard_library(spark):
     row = quality_rules.judge_documents(frame.withColumn("doc_id", F.lit(1))).first()
     assert row["n_words"] == len(re.findall(r"[^\x20\x09-\x0D]+", "é\x1c a\x0bb"))
     assert frame.select(F.crc32(F.col("text").cast("binary"))).first()[0] == zlib.crc32("é\x1c a\x0bb".encode())
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    plain = Tokenizer.from_file(path)
+    monkeypatch.setattr(packing, "REMEMBERED_BYTES", 2000)  # so small that words are forgotten all the time
+    encoder = packing.TextEncoder(path)
+    rng = random.Random(2)
+    for text in ["Hello big World", "don't\u00a0DON'T", " \n\t ", "", "\u00e9e\u0301 12,5% \u4e16\u754c", *[sentence(rng, 60) for _ in range(50)]]:
+        assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == plain.encode(text, add_special_tokens=False).ids

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 import pytest
+from pyspark.sql import functions as F
 
 
 @pytest.mark.parametrize("folder", ["small", "odd"])
@@ -40,3 +41,19 @@ def test_rows_that_share_an_id_are_judged_each_on_its_own(spark, tmp_path):
     spark.createDataFrame([(7, leak)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
     assert sorted(row["text"] for row in clean) == [one] * 3 + [two] * 2
+
+
+def test_columns_of_any_name_come_through_and_an_empty_table_stays_empty(spark, small):
+    # Names that the operators use for their own columns.
+    names = ["clean_text", "n_lines", "n_lines_dropped", "_row", "row", "number", "kept", "words", "order", "key", "_key"]
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    docs = docs.select("*", *[F.concat(F.lit(f"{name} of "), "doc_id").alias(name) for name in names])
+    for start in (docs, docs.limit(0)):
+        rest = start
+        for k, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+            rest = corpus_pipeline.stored(stage(spark, rest, small), f"named-{k}")
+            assert rest.columns == docs.columns
+            assert rest.isEmpty() == start.isEmpty()
+            for name in names:
+                assert rest.filter(F.col(name) != F.concat(F.lit(f"{name} of "), "doc_id")).isEmpty()
+        assert corpus_pipeline.pack_sequences(spark, rest, small).isEmpty() == start.isEmpty()

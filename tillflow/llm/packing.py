@@ -21,13 +21,13 @@ one token a window share a queue, in which the documents of each are spread even
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,26 +36,40 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillflow.llm.columns import only
+from tillflow.llm.word_arrays import slices
 from tillflow.llm.work_tables import stored
 from tillflow.sources.tables import read_table
 
 WINDOW = 2048
 #: The id that ends a document.
 END_ID = 1
-#: Words whose ids a task remembers; beyond that it starts anew.
-REMEMBERED = 1_000_000
+#: Memory for the ids of words that a task has met; it is free again when the task ends.
+REMEMBERED_BYTES = 96 << 20
+#: What a remembered word takes besides its letters and ids.
+ENTRY_BYTES = 160
 #: Target shares are rounded to whole numbers of these.
 UNITS = 1_000_000
 
 
-class WordEncoder:
-    """Ids of texts by a tokenizer that drops white space, so that words encode on their own.
+class TextEncoder:
+    """Ids of texts by a tokenizer file.
 
-    Words repeat far more often than texts, so their ids are remembered. Words of
-    Latin letters skip the tokenizer's text stages, which only lower their case
-    and write their bytes as characters.
+    Where the tokenizer drops white space and lowers case (``WORDWISE``), words
+    encode on their own. They repeat far more often than texts, so their ids are
+    remembered, up to a number of bytes; the words used last stay. Words of Latin
+    letters then skip the text stages, which only lower their case and write their
+    bytes as characters. Any other tokenizer encodes whole texts itself.
     """
 
+    #: The text stages under which words encode on their own.
+    WORDWISE = {
+        "normalizer": {"type": "Sequence", "normalizers": [
+            {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+        "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+            {"type": "Split", "behavior": "Removed", "invert": True,
+             "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+    }
     PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*%&$#|()-]*)")
     #: The character for each byte: itself if it can be printed, else the next one from 256 on.
     HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
@@ -63,64 +77,78 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        stages = json.loads(self.tokenizer.to_str())
+        self.wordwise = all(stages[name] == stage for name, stage in self.WORDWISE.items())
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
 
-    def _part(self, part: str, letters: bool) -> bytes:
-        ids = self.known.get(part)
-        if ids is None:
-            if letters:
-                spelled = part.encode().decode("latin-1").translate(self.CHARACTERS)
-                found = [token.id for token in self.tokenizer.model.tokenize(spelled)]
-            else:
-                found = self.tokenizer.encode(part, add_special_tokens=False).ids
-            ids = self.known[part] = struct.pack(f"<{len(found)}I", *found)
+    def _ids(self, text: str) -> bytes:
+        found = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def _remember(self, word: str, ids: bytes) -> bytes:
+        self.known[word] = ids
+        self.held += ENTRY_BYTES + len(word) + len(ids)
+        if self.held > REMEMBERED_BYTES // 2:
+            self.known, self.older, self.held = {}, self.known, 0
         return ids
 
+    def _part(self, part: str, letters: bool) -> bytes:
+        if ids := self.known.get(part):
+            return ids
+        if ids := self.older.get(part):
+            return self._remember(part, ids)
+        if letters:
+            spelled = part.encode().decode("latin-1").translate(self.CHARACTERS)
+            found = [token.id for token in self.tokenizer.model.tokenize(spelled)]
+            return self._remember(part, struct.pack(f"<{len(found)}I", *found))
+        return self._remember(part, self._ids(part))
+
     def _word(self, word: str) -> bytes:
+        if ids := self.known.get(word):
+            return ids
+        if ids := self.older.get(word):
+            return self._remember(word, ids)
         match = self.PLAIN.fullmatch(word)
         if match is None:
             return self._part(word, False)
         ids = self._part(match[1].lower(), True) + (self._part(match[2], False) if match[2] else b"")
-        self.known[word] = ids
-        return ids
+        return self._remember(word, ids)
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if not self.wordwise:
+            return self._ids(text)
         known = self.known
         words = text.replace("\n", " ").replace("\t", " ").split(" ")
         return b"".join([known.get(word) or self._word(word) for word in words if word])
 
 
-@lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder for each Python worker, so its memory outlasts a task."""
-    return WordEncoder(path)
-
-
 def tokenized(documents: DataFrame, tokenizer: str, key: str = "doc_id", source: str = "source",
               text: str = "text") -> DataFrame:
     """The ids of every document, with its place among those of its source in the same part of the table."""
     rows = only(documents, {"id": key, "source": source, "text": text}).withColumn("part", F.spark_partition_id())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
+        encoder = TextEncoder(tokenizer)  # of this task alone, so that no worker keeps its memory
         end = np.array([END_ID], dtype="<u4").tobytes()
         sent: dict[object, int] = {}
-        for batch in batches:
-            ids = [encoder.encode(text.as_py() or "") + end for text in batch.column("text")]
-            places = []
-            for name, found in zip(batch.column("source").to_pylist(), ids, strict=True):
-                places.append(sent.get(name, 0))
-                sent[name] = places[-1] + len(found) // 4
-            packed = [np.frombuffer(found, dtype="<u4") for found in ids]
-            small = pa.array([found.astype("<u2").tobytes() if found.max() < 65536 else found.tobytes()
-                              for found in packed], pa.binary())
-            yield pa.RecordBatch.from_arrays([
-                batch.column("id"), batch.column("source"), batch.column("part"), pa.array(places, pa.int64()),
-                pa.array([len(found) for found in packed], pa.int64()), small],
-                names=["id", "source", "part", "place", "n", "ids"])
+        for whole in batches:
+            for first, last in slices(whole.column("text")):
+                batch = whole.slice(first, last - first)
+                ids = [encoder.encode(text.as_py() or "") + end for text in batch.column("text")]
+                places = []
+                for name, found in zip(batch.column("source").to_pylist(), ids, strict=True):
+                    places.append(sent.get(name, 0))
+                    sent[name] = places[-1] + len(found) // 4
+                packed = [np.frombuffer(found, dtype="<u4") for found in ids]
+                small = pa.array([found.astype("<u2").tobytes() if found.max() < 65536 else found.tobytes()
+                                  for found in packed], pa.binary())
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("id"), batch.column("source"), batch.column("part"), pa.array(places, pa.int64()),
+                    pa.array([len(found) for found in packed], pa.int64()), small],
+                    names=["id", "source", "part", "place", "n", "ids"])
 
     kinds = {name: rows.schema[name].dataType.simpleString() for name in ("id", "source")}
     return rows.mapInArrow(encode, f"id {kinds['id']}, source {kinds['source']}, part int, place bigint, n bigint, "
