@@ -4,7 +4,8 @@ Records are written in the WARC format. The headers of all records, which are
 small, are shuffled by payload digest: the record with the smallest id keeps its
 payload as ``response``, and each other one becomes a ``revisit`` that refers to
 it. Then records meet their decisions again and are written with fresh headers,
-as gzip files of about ``ARCHIVE_BYTES`` each.
+one gzip file for each of Spark's partitions. A reading task holds one whole file,
+but only a few of its records at a time.
 
 Records may be pages, or come from archives (:func:`read_archives`), revisits
 among them; these are joined to the response with their digest wherever it is now.
@@ -31,8 +32,6 @@ from tillflow.llm.work_tables import stored
 from tillflow.session import new_schema_dir
 from tillflow.sources.tables import read_table
 
-#: Bytes of payload in a file, before compression.
-ARCHIVE_BYTES = 256 << 20
 #: Smaller payloads cost less than the headers of a revisit.
 LEAST_BYTES = 100
 #: Bytes of payload that a reading task hands over at once.
@@ -104,14 +103,10 @@ def write_archives(records: DataFrame, folder: str, date: dt.datetime | None = N
     ``records`` has ``id``, ``url``, ``payload`` (NULL in a revisit), ``digest`` and ``size``.
     """
     records = records.select("id", "url", "payload", "digest", "size")
-    revisits = resolve_revisits(records)
-    total = records.agg(F.sum("size")).first()[0] or 0
-    files = max(records.sparkSession.sparkContext.defaultParallelism, -(-total // ARCHIVE_BYTES))
-    # One column holds both keys, so that the join keeps the number of files. NULL ids are equal inside it.
-    same = F.struct("id", "digest").alias("same")
-    left = records.select("*", same).repartition(files, "same")
-    right = revisits.select(same, "refers_to", F.lit(True).alias("revisit")).repartition(files, "same")
-    rows = left.join(right, "same", "left").withColumn("revisit", F.coalesce("revisit", F.lit(False)))
+    revisits = stored(resolve_revisits(records), "revisits").select(
+        F.col("id").alias("_id"), F.col("digest").alias("_digest"), "refers_to", F.lit(True).alias("revisit"))
+    rows = records.join(revisits, F.col("id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest")), "left")
+    rows = rows.withColumn("revisit", F.coalesce("revisit", F.lit(False)))
     stamp = (date or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows.select(warc_record(stamp).alias("value")).write.option("compression", "gzip").text(folder)
 
