@@ -38,7 +38,7 @@ STOPS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
 LONGEST = 4
 #: Runs of words that a task adds up before it passes them on.
-GATHERED = 1 << 21
+GATHERED = 1 << 19
 #: Bits of a pointer that give the place in the text; the others tell texts apart.
 PLACE_BITS = 30
 _U64 = np.uint64
