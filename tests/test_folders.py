@@ -33,8 +33,9 @@ def test_folder_stream_loads_each_file_once(spark, tmp_path):
     headers = spark.read.parquet(f"{base}/transaction_header")
     assert headers.select("filename").distinct().collect()[0]["filename"] == "first.xml"
     first_count = headers.count()
-    # A second file arrives; the restarted stream loads only it.
-    (folder / "second.xml").write_text(GOLDEN_XML.replace("10107", "10109"), encoding="utf-8")
+    # A second file arrives; the restarted stream loads only it. Its receipts are of other stores.
+    other = GOLDEN_XML.replace("10107", "10109").replace("20201", "20209")
+    (folder / "second.xml").write_text(other, encoding="utf-8")
     jobs.stream_load(drop_folder_stream(spark, str(folder)), base, checkpoint).awaitTermination()
     headers = spark.read.parquet(f"{base}/transaction_header")
     per_file = {r["filename"]: r["count"] for r in headers.groupBy("filename").count().collect()}
@@ -42,3 +43,8 @@ def test_folder_stream_loads_each_file_once(spark, tmp_path):
     ids = headers.select("header_id").distinct().count()
     assert ids == headers.count()
     assert headers.where(F.col("load_id").isNull()).count() == 0
+    # A third file has one receipt that is new and two that an earlier file had; those keep their one header.
+    (folder / "third.xml").write_text(GOLDEN_XML.replace("20201", "20203"), encoding="utf-8")
+    jobs.stream_load(drop_folder_stream(spark, str(folder)), base, checkpoint).awaitTermination()
+    headers = spark.read.parquet(f"{base}/transaction_header")
+    assert [r["store_id"] for r in headers.where("filename = 'third.xml'").collect()] == [20203]

@@ -118,16 +118,19 @@ def _write_receipt_keys(receipts: DataFrame, keys_path: str, load_id: str) -> No
 def run_load(files: DataFrame, schema_dir: str, *, profile: str = "compat",
              load_time: dt.datetime | None = None, load_id: str | None = None,
              stop_after: str | None = None, keep_work: bool = False,
-             parsed: DataFrame | None = None, start: int = 0) -> LoadResult:
+             parsed: DataFrame | None = None, start: int | None = None) -> LoadResult:
     """Load ``files`` (path, modified, size, content) into the tables under ``schema_dir``.
 
     ``stop_after`` (a target name) ends the run after that target's write, before
     the manifest is stamped, as a failure there would. ``parsed`` is an already
     materialized parse of ``files`` (see :func:`tillflow.plans.shredding.parse_files`).
-    Staging ids start after ``start``. With a ``load_id`` the manifest keeps one
-    partition per load as the targets do.
+    Staging ids start after ``start``, by default the highest header id of earlier
+    loads. With a ``load_id`` the manifest keeps one partition per load as the
+    targets do.
     """
     spark = files.sparkSession
+    if start is None:
+        start = last_header_id(spark, schema_dir, load_id)
     load_time = load_time or dt.datetime.now().replace(microsecond=0)
     work = new_work_dir(spark, "load")
     res = LoadResult(schema_dir=schema_dir, work_dir=work)
@@ -193,6 +196,40 @@ def receipt_load_corrected(spark: SparkSession, folder: str, schema_dir: str | N
     return _report(spark, res)
 
 
+def continue_history(spark: SparkSession, folder: str, schema_dir: str) -> None:
+    """Put the receipt tables of earlier loads, kept in ``folder``, under ``schema_dir`` with the columns of the targets."""
+    for target, ddl in zip(TARGETS, (HEADER_DDL, POSITIONS_DDL, TENDER_DDL)):
+        types = dict(re.findall(r"(\w+) (\w+(?:\([\d,]+\))?)(?:, |$)", re.sub(r"VARCHAR\(\d+\)", "STRING", ddl)))
+        rows = read_table(spark, folder, f"receipt_{target}")
+        rows.select(*[F.col(c).cast(types[c]).alias(c) for c in targets.TARGET_COLUMNS[target]]).write.parquet(
+            f"{schema_dir}/transaction_{target}")
+
+
+def rows_by_header_file(spark: SparkSession, schema_dir: str) -> DataFrame:
+    """Per file in the header table: its header rows and ids, and the lines and payments under these ids."""
+    header = spark.read.parquet(f"{schema_dir}/transaction_header")
+    counts = header.groupBy("filename", "md5", "header_id").agg(F.count("*").alias("header_rows"))
+    for target, name in (("positions", "position_rows"), ("tender", "tender_rows")):
+        rows = spark.read.parquet(f"{schema_dir}/transaction_{target}")
+        counts = counts.join(rows.groupBy("header_id").agg(F.count("*").alias(name)), "header_id", "left")
+    return counts.groupBy("filename", "md5").agg(
+        F.sum("header_rows").alias("header_rows"), F.count("*").alias("header_ids"),
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("position_rows", "tender_rows")])
+
+
+def receipt_history_load(spark: SparkSession, folder: str, schema_dir: str | None = None, loads: int = 2) -> DataFrame:
+    """Repeated full loads into receipt tables that hold earlier loads; every load gives out new header ids.
+
+    Returns the rows of each file in the header table after all loads.
+    """
+    base = schema_dir or new_schema_dir(spark, "load_history")
+    continue_history(spark, folder, base)
+    files = files_table(spark, folder)
+    for _ in range(loads):
+        run_load(files, base, profile="corrected")
+    return rows_by_header_file(spark, base)
+
+
 # --- validation -----------------------------------------------------------------------------
 
 def load_validation(parsed: DataFrame, profile: str = "corrected") -> DataFrame:
