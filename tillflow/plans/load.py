@@ -357,18 +357,30 @@ TABLE_DDL = {
 }
 
 
-def create_tables(spark: SparkSession, database: str, location: str) -> DataFrame:
-    """Create the schema and replace the five tables with empty ones (lengths checked on write).
+def new_tables(spark: SparkSession, database: str, location: str | None = None) -> str:
+    """Create the schema if absent and put five empty tables in place of what has their names; returns their folder.
 
-    Each call gives the tables folders of their own under ``location``: dropping a
-    table keeps its files, and a new table over them would not be empty.
+    Each call gives the tables folders of their own: dropping a table keeps its
+    files, and a new table over them would not be empty. Loads that write to the
+    returned folder fill these tables. ``location`` defaults to the schema's own.
     """
-    place = location.rstrip("/").replace("\\", "\\\\").replace("'", "\\'")
-    created = uuid.uuid4().hex[:12]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{place}'")
+    def quoted(text: str) -> str:
+        return "'" + text.rstrip("/").replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}" + (f" LOCATION {quoted(location)}" if location else ""))
+    folder = f"{(location or spark.catalog.getDatabase(database).locationUri).rstrip('/')}/tables-{uuid.uuid4().hex[:12]}"
     for name, ddl in TABLE_DDL.items():
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.sql(f"CREATE TABLE {database}.{name} ({ddl}) USING parquet LOCATION '{place}/{name}-{created}'")
+        table = f"{database}.{name}"
+        if spark.catalog.tableExists(table):
+            kind = "VIEW" if spark.catalog.getTable(table).tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} {table}")
+        spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet LOCATION {quoted(f'{folder}/{name}')}")
+    return folder
+
+
+def create_tables(spark: SparkSession, database: str, location: str) -> DataFrame:
+    """Create the schema and replace the five tables with empty ones; their columns and row counts."""
+    new_tables(spark, database, location)
     rows = []
     for name in TABLE_DDL:
         for col in spark.table(f"{database}.{name}").schema.fields:
@@ -378,6 +390,36 @@ def create_tables(spark: SparkSession, database: str, location: str) -> DataFram
     return declared.join(spark.createDataFrame(counts, "table_name string, row_count bigint"), "table_name")
 
 
+STORE_TOTALS_SQL = """
+WITH lines AS (SELECT header_id, COUNT(*) AS n FROM {schema}.transaction_positions GROUP BY header_id),
+     payments AS (SELECT header_id, COUNT(*) AS n FROM {schema}.transaction_tender GROUP BY header_id)
+SELECT store_id, COUNT(*) AS receipts, CAST(SUM(grand_total) AS DECIMAL(31,2)) AS revenue,
+       COALESCE(SUM(lines.n), 0) AS position_rows, COALESCE(SUM(payments.n), 0) AS tender_rows
+FROM {schema}.transaction_header
+LEFT JOIN lines USING (header_id)
+LEFT JOIN payments USING (header_id)
+GROUP BY store_id
+"""
+
+
+def load_tables(spark: SparkSession, files: DataFrame, database: str, location: str | None = None) -> LoadResult:
+    """Set up the receipt schema ``database`` and load ``files`` into its tables by the corrected rules.
+
+    The load writes straight into the tables' folders. Text longer than a column
+    allows goes to quarantine, as the tables would refuse it.
+    """
+    result = run_load(files, new_tables(spark, database, location), profile="corrected")
+    for name in TABLE_DDL:
+        spark.sql(f"REFRESH TABLE {database}.{name}")
+    return result
+
+
+def receipt_tables_load(spark: SparkSession, folder: str, database: str = "tillflow_receipts") -> DataFrame:
+    """Load the drop folder into the tables of a schema, and sum up each store from them in SQL."""
+    load_tables(spark, files_table(spark, folder), database)
+    return spark.sql(STORE_TOTALS_SQL.format(schema=database))
+
+
 # Existing tables whose rows would go into each created table.
 TABLE_SOURCES = {
     "xml_source": "load_ledger", "xml_staging": "receipt_staging", "transaction_header": "receipt_header",
