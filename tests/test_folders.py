@@ -48,3 +48,24 @@ def test_folder_stream_loads_each_file_once(spark, tmp_path):
     jobs.stream_load(drop_folder_stream(spark, str(folder)), base, checkpoint).awaitTermination()
     headers = spark.read.parquet(f"{base}/transaction_header")
     assert [r["store_id"] for r in headers.where("filename = 'third.xml'").collect()] == [20203]
+
+
+def test_drops_in_subfolders_share_headers_and_ids(spark, tmp_path):
+    folder, base = tmp_path / "drops", new_schema_dir(spark, "t_drops")
+    checkpoint = new_work_dir(spark, "t_drops_ckpt")
+    changed = GOLDEN_XML.replace("Tea", "Coffee")
+    drops = [{"s1/b.xml": GOLDEN_XML, "s1/.part.xml": GOLDEN_XML, "s1/empty.xml": ""},
+             {"s1/archive/a.xml": changed, "s2/b.xml": GOLDEN_XML, "s2/note.txt": "not a receipt"},
+             {"s1/new.xml": GOLDEN_XML.replace("10107", "10109")}]
+    for drop in drops:
+        for name, text in drop.items():
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_text(text, encoding="utf-8")
+        jobs.load_new_files(spark, str(folder), base, checkpoint)
+    got = sorted(tuple(row)[:1] + tuple(row)[2:] for row in jobs.rows_by_file(spark, str(folder), base).collect())
+    # Equal copies count together; copies add lines and payments but no header. new.xml shares one receipt.
+    assert got == [("a.xml", 0, 3, 2), ("b.xml", 3, 6, 4), ("new.xml", 2, 3, 2), ("note.txt", 0, 0, 0)]
+    header, positions = (spark.read.parquet(f"{base}/transaction_{name}") for name in ("header", "positions"))
+    ids = [row["header_id"] for row in header.collect()]
+    assert len(ids) == len(set(ids)) == 5
+    assert positions.join(header, "header_id", "left_anti").isEmpty()

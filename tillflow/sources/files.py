@@ -52,17 +52,19 @@ def file_md5(files: DataFrame) -> DataFrame:
 
 def drop_folder_stream(spark: SparkSession, location: str, glob: str | None = "*.xml",
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files of a folder as a stream of (path, modified, size, content).
+    """New files of a folder and its subfolders as a stream of (path, modified, size, content).
+
+    Empty files and names that begin with ``_`` or ``.`` count as unfinished uploads.
 
     Each file is delivered once; the stream's checkpoint remembers which files
     were seen, so a restarted load picks up only files that arrived since.
     """
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.load(location)
+    df = reader.load(location).where(F.col("length") > 0)
     return df.select(
         F.col("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified"),
