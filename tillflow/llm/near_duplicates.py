@@ -16,7 +16,8 @@ cluster too large for a task is dealt out as pairs of its parts, so that any two
 members still meet.
 
 * A text of fewer words than a shingle is one shingle; one without words, or NULL, is linked with nothing.
-* A pair at the threshold shares no band with a probability under one in a hundred million.
+* A pair at the threshold is missed with a probability under one in ten million: it may share no band, or its
+  estimate may lie below the margin.
 * Equal rows are copies of each other; a NULL key counts as none when the smallest key is chosen.
 * Further columns of the input are left out.
 """
@@ -52,8 +53,8 @@ class MinHash:
     percent: int = 85
     bands: int = 32
     rows: int = 5
-    #: How far below the threshold an estimate may lie, in similarity; four standard deviations.
-    margin: float = 0.135
+    #: How far below the threshold an estimate may lie, in similarity; six standard deviations.
+    margin: float = 0.2
 
     @property
     def size(self) -> int:
