@@ -133,14 +133,14 @@ def export_receipts(header: DataFrame, positions: DataFrame, tender: DataFrame,
 
 def exported_files(files: DataFrame) -> DataFrame:
     """What each receipt file (path, modified, content) holds: its till and day, receipts, lines, payments and revenue."""
-    receipts = shred.transaction_fields(shred.receipt_rows(parse_files(files)), "corrected")
+    receipts = shred.transaction_fields(shred.receipt_rows(parse_files(files, elements=False)), "corrected")
 
     def having(*kinds: str):
-        return F.size(F.filter("items", lambda i: F.exists(i["nodes"], lambda n: n["path"].isin(*kinds))))
+        return F.size(F.filter("items", lambda i: F.coalesce(*[i[f"has_{kind}"] for kind in kinds]).isNotNull()))
 
     typed = typed_columns()
     return receipts.select("path", *[typed[c].alias(c) for c in (*FILE_KEY, "grand_total")],
-                           having("x:Sale", "x:Return").alias("positions"), having("x:Tender").alias("tenders")).groupBy(
+                           having("Sale", "Return").alias("positions"), having("Tender").alias("tenders")).groupBy(
         "path", *FILE_KEY).agg(F.count("*").alias("receipts"), F.sum("positions").alias("positions"),
                                F.sum("tenders").alias("tenders"), F.sum("grand_total").cast("decimal(31,2)").alias("revenue"))
 

@@ -91,7 +91,7 @@ def load_changes(files: DataFrame, schema_dir: str, load_time: dt.datetime | Non
         remove_dir(spark, work)
         return 0
 
-    parsed = materialize(parse_files(files.join(changed.select("path"), "path", "left_semi")), f"{work}/parsed")
+    parsed = materialize(parse_files(files.join(changed.select("path"), "path", "left_semi"), elements=False), f"{work}/parsed")
     text = normalize(shred.staging_text(shred.receipt_rows(parsed), "corrected"))
     day = F.coalesce(typed_columns()["receipt_date"].cast("string"), F.lit(NO_DAY))
     fresh = materialize(text.select("path", "file_row", *shred.STAGING_TEXT_COLUMNS, day.alias(DAY)), f"{work}/fresh")
