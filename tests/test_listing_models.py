@@ -92,6 +92,8 @@ def test_return_model_beats_chance_on_held_out_receipts(spark):
     wins = sum((p > n) + 0.5 * (p == n) for p in pos_scores for n in neg_scores)
     auc = wins / (len(pos_scores) * len(neg_scores))
     assert auc > 0.8
+    # Reading the scores repeats none of the work on the lines.
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
 
 
 def _headers(spark, rows):
