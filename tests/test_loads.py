@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from compare import spark_bag
+from tillflow.operators.shred import STAGING_TEXT_COLUMNS
 from tillflow.plans import load
+from tillflow.plans.publish import write_targets
 from tillflow.streaming import jobs as streams
-from tillflow.session import new_schema_dir, new_work_dir
+from tillflow.session import new_schema_dir, new_work_dir, path_exists
 from tillflow.sources.files import files_table
 
 T = dt.datetime(2024, 1, 2, 3, 4, 5)
@@ -148,3 +150,16 @@ def test_created_tables_are_empty_after_earlier_ones_held_rows(spark, tmp_path):
         assert {r["row_count"] for r in declared.select("row_count").collect()} == {0}
         spark.sql("INSERT INTO t_created_twice.xml_source VALUES (1, 'a.xml', 10, NULL, NULL)")
         assert spark.table("t_created_twice.xml_source").count() == 1
+
+
+def test_rejected_rows_are_found_without_a_second_copy_of_the_good_ones(spark):
+    lines = [("1", "10.5", "4"), ("2", "no price", "5"), ("3", None, "6")]
+    given = ["bon_id", "regular_sales_unit_price", "item_id"]
+    staging = spark.createDataFrame([(k, *line) for k, line in enumerate(lines)], ["header_id", *given]).select(
+        "header_id", *[F.col(c) if c in given else F.lit(None).cast("string").alias(c) for c in STAGING_TEXT_COLUMNS])
+    base, work = new_schema_dir(spark, "t_checked"), new_work_dir(spark, "t_checked")
+    counts, bad = write_targets(staging, base, "compat", work)
+    assert counts == {"header": 3, "positions": 2, "tender": 0}
+    assert [(r["target"], r["staging_id"], [f["column_name"] for f in r["failures"]]) for r in bad.collect()] == [
+        ("positions", 1, ["regular_sales_unit_price"])]
+    assert not path_exists(spark, f"{work}/candidates_positions")
