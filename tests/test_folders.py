@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from golden import GOLDEN_COMPAT, GOLDEN_XML
 from tillflow.plans import shredding
-from tillflow.session import new_schema_dir, new_work_dir
+from tillflow.session import new_schema_dir, new_work_dir, prepare
 from tillflow.sources.files import drop_folder, drop_folder_stream
 from tillflow.streaming import jobs
 
@@ -69,3 +70,15 @@ def test_drops_in_subfolders_share_headers_and_ids(spark, tmp_path):
     ids = [row["header_id"] for row in header.collect()]
     assert len(ids) == len(set(ids)) == 5
     assert positions.join(header, "header_id", "left_anti").isEmpty()
+
+
+def test_large_files_reach_the_parser_a_few_at_a_time(spark):
+    # Twelve made-up files of 3 MB each.
+    files = prepare(spark).range(0, 12, 1, 1).select(F.repeat(F.lit("x"), 3_000_000).cast("binary").alias("content"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    found = [row["bytes"] for row in files.mapInArrow(sizes, "bytes bigint").collect()]
+    assert sum(found) > 36_000_000 and max(found) < 12_000_000
