@@ -25,6 +25,21 @@ def test_star_schema_keeps_every_fact(spark, request, name):
         assert facts.join(members, key, "left_anti").isEmpty()
 
 
+def test_star_schema_of_many_lines_is_spread_over_more_tasks(spark, odd, monkeypatch):
+    monkeypatch.setattr(star_schema, "LINES_PER_TASK", 100)
+    tasks, unique = [], star_schema.lowest_id_rows
+
+    def watched(positions):
+        tasks.append(positions.rdd.getNumPartitions())
+        return unique(positions)
+
+    monkeypatch.setattr(star_schema, "lowest_id_rows", watched)
+    got = star_schema.sales_star_schema(spark, odd, new_schema_dir(spark, "t_star_tasks"))
+    assert_same(got, duckdb_rows(odd, star_schema.SALES_STAR_SCHEMA_SQL, ["receipt_positions"]))
+    lines = spark.read.parquet(f"{odd}/receipt_positions.parquet").count()
+    assert tasks[0] >= lines / 100
+
+
 def _rules(rows):
     """Rules by counting all sets of up to four items in every basket, without any pruning."""
     baskets, out = defaultdict(set), []

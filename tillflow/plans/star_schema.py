@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.receipts import lowest_id_rows
+from tillflow.operators.receipts import RECEIPT_KEY, lowest_id_rows
 from tillflow.plans.shredding import materialize
 from tillflow.session import new_schema_dir, new_work_dir, prepare, remove_dir
 from tillflow.sources.tables import read_table
@@ -19,6 +19,9 @@ from tillflow.sources.tables import read_table
 DIMENSIONS = {"store": ["store_id"], "operator": ["mandant", "operator_id"], "day": ["receipt_date"],
               "item": ["item_id", "valid_from"]}
 
+# Finding repeated lines keeps a task's lines in memory, in several copies of some 600 bytes.
+LINES_PER_TASK = 250_000
+
 
 def member_key(dimension: str) -> Column:
     """Key of the dimension's member that a row's columns name; NULL and empty text differ."""
@@ -77,6 +80,9 @@ def write_star_schema(positions: DataFrame, schema_dir: str) -> None:
     """
     spark = prepare(positions.sparkSession)
     work = new_work_dir(spark, "star")
+    tasks = positions.count() // LINES_PER_TASK + 1
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        positions = positions.repartition(tasks, *RECEIPT_KEY)
     lines = materialize(lowest_id_rows(positions), f"{work}/lines")
     versions = item_days(lines).withColumnRenamed("price", "version_price")
     lines = materialize(lines.join(versions, ["item_id", "receipt_date"], "left"), f"{work}/versioned")
