@@ -12,6 +12,7 @@ from collections import Counter
 
 import brute
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -320,3 +321,14 @@ def test_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
     rng = random.Random(2)
     for text in ["Hello big World", "don't\u00a0DON'T", " \n\t ", "", "\u00e9e\u0301 12,5% \u4e16\u754c", *[sentence(rng, 60) for _ in range(50)]]:
         assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_encoder_looks_up_each_word_once_for_many_texts(tokenizer, monkeypatch):
+    encoder, looked_up = packing.TextEncoder(tokenizer), []
+    word_ids = encoder._word
+    monkeypatch.setattr(encoder, "_word", lambda word: looked_up.append(word) or word_ids(word))
+    texts = ["The tea, the\ttea", None, "", "tea,\nThe tea"]
+    found = [ids.tolist() for ids in encoder.encode_all(pa.array(["left out", *texts])[1:])]
+    plain = Tokenizer.from_file(tokenizer)
+    assert found == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert sorted(word for word in looked_up if word) == ["The", "tea", "tea,", "the"]

@@ -31,6 +31,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -55,10 +56,11 @@ class TextEncoder:
     """Ids of texts by a tokenizer file.
 
     Where the tokenizer drops white space and lowers case (``WORDWISE``), words
-    encode on their own. They repeat far more often than texts, so their ids are
-    remembered, up to a number of bytes; the words used last stay. Words of Latin
-    letters then skip the text stages, which only lower their case and write their
-    bytes as characters. Any other tokenizer encodes whole texts itself.
+    encode on their own. They repeat far more often than texts, so each is looked up
+    once for many texts, and the ids of its letters and marks are remembered, up to a
+    number of bytes; those used last stay. Words of Latin letters then skip the text
+    stages, which only lower their case and write their bytes as characters. Any
+    other tokenizer encodes whole texts itself.
     """
 
     #: The text stages under which words encode on their own.
@@ -70,15 +72,17 @@ class TextEncoder:
              "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}},
             {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
     }
-    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*%&$#|()-]*)")
+    MARKS = ".,;:!?*%&$#|()-"
+    PLAIN = re.compile(rf"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{MARKS}]*)")
     #: The character for each byte: itself if it can be printed, else the next one from 256 on.
     HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
     CHARACTERS = {b: 256 + k for k, b in enumerate(HIDDEN)}
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        stages = json.loads(self.tokenizer.to_str())
-        self.wordwise = all(stages[name] == stage for name, stage in self.WORDWISE.items())
+        stages = {name: getattr(self.tokenizer, name) for name in self.WORDWISE}
+        self.wordwise = all(stages[name] is not None and json.loads(stages[name].__getstate__()) == stage
+                            for name, stage in self.WORDWISE.items())
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.held = 0
@@ -100,7 +104,7 @@ class TextEncoder:
         if ids := self.older.get(part):
             return self._remember(part, ids)
         if letters:
-            spelled = part.encode().decode("latin-1").translate(self.CHARACTERS)
+            spelled = part if part.isascii() else part.encode().decode("latin-1").translate(self.CHARACTERS)
             found = [token.id for token in self.tokenizer.model.tokenize(spelled)]
             return self._remember(part, struct.pack(f"<{len(found)}I", *found))
         return self._remember(part, self._ids(part))
@@ -108,21 +112,38 @@ class TextEncoder:
     def _word(self, word: str) -> bytes:
         if ids := self.known.get(word):
             return ids
-        if ids := self.older.get(word):
-            return self._remember(word, ids)
+        letters = word.rstrip(self.MARKS)
+        if letters.isascii() and letters.isalpha():
+            letters = letters.lower()
+            ids = self.known.get(letters) or self._part(letters, True)
+            return ids if len(letters) == len(word) else ids + self._part(word[len(letters):], False)
         match = self.PLAIN.fullmatch(word)
         if match is None:
-            return self._part(word, False)
-        ids = self._part(match[1].lower(), True) + (self._part(match[2], False) if match[2] else b"")
-        return self._remember(word, ids)
+            return self._part(word, False) if word else b""
+        return self._part(match[1].lower(), True) + (self._part(match[2], False) if match[2] else b"")
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text as unsigned 32-bit numbers (NULL: none). Each word is looked up once for all texts."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        if not self.wordwise:
+            return [np.frombuffer(self._ids(text), dtype="<u4") for text in texts.to_pylist()]
+        spaced = pc.replace_substring(pc.replace_substring(texts, "\n", " "), "\t", " ")
+        words = pc.split_pattern(spaced, " ")
+        distinct = words.flatten().dictionary_encode()
+        found = [self._word(word) for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        which = np.asarray(distinct.indices)
+        ends = np.concatenate([[0], np.cumsum(sizes[which])])
+        # Where a word's ids begin among those of the distinct words, less where they begin in the texts.
+        shift = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
+        places = np.repeat(shift, sizes[which]) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(found), dtype="<u4")[places]
+        offsets = np.asarray(words.offsets)
+        return np.split(ids, ends[offsets[1:-1] - offsets[0]])
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        if not self.wordwise:
-            return self._ids(text)
-        known = self.known
-        words = text.replace("\n", " ").replace("\t", " ").split(" ")
-        return b"".join([known.get(word) or self._word(word) for word in words if word])
+        return self.encode_all(pa.array([text], pa.string()))[0].tobytes()
 
 
 def tokenized(documents: DataFrame, tokenizer: str, key: str = "doc_id", source: str = "source",
@@ -132,22 +153,21 @@ def tokenized(documents: DataFrame, tokenizer: str, key: str = "doc_id", source:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(tokenizer)  # of this task alone, so that no worker keeps its memory
-        end = np.array([END_ID], dtype="<u4").tobytes()
+        end = np.array([END_ID], dtype="<u4")
         sent: dict[object, int] = {}
         for whole in batches:
             for first, last in slices(whole.column("text")):
                 batch = whole.slice(first, last - first)
-                ids = [encoder.encode(text.as_py() or "") + end for text in batch.column("text")]
+                ids = [np.concatenate([found, end]) for found in encoder.encode_all(batch.column("text"))]
                 places = []
                 for name, found in zip(batch.column("source").to_pylist(), ids, strict=True):
                     places.append(sent.get(name, 0))
-                    sent[name] = places[-1] + len(found) // 4
-                packed = [np.frombuffer(found, dtype="<u4") for found in ids]
+                    sent[name] = places[-1] + len(found)
                 small = pa.array([found.astype("<u2").tobytes() if found.max() < 65536 else found.tobytes()
-                                  for found in packed], pa.binary())
+                                  for found in ids], pa.binary())
                 yield pa.RecordBatch.from_arrays([
                     batch.column("id"), batch.column("source"), batch.column("part"), pa.array(places, pa.int64()),
-                    pa.array([len(found) for found in packed], pa.int64()), small],
+                    pa.array([len(found) for found in ids], pa.int64()), small],
                     names=["id", "source", "part", "place", "n", "ids"])
 
     kinds = {name: rows.schema[name].dataType.simpleString() for name in ("id", "source")}
@@ -234,6 +254,8 @@ def pieces_of(first: int, size: int, queue: int, totals: list[int], window: int,
     def sent(sequences: int) -> tuple[int, int]:
         """Tokens sent by the queues before this one, and by those up to it."""
         tokens = min(sequences * window, total)
+        if not dry:
+            return tokens * weights[queue] // weights[-1], tokens * weights[queue + 1] // weights[-1]
         done = bisect_right(dry, tokens)
         more, weight = tokens - totals[done], weights[-1] - weights[done]
         return tuple(totals[q] if q <= done else totals[done] + more * (weights[q] - weights[done]) // weight
@@ -291,7 +313,7 @@ def pack(documents: DataFrame, tokenizer: str, window: int = WINDOW, key: str =
                     pieces.append(piece)
                     parts.append(numbers[4 * piece[2]:4 * (piece[2] + piece[3])])
             sequence, offset, start, length = np.array(pieces, dtype=np.int64).reshape(-1, 4).T
-            taken = batch.take(pa.array(which, pa.int64()))
+            taken = batch.select(["id", "n"]).take(pa.array(which, pa.int64()))
             yield pa.RecordBatch.from_arrays([
                 taken.column("id"), pa.array(start), pa.array(length), pa.array(parts, pa.binary()), taken.column("n"),
                 pa.array(sequence), pa.array(offset)],
