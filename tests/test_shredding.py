@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 from pyspark.sql import functions as F
 
 from compare import bag, spark_bag
 from golden import GOLDEN_COLUMNS, GOLDEN_COMPAT, GOLDEN_XML
-from tillflow.operators.shred import STAGING_TEXT_COLUMNS
+from tillflow.operators import xml_split
+from tillflow.operators.shred import (ITEM_FIELDS, ITEM_PATH, NRF_NS, PREFIXES, RECEIPT_FIELDS, RECORD_STEP,
+                                      STAGING_TEXT_COLUMNS)
 from tillflow.plans import shredding, sql_functions
 from tillflow.sources.files import files_table
 
@@ -78,3 +81,40 @@ def test_line_counts_match_staging(spark, small):
     assert total == shredding.staging_rows(parsed, "compat").count()
     assert bag(counts.select("path", "transactions").collect()) == bag(
         shredding.xml_records_df(parsed).groupBy("path").count().collect())
+
+
+def _many_receipts(n: int, end: str = "</POSLog>") -> bytes:
+    """A made-up file of ``n`` receipts with two lines each, and every third without any."""
+    receipts = "".join(
+        f"<Transaction><SequenceNumber>{k}</SequenceNumber><RetailTransaction>"
+        + ("<LineItem><Sale><ItemID>7</ItemID></Sale></LineItem><LineItem/>" if k % 3 else "")
+        + "</RetailTransaction></Transaction>\n" for k in range(1, n + 1))
+    return f'<POSLog xmlns="{NRF_NS}">{receipts}{end}'.encode()
+
+
+def test_a_large_file_gives_every_receipt_once_and_a_damaged_one_none(spark):
+    parsed = shredding.parse_files(_files(spark, {"a.xml": _many_receipts(9000), "b.xml": _many_receipts(9000, "")}), elements=False)
+    rows = parsed.where("tx_index IS NOT NULL").select(
+        "path", "tx_index", "tx_linenum", "rows_before", F.col("fields.bon_id").cast("int"), F.size("items")).collect()
+    expected, before = [], 0
+    for k in range(1, 9001):
+        expected.append(("a.xml", k, k, before, k, 2 if k % 3 else 0))
+        before += 2 if k % 3 else 1
+    assert sorted(map(tuple, rows)) == expected
+    files = parsed.where("tx_index IS NULL").select("path", "status", "transactions", "item_total", "empty_records", "item_rows")
+    assert sorted(map(tuple, files.collect())) == [
+        ("a.xml", "ok", 9000, 12000, 3000, 15000), ("b.xml", "not_well_formed", None, None, None, None)]
+
+
+def test_reading_holds_only_some_receipts_of_a_large_file_as_objects():
+    steps = xml_split.document_steps(RECORD_STEP, ITEM_PATH, PREFIXES, RECEIPT_FIELDS, ITEM_FIELDS)
+    content, taken = _many_receipts(9000), []
+    tracemalloc.start()
+    try:
+        _, _, _, rest = xml_split.read_fields(content, steps, len(RECEIPT_FIELDS), len(ITEM_FIELDS),
+                                              lambda records: taken.append(len(records)), 500)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(taken) + len(rest) == 9000
+    assert peak < len(content)
