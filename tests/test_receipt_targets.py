@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import spark_bag
 from tillflow.operators import targets
@@ -27,5 +28,7 @@ def test_receipts_give_the_rows_of_their_staging_lines(spark, odd, profile):
             rows = targets.receipt_candidates(receipts, target, profile, headers)
             assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
             assert spark_bag(rows) == spark_bag(targets.target_candidates(staging, target, profile))
+            quick = targets.receipt_candidates(receipts, target, profile, headers, reasons=False)
+            assert spark_bag(quick) == spark_bag(rows.withColumn("failed", F.size("failures") > 0).drop("failures"))
     finally:
         spark.conf.set(threshold, before)
