receipt_load_rewritten_files: work out each table's rows once

Symptom: A load of changed files read its staged rows about 27 times. Every table's rows were worked out for the write, again to see which days it had filled, and twice more for the quarantine.
Evidence: receipt_load_rewritten_files on the sf0.1 files read 3,750,560 rows in 108 task seconds (70 s of JVM CPU) and shuffled 46 MB.
Fix: The write notes the days it fills. Rejected lines and payments are looked for only among rows with a value that can't be stored, header rows are picked once, days and row counts are summed up once per file, and one of two copies of the staged rows is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4924 -> 3665 s, shuffle 7.79 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.25 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 17657 -> 13441 s, shuffle 45.96 -> 36.42 GB, spill 5.47 -> 1.30 GB, read 20.54 -> 12.63 GB, longest task 132 -> 117 s, peak JVM execution memory of a task 1678 -> 1745 MB; with hot keys, at 1 GB of input CPU 4332 -> 3363 s, shuffle 7.79 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.25 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -22,12 +22,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import shred, targets
 from tillflow.operators.ids import file_offsets, number_rows
-from tillflow.operators.staging import normalize, typed_columns
+from tillflow.operators.staging import has_failure, normalize, typed_columns
 from tillflow.plans.publish import TARGETS
 from tillflow.plans.shredding import materialize, parse_files
 from tillflow.session import new_work_dir, path_exists, remove_dir
@@ -44,7 +44,7 @@ STAGED_SCHEMA = ("path string, file_row bigint, " + ", ".join(f"{c} string" for
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``, or no rows before the first load."""
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[path] if path_exists(spark, path) else [])
 
 
 def changed_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -60,13 +60,14 @@ def replace_days(rows: DataFrame, path: str, days: list[str]) -> None:
     """Put ``rows`` in place of everything the table at ``path`` holds for ``days``.
 
     Rows of one day are written together, and a day with very many rows by several tasks.
+    The write itself notes which days it fills, so ``rows`` are worked out once.
     """
     spark = rows.sparkSession
-    (rows.hint("rebalance", DAY).write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .partitionBy(DAY).parquet(path))
-    filled = {row[DAY] for row in rows.select(DAY).distinct().collect()}
-    nothing = spark.createDataFrame([], rows.drop(DAY).schema)
-    for day in set(days) - filled:
+    written = Observation()
+    (rows.hint("rebalance", DAY).observe(written, F.collect_set(DAY).alias("days"))
+     .write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(DAY).parquet(path))
+    nothing = rows.drop(DAY).limit(0)
+    for day in set(days) - set(written.get["days"]):
         # The write above leaves days alone that it has no rows for.
         if path_exists(spark, f"{path}/{DAY}={day}"):
             nothing.write.mode("overwrite").parquet(f"{path}/{DAY}={day}")
@@ -96,19 +97,22 @@ def load_changes(files: DataFrame, schema_dir: str, load_time: dt.datetime | Non
     day = F.coalesce(typed_columns()["receipt_date"].cast("string"), F.lit(NO_DAY))
     fresh = materialize(text.select("path", "file_row", *shred.STAGING_TEXT_COLUMNS, day.alias(DAY)), f"{work}/fresh")
 
+    fresh_files = materialize(fresh.groupBy("path").agg(F.collect_set(DAY).alias("days"), F.max("file_row").alias("rows")),
+                              f"{work}/fresh_files")
+
     # Every version a changed file ever had names its days, also one whose load was stopped.
     before = ledger.join(changed, "path", "left_semi").select(F.explode("days").alias(DAY))
-    days = sorted(row[DAY] for row in before.union(fresh.select(DAY)).distinct().collect())
+    days = sorted(row[DAY] for row in before.union(fresh_files.select(F.explode("days"))).distinct().collect())
     others = _stored(spark, staged_path, STAGED_SCHEMA).where(F.col(DAY).isin(days)).join(changed, "path", "left_anti")
-    staged = materialize(others.unionByName(fresh), f"{work}/staged")
 
     last = ledger.agg(F.coalesce(F.max("last_id"), F.lit(0)).alias("id"), F.coalesce(F.max("run"), F.lit(0)).alias("run")).first()
-    lengths = staged.groupBy("path").agg(F.max("file_row").alias("rows"))
+    lengths = materialize(others.groupBy("path").agg(F.max("file_row").alias("rows")).unionByName(fresh_files.drop("days")),
+                          f"{work}/lengths")
     offsets, n_files = file_offsets(lengths, key="path", order=[shred.file_name("path"), "path"], count="rows",
                                     start=last["id"])
     last_id = last["id"] + (lengths.agg(F.sum("rows").alias("n")).first()["n"] or 0)
     entries = (shred.file_rows(parsed).select("path", "status", "detail").join(changed, "path")
-               .join(fresh.groupBy("path").agg(F.collect_set(DAY).alias("days")), "path", "left")
+               .join(fresh_files.select("path", "days"), "path", "left")
                .select("path", shred.file_name("path").alias("file_name"), F.col("size").alias("file_size"),
                        F.col("modified").alias("last_changed"), "status", "detail",
                        F.coalesce("days", F.array().cast("array<string>")).alias("days"),
@@ -116,16 +120,24 @@ def load_changes(files: DataFrame, schema_dir: str, load_time: dt.datetime | Non
     entries = materialize(entries, f"{work}/entries")
     entries.withColumn("loaded", F.lit(None).cast("timestamp_ntz")).write.mode("append").parquet(ledger_path)
 
-    replace_days(staged, staged_path, days)
-    numbered = number_rows(staged, offsets, key="path", local="file_row", id_col="header_id", n_files=n_files)
-    numbered = materialize(numbered.select("header_id", *shred.STAGING_TEXT_COLUMNS), f"{work}/numbered")
+    numbered = materialize(number_rows(others.unionByName(fresh), offsets, key="path", local="file_row", id_col="header_id",
+                                       n_files=n_files), f"{work}/numbered")
+    replace_days(numbered.drop("header_id"), staged_path, days)
+    numbered = numbered.select("header_id", *shred.STAGING_TEXT_COLUMNS)
+    # Lines and payments that can't be stored are looked for only among the few rows with any such value.
+    # Of header rows that is known only once each receipt's first row is picked.
+    doubtful = materialize(numbered.where(has_failure(shred.STAGING_TEXT_COLUMNS)), f"{work}/doubtful")
     row_day = F.coalesce(F.col("receipt_date").cast("string"), F.lit(NO_DAY)).alias(DAY)
     rejected = None
     for target in TARGETS:
         rows = targets.target_candidates(numbered, target, "corrected")
+        if target == "header":
+            rows = checked = materialize(rows, f"{work}/header")
+        else:
+            checked = targets.target_candidates(doubtful, target, "corrected")
         good = rows.where(F.size("failures") == 0).select(*targets.TARGET_COLUMNS[target], row_day)
         replace_days(good, f"{schema_dir}/transaction_{target}", days)
-        bad = rows.where(F.size("failures") > 0).select(F.lit(target).alias("target"), "staging_id", "failures", row_day)
+        bad = checked.where(F.size("failures") > 0).select(F.lit(target).alias("target"), "staging_id", "failures", row_day)
         rejected = bad if rejected is None else rejected.unionByName(bad)
     replace_days(rejected, f"{schema_dir}/quarantine_rows", days)
 
