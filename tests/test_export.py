@@ -45,6 +45,21 @@ def test_export_loads_back(spark, request, name):
         assert_same(rows.select(*columns), [tuple(r) for r in want.select(*blank).collect()])
 
 
+def test_receipts_are_picked_once(spark, odd, tmp_path):
+    header, positions, tender = (read_table(spark, odd, f"receipt_{t}") for t in ("header", "positions", "tender"))
+    picked = spark.sparkContext.accumulator(0)
+
+    def store(value):
+        picked.add(1)
+        return value
+
+    counted = header.withColumn("store_id", F.udf(store, header.schema["store_id"].dataType)("store_id"))
+    kept = export.single_receipts(counted, positions, tender, str(tmp_path))
+    assert 0 < picked.value <= header.count()
+    for rows, alone in zip(kept, export.single_receipts(header, positions, tender)):
+        assert_same(rows, [tuple(r) for r in alone.collect()])
+
+
 def test_numbers_are_written_without_exponents(spark):
     values = [0.1, 12345678.9, 1.7e300, 2.5e-310, -3e-7, 1e7, 0.0, 2.0**60]
     rows = spark.createDataFrame([(v,) for v in [*values, float("nan"), float("-inf"), None]], "v double")

@@ -31,23 +31,29 @@ FILE_KEY = ["store_id", "workstation_id", "receipt_date"]
 ORDER = ["section", *RECEIPT_KEY, "part", "lineitem_linenum", "value"]
 
 
-def single_receipts(header: DataFrame, positions: DataFrame, tender: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def single_receipts(header: DataFrame, positions: DataFrame, tender: DataFrame,
+                    work: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each receipt once, with the lines and payments of its lowest header id, which also carry its till and day.
 
     What lines and payments repeat of their receipt is left out: the header row has it.
     Where header rows of that id differ, each column takes its greatest value. Of
     differing lines with one line number, the lowest by the other columns counts.
+    With ``work`` the three tables are kept there, and the receipts are picked only once.
     """
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        return rows if work is None else materialize(rows, f"{work}/{name}")
+
     lowest = header.groupBy(*RECEIPT_KEY).agg(F.min("header_id").alias("header_id"))
     key = [*RECEIPT_KEY, "header_id"]
-    heads = header.join(lowest, key).groupBy(*key).agg(*[F.max(c).alias(c) for c in header.columns if c not in key])
+    heads = kept(header.join(lowest, key).groupBy(*key).agg(
+        *[F.max(c).alias(c) for c in header.columns if c not in key]), "header")
     place = heads.select(*key, *FILE_KEY)
     line = ["lineitem_kind", "item_type", "item_id", "item_description", "regular_sales_unit_price", "discount_amount",
             "quantity", "entry_method"]
     lines = positions.select(*key, "lineitem_linenum", *line).join(place, key).groupBy(
         *key, *FILE_KEY, "lineitem_linenum").agg(F.min(F.struct(*line)).alias("line")).select("*", "line.*").drop("line")
     payments = tender.distinct().select(*key, "tender_type_code", "tender_type", "tender_amount")
-    return heads, lines, payments.join(place, key)
+    return heads, kept(lines, "positions"), kept(payments.join(place, key), "tender")
 
 
 def file_lines(heads: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
@@ -122,10 +128,8 @@ def export_receipts(header: DataFrame, positions: DataFrame, tender: DataFrame,
     """
     spark = header.sparkSession
     work = new_work_dir(spark, "export")
-    tables = [materialize(rows, f"{work}/{name}") for name, rows in zip(
-        ("header", "positions", "tender"), single_receipts(header, positions, tender))]
     name = F.concat_ws("_", *[F.coalesce(F.col(c).cast("string"), F.lit("none")) for c in FILE_KEY])
-    lines = file_lines(*tables).withColumn("file", F.concat(name, F.lit(".xml")))
+    lines = file_lines(*single_receipts(header, positions, tender, work)).withColumn("file", F.concat(name, F.lit(".xml")))
     n_files = write_lines(lines.repartition("file").sortWithinPartitions("file", *ORDER), location)
     remove_dir(spark, work)
     return n_files
