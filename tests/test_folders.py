@@ -72,6 +72,25 @@ def test_drops_in_subfolders_share_headers_and_ids(spark, tmp_path):
     assert positions.join(header, "header_id", "left_anti").isEmpty()
 
 
+def test_a_streamed_file_is_read_once(spark, tmp_path):
+    folder, read = tmp_path / "once", spark.sparkContext.accumulator(0)
+    folder.mkdir()
+    for name, text in {"a.xml": GOLDEN_XML, "b.xml": "<POSLog>"}.items():
+        (folder / name).write_text(text, encoding="utf-8")
+
+    def content(value):
+        read.add(1)
+        return value
+
+    files = drop_folder_stream(spark, str(folder))
+    base, checkpoint = new_schema_dir(spark, "t_read_once"), new_work_dir(spark, "t_read_once_ckpt")
+    jobs.stream_load(files.withColumn("content", F.udf(content, "binary")("content")), base, checkpoint).awaitTermination()
+    assert read.value == 2
+    listed = spark.read.parquet(f"{base}/xml_source").orderBy("id").collect()
+    assert [(r["id"], r["file_name"], r["file_size"]) for r in listed] == [(1, "a.xml", len(GOLDEN_XML)), (2, "b.xml", 8)]
+    assert all(r["loaded"] and r["last_changed"] for r in listed)
+
+
 def test_large_files_reach_the_parser_a_few_at_a_time(spark):
     # Twelve made-up files of 3 MB each.
     files = prepare(spark).range(0, 12, 1, 1).select(F.repeat(F.lit("x"), 3_000_000).cast("binary").alias("content"))

receipt_load_from_folder: read the files of each drop once

Symptom: Streamed loads read every arrived file whole four times, three of them only to list its name, size and time.
Evidence: receipt_load_from_folder on the sf0.01 files, from Spark's event log: 13 stages read files from the folder, 14.5 MB in all.
Fix: A micro-batch is parsed first, and the manifest is made from what the parse tells of each file.
Effect: at 1 GB of input CPU 2388 -> 1753 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 17.18 -> 8.08 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 8556 -> 6524 s, shuffle 0.78 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 97.99 -> 46.27 GB, longest task 34 -> 29 s, peak JVM execution memory of a task 141 -> 141 MB; with hot keys, at 1 GB of input CPU 2670 -> 2116 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 17.18 -> 8.08 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -36,13 +36,14 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(slots, "path")
 
 
-def parse_files(files: DataFrame, elements: bool = True) -> DataFrame:
+def parse_files(files: DataFrame, elements: bool = True, keep: tuple[str, ...] = ("modified",)) -> DataFrame:
     """One parse of every file: file rows and receipt rows (see :mod:`tillflow.operators.xml_split`).
 
     Without ``elements`` only the mapped texts are read, which is all that loads need.
+    ``keep`` names further columns of ``files`` that the rows carry.
     """
     prepare(files.sparkSession)
-    return shred.split_receipt_files(spread_files(files.select("path", "modified", "content")), elements)
+    return shred.split_receipt_files(spread_files(files.select("path", *keep, "content")), elements)
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
